@@ -130,7 +130,8 @@ def history_component(summary: DataFrame) -> DataFrame:
         F.least(runs_pts + recent_pts + fresh_pts + rec_pts, F.lit(rules.HISTORY_CAP))
         .cast("int").alias("history_score"),
         prior.alias("prior_runs"), F.col("occurrences").alias("historical_occurrences"),
-        recent.alias("recent_runs"), "last_seen", "last_seen_days",
+        recent.alias("recent_runs"), F.col("first_seen").alias("hist_first_seen"),
+        F.col("last_seen").alias("hist_last_seen"), "last_seen_days",
         times_rec.alias("times_recommended"), "best_tier", "best_score", "latest_tier",
         reasons.alias("history_reasons"))
 

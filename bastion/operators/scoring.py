@@ -140,19 +140,28 @@ def tier_of(score_col):
 
 def score_sources(kept: DataFrame, packets: DataFrame | None = None,
                   history: DataFrame | None = None, min_attacks: int = rules.MIN_ATTACKS,
-                  min_score: float = 0.0) -> DataFrame:
+                  min_score: float = 0.0, segment_of=None) -> DataFrame:
     """Score every source with at least ``min_attacks`` kept alerts.
 
     base is the rounded sum of the six current-risk components; final adds
     the history component (0-15) and is capped at 100. The normalisers are
     taken over all kept sources before the minimum-alert filter.
+
+    ``segment_of`` scores many reports at once: it maps the source key to
+    its report (for example the day in a 'day|address' key), and the
+    normalisers are then taken per report.
     """
-    norm = score_normalizers(kept)
     inputs = source_inputs(kept)
     eligible = inputs.filter(F.col("n") >= min_attacks)
+    if segment_of is None:
+        scaled = eligible.crossJoin(score_normalizers(kept))
+    else:
+        norm = (inputs.groupBy(segment_of(F.col("src_ip")).alias("_seg"))
+                .agg(F.max("n").alias("max_attacks"), F.max("k").alias("max_diversity")))
+        scaled = eligible.withColumn("_seg", segment_of(F.col("src_ip"))).join(norm, "_seg")
     if packets is not None:
         packets = packets.join(eligible.select("src_ip"), "src_ip", "left_semi")
-    df = payload_component(eligible.crossJoin(norm), packets)
+    df = payload_component(scaled, packets)
     df = (df.withColumn("volume", py_round(F.col("n") / F.greatest(F.col("max_attacks"), F.lit(1))
                                            * rules.WEIGHT_VOLUME, 1))
           .withColumn("diversity", diversity_value())

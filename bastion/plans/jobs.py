@@ -13,15 +13,47 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
+
 from bastion.functions import rules
-from bastion.operators import evidence, exclusions, history, profile, scoring, toplists
+from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
+                               scoring, selection, toplists)
+from bastion.plans import daily_run
+from bastion.session import work_dir
 from bastion.sources import address_lists
-from bastion.sources.tables import Tables
+from bastion.sources import alerts as alert_sources
+from bastion.sources.tables import Tables, table_path
+from bastion.streaming import daily
 
 # The run these jobs score when a run must be named: the morning after the
 # last alert day, as the daily schedule would run it.
 DEFAULT_RUN_ID = "20260329083000-bastion"
 DEFAULT_RUN_TIME = dt.datetime(2026, 3, 29, 8, 30, 0)
+DEFAULT_RUN_SOURCE = "bastion/daily-run"
+
+_VC = ArrayType(StructType([StructField("value", StringType()), StructField("n", LongType())]))
+# The current schemas of the three history tables (older snapshots may lack columns).
+CURRENT_HISTORY_SCHEMAS = {
+    "top_attackers": StructType([
+        StructField("entry_id", LongType()), StructField("execution_id", StringType()),
+        StructField("execution_time", TimestampNTZType()), StructField("source_ip", StringType()),
+        StructField("ip_count", LongType()), StructField("threat_type", StringType()),
+        StructField("source_file", StringType()), StructField("rank_in_execution", IntegerType()),
+        StructField("real_block", BooleanType())]),
+    "ip_observations": StructType([
+        StructField("obs_id", LongType()), StructField("execution_id", StringType()),
+        StructField("source_ip", StringType()), StructField("attack_count", LongType()),
+        StructField("threat_types", _VC), StructField("severity_dist", _VC),
+        StructField("created_at", TimestampNTZType())]),
+    "ip_scores": StructType([
+        StructField("score_id", LongType()), StructField("execution_id", StringType()),
+        StructField("source_ip", StringType()), StructField("total_score", DoubleType()),
+        StructField("base_score", DoubleType()), StructField("history_score", DoubleType()),
+        StructField("final_score", DoubleType()), StructField("attack_count", LongType()),
+        StructField("historical_occurrences", LongType()), StructField("recommendation", StringType()),
+        StructField("is_recommended", BooleanType()), StructField("created_at", TimestampNTZType())]),
+}
 
 
 # ── shared steps ─────────────────────────────────────────────────
@@ -274,3 +306,334 @@ def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     top = history.all_time_leaderboard(t.top_attackers, k=10)
     return history.score_timeline(t.ip_scores, top)
+
+
+# ── recommendations file, selection and reports ──────────────────
+
+def normalize_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selection.normalize_recommendations(Tables(spark, tables_dir).advice_export)
+
+
+def selected_targets(t: Tables) -> DataFrame:
+    recs = selection.normalize_recommendations(t.advice_export)
+    return selection.select_targets(recs, address_lists.allowlist_scan(t.allowlist_lines))
+
+
+def select_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selected_targets(Tables(spark, tables_dir)).select(
+        "row_no", "ip", "score", "selected", "skip_reason", "blocked_this_run")
+
+
+def block_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The apply plan; also writes the target list, the plan JSON and the annotated selection."""
+    sel = selected_targets(Tables(spark, tables_dir))
+    plan = selection.block_plan(sel, apply=True)
+    out = work_dir(spark, "block-plan")
+    plan.select(F.explode("targets").alias("value")).coalesce(1).write.mode("overwrite").text(
+        f"{out}/targets")
+    plan.coalesce(1).write.mode("overwrite").json(f"{out}/plan")
+    selection.block_plan(sel, apply=False).coalesce(1).write.mode("overwrite").json(f"{out}/dry_run")
+    sel.write.mode("overwrite").parquet(f"{out}/selection")
+    return spark.read.json(f"{out}/plan", schema=plan.schema)
+
+
+def block_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plan = selection.block_plan(selected_targets(Tables(spark, tables_dir)), apply=True)
+    month = DEFAULT_RUN_TIME.strftime("%Y-%m")
+    return selection.block_entries(plan, description=f"{month} 自动封禁")
+
+
+def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redacted report rows; the counts are written as a JSON report beside them."""
+    rows = selection.report_rows(selected_targets(Tables(spark, tables_dir)))
+    out = work_dir(spark, "daily-report")
+    selection.report_counts(rows).coalesce(1).write.mode("overwrite").json(f"{out}/counts")
+    return rows
+
+
+def redact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    alerts = Tables(spark, tables_dir).alert_log.select("row_ord", "description", "packet")
+    return redaction.redact_table(alerts, ["description", "packet"])
+
+
+def redact_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score snapshots as nested records, scrubbed for sharing."""
+    scores = Tables(spark, tables_dir).ip_scores
+    snapshot = F.struct(
+        F.col("source_ip").alias("host"),
+        F.struct("total_score", "base_score", "history_score", "final_score").alias("scores"),
+        F.create_map(F.lit("recommendation"), F.col("recommendation"),
+                     F.lit("execution_id"), F.col("execution_id")).alias("labels"),
+        F.array(F.concat(F.lit("run "), F.col("execution_id"), F.lit(" scored "),
+                         F.col("source_ip"))).alias("notes"))
+    return redaction.redact_nested(scores.select("score_id", snapshot.alias("snapshot")))
+
+
+# ── pseudonymised exchange ───────────────────────────────────────
+
+def threat_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return privacy.threat_severity(Tables(spark, tables_dir).alert_log).select("level", "n")
+
+
+def pseudonym_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return privacy.pseudonym_map(Tables(spark, tables_dir).alert_log, rules.DEFAULT_SALT)
+
+
+def _profiles(t: Tables) -> DataFrame:
+    top = toplists.top_sources(kept_alerts(t))
+    return privacy.actor_profiles(t.alert_log, top, rules.DEFAULT_SALT)
+
+
+def actor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profiles(Tables(spark, tables_dir))
+
+
+def sanitized_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return privacy.sanitized_overview(t.alert_log, toplists.top_threats(kept_alerts(t)), _profiles(t))
+
+
+def historical_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    board = history.all_time_leaderboard(Tables(spark, tables_dir).top_attackers, k=50)
+    return privacy.historical_actors(board, rules.DEFAULT_SALT)
+
+
+def _resolved(t: Tables) -> DataFrame:
+    return privacy.resolve_verdicts(t.actor_verdicts, privacy.pseudonym_map(t.alert_log, rules.DEFAULT_SALT))
+
+
+def resolve_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _resolved(Tables(spark, tables_dir))
+
+
+def merge_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return privacy.merge_verdicts(address_lists.blacklist_scan(t.blacklist_export), _resolved(t))
+
+
+def outside_review_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reviewer's overview (no raw addresses) and return the blocklist after verdicts."""
+    t = Tables(spark, tables_dir)
+    overview = privacy.sanitized_overview(t.alert_log, toplists.top_threats(kept_alerts(t)), _profiles(t))
+    out = work_dir(spark, "review-exchange")
+    overview.coalesce(1).write.mode("overwrite").json(f"{out}/overview")
+    return privacy.merge_verdicts(address_lists.blacklist_scan(t.blacklist_export), _resolved(t))
+
+
+# ── threat model ─────────────────────────────────────────────────
+
+def source_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.source_features(Tables(spark, tables_dir).top_attackers)
+
+
+def risk_keyword_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.risk_keyword_feature(Tables(spark, tables_dir).top_attackers)
+
+
+def weak_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    top = Tables(spark, tables_dir).top_attackers
+    return model.weak_labels(model.source_features(top)).select("source_ip", "label", "rule")
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labelled = model.labelled_features(Tables(spark, tables_dir).top_attackers)
+    return model.stratified_split(labelled).select("source_ip", "label", "split", "fold")
+
+
+def train_threat_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, save the model and its importances, and return the held-out metrics."""
+    split = model.stratified_split(model.labelled_features(Tables(spark, tables_dir).top_attackers))
+    out = work_dir(spark, "threat-model")
+    metrics, importances, _ = model.train_threat_model(split, f"{out}/model")
+    importances.coalesce(1).write.mode("overwrite").json(f"{out}/importances")
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+# ── alert exports ────────────────────────────────────────────────
+
+def ingest_alert_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every export's alerts as one table partitioned by day, read back."""
+    landed = alert_sources.ingest_alert_exports(Tables(spark, tables_dir).alert_log)
+    out = work_dir(spark, "alerts")
+    alert_sources.write_alerts(landed, out)
+    cols = ["row_ord", "source_file", "dialect", "day", "time", "src_ip", "threat_type", "severity",
+            "url", "packet"]
+    return spark.read.parquet(out).select(*cols)
+
+
+WINDOW_AS_OF = dt.datetime(2026, 3, 8, 8, 30, 0)
+
+
+def window_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    start, end = alert_sources.day_window(WINDOW_AS_OF, "previous_day")
+    return alert_sources.window_scan(Tables(spark, tables_dir).alert_log, start, end).select("row_ord", "time")
+
+
+EXPORT_START = dt.datetime(2026, 3, 1)
+EXPORT_END = dt.datetime(2026, 3, 29)
+
+
+def segmented_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan 10,000-row segments over the alert range, write them with a manifest."""
+    alerts = Tables(spark, tables_dir).alert_log
+    segments = alert_sources.row_budget_segments(alerts, EXPORT_START, EXPORT_END).persist()
+    alert_sources.segmented_export(alerts, segments, work_dir(spark, "segments"))
+    return segments
+
+
+def processed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the kept alerts as CSV and return the file read back."""
+    out = work_dir(spark, "processed")
+    alert_sources.write_csv(kept_alerts(Tables(spark, tables_dir)), out)
+    back = alert_sources.read_csv(spark, out)
+    return back.select(F.col("row_ord").cast("bigint").alias("row_ord"), "src_ip", "threat_type",
+                       "url", "packet")
+
+
+# ── history maintenance and recording ────────────────────────────
+
+def reconcile_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reconciled leaderboard as a new snapshot and return it."""
+    t = Tables(spark, tables_dir)
+    rec = history.reconcile_blocked(t.top_attackers, address_lists.blocked_export_scan(t.blacklist_export))
+    out = work_dir(spark, "top-attackers")
+    rec.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("entry_id", "source_ip", "real_block", "matched")
+
+
+RETENTION_AS_OF = dt.datetime(2026, 3, 29)
+
+
+def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the leaderboard without rows older than 30 days as a new snapshot."""
+    top = Tables(spark, tables_dir).top_attackers
+    kept = history.apply_retention(top, "execution_time", RETENTION_AS_OF, 30)
+    out = work_dir(spark, "retention")
+    kept.write.mode("overwrite").parquet(f"{out}/top_attackers")
+    top.join(kept.select("entry_id"), "entry_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("removed")).coalesce(1).write.mode("overwrite").json(f"{out}/removed")
+    return spark.read.parquet(f"{out}/top_attackers").select("entry_id", "execution_id", "execution_time")
+
+
+def conform_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read each history table as the current schema; report rows and filled-in columns."""
+    t = Tables(spark, tables_dir)
+    rows = []
+    for name, schema in CURRENT_HISTORY_SCHEMAS.items():
+        df = getattr(t, name)
+        filled = [f.name for f in schema.fields if f.name not in df.columns]
+        rows.append(history.conform(df, schema).agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit(name).alias("table"), "rows",
+                            F.array(*[F.lit(c) for c in filled]).cast("array<string>")
+                            .alias("filled_columns")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _run_inputs(t: Tables, run_id: str = DEFAULT_RUN_ID, run_time: dt.datetime = DEFAULT_RUN_TIME):
+    """Kept alerts of the run's window (the previous day) and its scores with history."""
+    start, end = alert_sources.day_window(run_time, "previous_day")
+    kept = exclusions.exclude_sources(alert_sources.window_scan(t.alert_log, start, end),
+                                      exclusion_entries(t))
+    run = history.new_run(t.spark, run_id, run_time)
+    scored = daily_run.score_run(kept, t.ip_observations, t.ip_scores, run)
+    return kept, scored
+
+
+def record_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    kept, _ = _run_inputs(t)
+    blocked = address_lists.blocked_export_scan(t.blacklist_export)
+    rows = daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
+                                     DEFAULT_RUN_SOURCE, t.top_attackers)
+    table = history.reconcile_blocked(history.replace_run(t.top_attackers, rows, DEFAULT_RUN_ID),
+                                      blocked).drop("matched")
+    return daily_run.write_history({"top_attackers": table}, work_dir(spark, "history"))["top_attackers"]
+
+
+def record_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    kept, scored = _run_inputs(t)
+    rows = daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations)
+    table = history.replace_run(t.ip_observations, rows, DEFAULT_RUN_ID)
+    return daily_run.write_history({"ip_observations": table}, work_dir(spark, "history"))["ip_observations"]
+
+
+def record_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    kept, scored = _run_inputs(t)
+    rows = daily_run.score_rows(scored, scoring.blocklist(scored), DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
+                                t.ip_scores)
+    tables = daily_run.record_run(t.top_attackers, t.ip_observations, t.ip_scores,
+                                  t.top_attackers.limit(0), t.ip_observations.limit(0), rows,
+                                  DEFAULT_RUN_ID)
+    return daily_run.write_history({"ip_scores": tables["ip_scores"]},
+                                   work_dir(spark, "history"))["ip_scores"]
+
+
+def record_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-record the latest run's own rows and show that the tables do not change."""
+    t = Tables(spark, tables_dir)
+    run_id = t.top_attackers.agg(F.max_by("execution_id", F.struct("execution_time", "execution_id"))
+                                 .alias("r")).first()["r"]
+    before = {"top_attackers": t.top_attackers, "ip_observations": t.ip_observations,
+              "ip_scores": t.ip_scores}
+    again = {name: df.filter(F.col("execution_id") == run_id) for name, df in before.items()}
+    tables = daily_run.record_run(before["top_attackers"], before["ip_observations"],
+                                  before["ip_scores"], again["top_attackers"],
+                                  again["ip_observations"], again["ip_scores"], run_id)
+    written = daily_run.write_history(tables, work_dir(spark, "history"))
+    out = None
+    for name in before:
+        row = (written[name].agg(F.count(F.lit(1)).alias("rows_after"),
+                                 F.count_if(F.col("execution_id") == run_id).alias("run_rows"))
+               .crossJoin(before[name].agg(F.count(F.lit(1)).alias("rows_before")))
+               .select(F.lit(name).alias("table"), F.lit(run_id).alias("execution_id"),
+                       "rows_before", "rows_after", "run_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: score yesterday's kept alerts with history, record it, return the blocklist."""
+    t = Tables(spark, tables_dir)
+    kept, scored = _run_inputs(t)
+    scored = scored.persist()
+    recommended = scoring.blocklist(scored)
+    blocked = address_lists.blocked_export_scan(t.blacklist_export)
+    tables = daily_run.record_run(
+        t.top_attackers, t.ip_observations, t.ip_scores,
+        daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, DEFAULT_RUN_SOURCE,
+                                  t.top_attackers),
+        daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations),
+        daily_run.score_rows(scored, recommended, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_scores),
+        DEFAULT_RUN_ID, blocked)
+    daily_run.write_history(tables, work_dir(spark, "history"))
+    return recommended.select(*SCORE_COLUMNS)
+
+
+def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    kept = kept_alerts(t)
+    packets = evidence.packet_evidence(kept)
+    scored = scoring.score_sources(kept, packets, latest_history(t))
+    cards = evidence.evidence_cards(kept, packets)
+    persistence = scoring.persistence_score(scoring.source_inputs(kept))
+    return daily_run.recommendation_export(scoring.blocklist(scored), cards, persistence)
+
+
+# ── many days ────────────────────────────────────────────────────
+
+def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return daily.daily_backfill(t.alert_log, exclusion_entries(t))
+
+
+def incremental_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    state = work_dir(spark, "incremental")
+    return daily.incremental_blocklist(spark, table_path(tables_dir, "alert_log"),
+                                       exclusion_entries(t), state)
