@@ -485,8 +485,9 @@ def segmented_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the kept alerts as CSV and return the file read back."""
     out = work_dir(spark, "processed")
-    alert_sources.write_csv(kept_alerts(Tables(spark, tables_dir)), out)
-    back = alert_sources.read_csv(spark, out)
+    kept = kept_alerts(Tables(spark, tables_dir))
+    alert_sources.write_csv(kept, out)
+    back = alert_sources.read_csv(spark, out, kept.columns)
     return back.select(F.col("row_ord").cast("bigint").alias("row_ord"), "src_ip", "threat_type",
                        "url", "packet")
 

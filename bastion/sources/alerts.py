@@ -165,12 +165,38 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").csv(path))
 
 
-def read_csv(spark, path: str) -> DataFrame:
-    """Read a header CSV file set written by ``write_csv`` (multi-line fields, a BOM tolerated)."""
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).csv(path))
-    first = df.columns[0] if df.columns else None
-    if first and first.startswith("\ufeff"):
-        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
-    return df
+def read_csv(spark, path: str, columns) -> DataFrame:
+    """Read back a header CSV file set written by ``write_csv``, all columns as text.
+
+    Every part file is parsed whole inside its own task with Arrow's CSV
+    reader, which keeps multi-line fields and every character (Spark's own
+    CSV reader drops NUL characters). A leading byte-order mark is tolerated.
+    """
+    import io
+
+    import pyarrow as pa
+    from pyarrow import csv as pacsv
+
+    columns = list(columns)
+    arrow_schema = pa.schema([(c, pa.string()) for c in columns])
+    spark_schema = ", ".join(f"`{c}` string" for c in columns)
+
+    def parse(batches):
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                if content.startswith(b"\xef\xbb\xbf"):
+                    content = content[3:]
+                if not content.strip():
+                    continue
+                table = pacsv.read_csv(
+                    io.BytesIO(content),
+                    parse_options=pacsv.ParseOptions(newlines_in_values=True),
+                    convert_options=pacsv.ConvertOptions(
+                        column_types={c: pa.string() for c in columns},
+                        strings_can_be_null=True, null_values=[""],
+                        quoted_strings_can_be_null=False))
+                yield from table.select(columns).cast(arrow_schema).to_batches()
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+             .load(path).select("content"))
+    return files.mapInArrow(parse, spark_schema)
