@@ -165,37 +165,48 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").csv(path))
 
 
-def read_csv(spark, path: str, columns) -> DataFrame:
+def read_csv(spark, path: str, columns, batch_rows: int = 10_000) -> DataFrame:
     """Read back a header CSV file set written by ``write_csv``, all columns as text.
 
-    Every part file is parsed whole inside its own task with Arrow's CSV
+    Every part file is parsed inside its own task with the standard CSV
     reader, which keeps multi-line fields and every character (Spark's own
-    CSV reader drops NUL characters). A leading byte-order mark is tolerated.
+    CSV reader drops NUL characters, Arrow's rejects them). Rows are handed
+    back in Arrow batches of ``batch_rows``. A leading byte-order mark is
+    tolerated; empty fields read back as null.
     """
+    import csv
     import io
 
     import pyarrow as pa
-    from pyarrow import csv as pacsv
 
     columns = list(columns)
     arrow_schema = pa.schema([(c, pa.string()) for c in columns])
     spark_schema = ", ".join(f"`{c}` string" for c in columns)
 
+    def to_batch(rows, positions):
+        arrays = [pa.array([(r[i] or None) if i < len(r) else None for r in rows], pa.string())
+                  for i in positions]
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
     def parse(batches):
         for batch in batches:
             for content in batch.column("content").to_pylist():
-                if content.startswith(b"\xef\xbb\xbf"):
-                    content = content[3:]
-                if not content.strip():
+                text = content.decode("utf-8")
+                if text.startswith("\ufeff"):
+                    text = text[1:]
+                reader = csv.reader(io.StringIO(text, newline=""), doublequote=True, strict=True)
+                header = next(reader, None)
+                if header is None:
                     continue
-                table = pacsv.read_csv(
-                    io.BytesIO(content),
-                    parse_options=pacsv.ParseOptions(newlines_in_values=True),
-                    convert_options=pacsv.ConvertOptions(
-                        column_types={c: pa.string() for c in columns},
-                        strings_can_be_null=True, null_values=[""],
-                        quoted_strings_can_be_null=False))
-                yield from table.select(columns).cast(arrow_schema).to_batches()
+                positions = [header.index(c) for c in columns]
+                rows = []
+                for row in reader:
+                    rows.append(row)
+                    if len(rows) >= batch_rows:
+                        yield to_batch(rows, positions)
+                        rows = []
+                if rows:
+                    yield to_batch(rows, positions)
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
              .load(path).select("content"))
