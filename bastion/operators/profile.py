@@ -205,30 +205,41 @@ def scanner_traits(alerts: DataFrame) -> DataFrame:
 
 # ── payload keywords ─────────────────────────────────────────────
 
-def _quote(word: str) -> str:
-    return "\\Q" + word.lower() + "\\E"
+def occurrences(text, word):
+    """Non-overlapping occurrences of a literal word, counted left to right.
+
+    Removing every occurrence shortens the text by the word's length each
+    time, so the count needs no regular expression.
+    """
+    word = F.lit(word) if isinstance(word, str) else word
+    removed = F.length(F.replace(text, word))
+    return ((F.length(text) - removed) / F.length(word)).cast("bigint")
 
 
 def payload_keywords(alerts: DataFrame, k: int = 10) -> DataFrame:
     """Hits of each SQL, XSS, traversal and web-shell keyword in description + URL.
 
-    One scan computes every keyword count as its own aggregate; the result
-    is unpivoted to one row per keyword and cut to the top k per family.
+    One scan computes every keyword count as its own sum (partial sums are
+    combined map-side, so the shuffle carries one row per task); a cheap
+    containment test skips the count for texts without the keyword. The
+    one-row result is unpivoted to one row per keyword and cut to the top
+    k per family.
     """
     text = F.lower(F.concat(F.col("description"), F.col("url")))
     aggs, meta = [], []
     for family, words in rules.PAYLOAD_KEYWORDS:
         for pos, word in enumerate(words):
             name = f"k{len(meta)}"
-            aggs.append(F.coalesce(F.sum(F.regexp_count(text, F.lit(_quote(word)))), F.lit(0))
-                        .cast("bigint").alias(name))
+            low = word.lower()
+            hits = F.when(F.col("text").contains(low), occurrences(F.col("text"), low))
+            aggs.append(F.coalesce(F.sum(hits), F.lit(0)).cast("bigint").alias(name))
             meta.append((name, family, pos, word))
-    wide = alerts.select("description", "url").agg(*aggs)
-    rows = F.explode(F.array(*[
+    wide = alerts.select(text.alias("text")).filter(F.col("text").isNotNull()).agg(*aggs)
+    rows = F.inline(F.array(*[
         F.struct(F.lit(fam).alias("family"), F.lit(pos).alias("pos"),
                  F.lit(word).alias("keyword"), F.col(name).alias("hits"))
         for name, fam, pos, word in meta]))
-    long = wide.select(rows.alias("r")).select("r.*").filter(F.col("hits") > 0)
+    long = wide.select(rows).filter(F.col("hits") > 0)
     # At most 56 rows: ranking them within each family is a tiny window.
     w = Window.partitionBy("family").orderBy(F.desc("hits"), F.asc("pos"))
     return (long.withColumn("rank", F.row_number().over(w).cast("int"))
