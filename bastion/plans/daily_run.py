@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from bastion.functions import rules
 from bastion.functions.ordering import global_index
+from bastion.functions.scalars import scalar
 from bastion.operators import evidence, history, scoring, toplists
 
 VC = "array<struct<value:string,n:bigint>>"
 
 
-def _next_ids(table: DataFrame, id_col: str) -> DataFrame:
-    return table.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("_base"))
+def _next_id(table: DataFrame, id_col: str):
+    """The first unused id of a history table (largest id plus one), as a constant."""
+    return scalar(table.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("_base")))
 
 
 def value_counts(rows: DataFrame, value_col: str, out_col: str) -> DataFrame:
@@ -45,8 +47,7 @@ def top_source_rows(kept: DataFrame, blocked: DataFrame, run_id: str, run_time:
     main = scoring.top_threats_per_source(kept.join(top.select("src_ip"), "src_ip", "left_semi"), 1)
     listed = blocked.select(F.col("ip").alias("src_ip"), F.lit(True).alias("_blocked")).distinct()
     return (top.join(main, "src_ip", "left").join(listed, "src_ip", "left")
-            .crossJoin(_next_ids(leaderboard, "entry_id"))
-            .select((F.col("_base") + F.col("rank") - 1).cast("bigint").alias("entry_id"),
+            .select((_next_id(leaderboard, "entry_id") + F.col("rank") - 1).cast("bigint").alias("entry_id"),
                     F.lit(run_id).alias("execution_id"),
                     F.lit(run_time).cast("timestamp_ntz").alias("execution_time"),
                     F.col("src_ip").alias("source_ip"), F.col("n").alias("ip_count"),
@@ -64,8 +65,8 @@ def observation_rows(scored: DataFrame, kept: DataFrame, run_id: str, run_time:
     sev = value_counts(rows, "severity", "severity_dist")
     obs = (scored.select("src_ip", "attack_count").join(threats, "src_ip", "left")
            .join(sev, "src_ip", "left"))
-    indexed = global_index(obs, [F.col("src_ip")], "_i").crossJoin(_next_ids(observations, "obs_id"))
-    return indexed.select((F.col("_base") + F.col("_i") - 1).cast("bigint").alias("obs_id"),
+    indexed = global_index(obs, [F.col("src_ip")], "_i")
+    return indexed.select((_next_id(observations, "obs_id") + F.col("_i") - 1).cast("bigint").alias("obs_id"),
                           F.lit(run_id).alias("execution_id"), F.col("src_ip").alias("source_ip"),
                           "attack_count",
                           F.coalesce("threat_types", F.array().cast(VC)).alias("threat_types"),
@@ -79,9 +80,8 @@ def score_rows(scored: DataFrame, recommended: DataFrame, run_id: str, run_time:
     details = F.struct(
         F.struct("volume", "diversity", "severity", "persistence", "chain", "payload").alias("scores"),
         F.col("stages"), F.col("payload_reasons"), F.col("history_reasons"), F.col("reasons"))
-    joined = global_index(scored.join(flag, "src_ip", "left"), [F.col("src_ip")], "_i") \
-        .crossJoin(_next_ids(scores, "score_id"))
-    return joined.select((F.col("_base") + F.col("_i") - 1).cast("bigint").alias("score_id"),
+    joined = global_index(scored.join(flag, "src_ip", "left"), [F.col("src_ip")], "_i")
+    return joined.select((_next_id(scores, "score_id") + F.col("_i") - 1).cast("bigint").alias("score_id"),
                          F.lit(run_id).alias("execution_id"), F.col("src_ip").alias("source_ip"),
                          F.col("final_score").alias("total_score"), "base_score",
                          F.col("history_score").cast("double").alias("history_score"),

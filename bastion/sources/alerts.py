@@ -110,18 +110,31 @@ def row_budget_segments(alerts: DataFrame, start: dt.datetime, end: dt.datetime,
     return segs.withColumn("oversized", F.col("n") > limit)
 
 
+# Minute maps up to this many rows (about four years of minutes) are broadcast.
+BROADCAST_MINUTES = 2_000_000
+
+
 def segment_rows(alerts: DataFrame, segments: DataFrame) -> DataFrame:
-    """Alerts in range tagged with their segment number (equi-join on the minute)."""
+    """Alerts in range tagged with their segment number (equi-join on the minute).
+
+    Segments are contiguous and cut on minute boundaries, so each segment
+    expands to the minutes it covers: one row per minute of the range,
+    bounded by the range's length whatever the number of alerts. The range
+    bounds are read first so the time filter reaches the Parquet scan.
+    """
+    bounds = segments.agg(F.min("seg_start").alias("lo"), F.max("seg_end").alias("hi")).first()
+    if bounds["lo"] is None:
+        return alerts.limit(0).withColumn("segment_no", F.lit(None).cast("int"))
+    lo, hi = bounds["lo"], bounds["hi"]
     minute = F.date_trunc("minute", "time").cast("timestamp_ntz")
-    lo = segments.agg(F.min("seg_start").alias("lo"), F.max("seg_end").alias("hi"))
-    rows = alerts.crossJoin(F.broadcast(lo)).filter((F.col("time") >= F.col("lo"))
-                                                    & (F.col("time") < F.col("hi")))
-    # Segments start on minute boundaries: each minute maps to one segment.
-    starts = segments.select("segment_no", "seg_start", "seg_end")
-    minutes = (rows.select(minute.alias("minute")).distinct()
-               .join(starts, (F.col("minute") >= F.col("seg_start")) & (F.col("minute") < F.col("seg_end")))
-               .select("minute", "segment_no"))
-    return rows.drop("lo", "hi").withColumn("minute", minute).join(minutes, "minute").drop("minute")
+    rows = window_scan(alerts, lo, hi).withColumn("_minute", minute)
+    step = F.expr("INTERVAL 1 MINUTE")
+    first = F.date_trunc("minute", "seg_start").cast("timestamp_ntz")
+    last = F.date_trunc("minute", F.col("seg_end") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    minutes = segments.select("segment_no", F.explode(F.sequence(first, last, step)).alias("_minute"))
+    if (hi - lo).total_seconds() / 60 <= BROADCAST_MINUTES:
+        minutes = F.broadcast(minutes)
+    return rows.join(minutes, "_minute").drop("_minute")
 
 
 def segmented_export(alerts: DataFrame, segments: DataFrame, out_dir: str,
