@@ -8,6 +8,8 @@ accuracy only shows that the rule was learned back; it is reported as such.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -110,7 +112,7 @@ def _accuracy(model, df: DataFrame) -> float:
     return float(row["acc"]) if row["acc"] is not None else 0.0
 
 
-def train_threat_model(split: DataFrame, model_dir: str | None = None):
+def train_threat_model(split: DataFrame, model_dir: str | None = None, parallelism: int = 4):
     """Fit boosted trees on the training part; returns (metrics, importances, model).
 
     Metrics are test accuracy, the mean and twice the standard deviation of
@@ -122,13 +124,20 @@ def train_threat_model(split: DataFrame, model_dir: str | None = None):
     data = data.select("source_ip", "label", "split", "fold", "features").persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    model = _classifier().fit(train)
-    test_acc = _accuracy(model, test)
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
-    accs = []
-    for f in folds:
+
+    def fold_accuracy(f):
         fm = _classifier().fit(train.filter(F.col("fold") != f))
-        accs.append(_accuracy(fm, train.filter(F.col("fold") == f)))
+        return _accuracy(fm, train.filter(F.col("fold") == f))
+
+    # The fold fits are independent Spark jobs; submitting them from several
+    # threads lets the scheduler run them side by side (as CrossValidator's
+    # parallelism does), alongside the final fit.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        pending = [pool.submit(fold_accuracy, f) for f in folds]
+        model = _classifier().fit(train)
+        test_acc = _accuracy(model, test)
+        accs = [p.result() for p in pending]
     mean = sum(accs) / len(accs)
     std = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
     n_train, n_test = train.count(), test.count()
