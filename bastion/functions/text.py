@@ -67,19 +67,25 @@ def py_round(c, places: int) -> Column:
     ``format_number`` rounds half-even on the exact binary value, which is
     Python's rule; it mis-rounds values below one unit of the last place, so
     those are decided against the half-unit constant here.
+
+    The rule reads its input several times. The input is bound once as a
+    lambda parameter, so however far the optimizer inlines nested scores
+    (for example into a pushed-down filter), each input is computed once.
     """
-    c = col_of(c).cast("double")
-    text = F.regexp_replace(F.format_number(c, places), ",", "")
-    rounded = text.cast("double")
     unit = float(f"1e-{places}") if places > 0 else 1.0
     half = float(f"5e-{places + 1}") if places > 0 else 0.5
     exact_half = Decimal(f"5e-{places + 1}") if places > 0 else Decimal("0.5")
     half_rounds_up = Decimal(half) > exact_half
-    mag = F.abs(c)
-    small_up = (mag > F.lit(half)) | ((mag == F.lit(half)) & F.lit(half_rounds_up))
-    small = F.when(small_up, F.signum(c) * F.lit(unit)).otherwise(F.lit(0.0))
-    return F.when(c.isNull(), F.lit(None).cast("double")) \
-        .when(mag < F.lit(unit), small).otherwise(rounded)
+
+    def rule(x: Column) -> Column:
+        rounded = F.regexp_replace(F.format_number(x, places), ",", "").cast("double")
+        mag = F.abs(x)
+        small_up = (mag > F.lit(half)) | ((mag == F.lit(half)) & F.lit(half_rounds_up))
+        small = F.when(small_up, F.signum(x) * F.lit(unit)).otherwise(F.lit(0.0))
+        return F.when(x.isNull(), F.lit(None).cast("double")) \
+            .when(mag < F.lit(unit), small).otherwise(rounded)
+
+    return F.get(F.transform(F.array(col_of(c).cast("double")), rule), 0)
 
 
 def seconds_between(start, end) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bastion.functions import rules
-from bastion.functions.scalars import with_scalars
+from bastion.functions.scalars import with_constants
 from bastion.functions.text import py_round, seconds_between, strip
 from bastion.operators.toplists import ranked_top
 
@@ -59,7 +59,7 @@ def new_run(spark, run_id: str, as_of: dt.datetime) -> DataFrame:
 def _prior(rows: DataFrame, run: DataFrame) -> DataFrame:
     """Rows of other runs created strictly before the run's as-of time (whole seconds)."""
     ctx = run.select(F.col("execution_id").alias("_run"), "as_of")
-    return (with_scalars(rows, ctx)
+    return (with_constants(rows, ctx)
             .filter(F.col("created_at").isNotNull() & (F.col("execution_id") != F.col("_run"))
                     & (_whole_seconds("created_at") < F.col("as_of"))))
 

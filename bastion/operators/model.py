@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import with_scalars
+from bastion.functions.scalars import with_constants
 from bastion.functions.ordering import global_index
 
 FEATURES = ["total_alerts", "runs", "avg_rank", "max_single", "threat_kinds", "risk_hits"]
@@ -54,7 +54,7 @@ def weak_labels(features: DataFrame) -> DataFrame:
     fallback = ((F.col("total_alerts") > 200) | (F.col("runs") >= 2)).cast("int")
     both = features.withColumn("_p", primary).withColumn("_f", fallback)
     use = both.agg(((F.sum("_p") < 3) | (F.count_if(F.col("_p") == 0) == 0)).alias("_use_fallback"))
-    return (with_scalars(both, use)
+    return (with_constants(both, use)
             .select(*features.columns,
                     F.when(F.col("_use_fallback"), F.col("_f")).otherwise(F.col("_p")).alias("label"),
                     F.when(F.col("_use_fallback"), F.lit("fallback")).otherwise(F.lit("primary"))

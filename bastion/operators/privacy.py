@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import with_scalars
+from bastion.functions.scalars import combine_rows
 from bastion.functions.text import first_match, py_round, seconds_between, strip
 
 LEVELS = [name for name, _ in rules.THREAT_LEVELS]
@@ -96,10 +96,7 @@ def sanitized_overview(alerts: DataFrame, top_threats: DataFrame, profiles: Data
               .agg(F.array_sort(F.collect_list(F.struct("hour", "n"))).alias("time_distribution")))
     actors = profiles.agg(F.array_sort(F.collect_list(F.struct(*profiles.columns)))
                           .alias("top_actors"))
-    overview = totals
-    for part in (levels, threats, hourly, actors):
-        overview = with_scalars(overview, part)
-    return overview
+    return combine_rows([totals, levels, threats, hourly, actors])
 
 
 def historical_actors(leaderboard: DataFrame, salt: str, k: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import scalar, with_scalars
+from bastion.functions.scalars import constant, with_constants
 from bastion.functions.ordering import consecutive_gaps, global_index
 from bastion.functions.text import contains_any, py_round, seconds_between, strip
 from bastion.operators.toplists import ranked_top
@@ -33,7 +33,7 @@ def outcome_distribution(alerts: DataFrame) -> DataFrame:
     """Counts and shares of each outcome class over all alerts."""
     counts = alerts.groupBy(outcome_class().alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
     total = alerts.agg(F.count(F.lit(1)).alias("total"))
-    return counts.select("outcome", "n", py_round(F.col("n") / scalar(total), 4).alias("share"))
+    return counts.select("outcome", "n", py_round(F.col("n") / constant(total), 4).alias("share"))
 
 
 def successful_sources(alerts: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def url_parts(alerts: DataFrame) -> DataFrame:
 def _top_with_distinct(counts: DataFrame, key: str, k: int) -> DataFrame:
     distinct = counts.agg(F.count(F.lit(1)).alias("distinct_n"))
     top = ranked_top(counts, k, [F.desc("n"), F.asc("first_ord")])
-    return top.withColumn("distinct_n", scalar(distinct))
+    return top.withColumn("distinct_n", constant(distinct))
 
 
 def target_paths(alerts: DataFrame, k: int = 20) -> DataFrame:
@@ -118,7 +118,7 @@ def hourly_histogram(alerts: DataFrame) -> DataFrame:
     hours = times.groupBy(F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     # At most 24 rows: the peak is chosen over the whole histogram in one task.
     peak = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("hour"))) == 1
-    total = scalar(times.agg(F.count(F.lit(1)).alias("total")))
+    total = constant(times.agg(F.count(F.lit(1)).alias("total")))
     return (hours.filter(total >= 2)
             .select(F.col("hour").cast("int"), "n", peak.alias("is_peak")))
 
@@ -186,7 +186,7 @@ def status_profile(alerts: DataFrame) -> DataFrame:
                  / F.sum("n"), 3).alias("share_404"),
         py_round(F.sum(F.when(F.col("status_code").contains("403"), F.col("n")).otherwise(0))
                  / F.sum("n"), 3).alias("share_403"))
-    return with_scalars(codes, shares).select("status_code", "n", "share_404", "share_403")
+    return with_constants(codes, shares).select("status_code", "n", "share_404", "share_403")
 
 
 def scanner_traits(alerts: DataFrame) -> DataFrame:

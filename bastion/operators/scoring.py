@@ -2,7 +2,7 @@
 
 One wide aggregation per source computes every current-risk input (counts,
 severe rows, time span, stages, URL signals); the global normalisers are a
-one-row aggregate read as constants (a scalar subquery). Sums follow the rule order exactly and
+one-row aggregate computed first and read as constants. Sums follow the rule order exactly and
 rounding is Python's, so tiers land on the same side of each threshold.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import with_scalars
+from bastion.functions.scalars import with_constants
 from bastion.functions.text import contains_any, first_match, py_round, seconds_between
 
 
@@ -65,7 +65,7 @@ def top_threats_per_source(kept: DataFrame, k: int = 5) -> DataFrame:
 
 def volume_score(inputs: DataFrame, norm: DataFrame) -> DataFrame:
     vol = py_round(F.col("n") / F.greatest(F.col("max_attacks"), F.lit(1)) * rules.WEIGHT_VOLUME, 1)
-    return with_scalars(inputs, norm).select("src_ip", "n", vol.alias("volume"))
+    return with_constants(inputs, norm).select("src_ip", "n", vol.alias("volume"))
 
 
 def diversity_value():
@@ -155,7 +155,7 @@ def score_sources(kept: DataFrame, packets: DataFrame | None = None,
     inputs = source_inputs(kept)
     eligible = inputs.filter(F.col("n") >= min_attacks)
     if segment_of is None:
-        scaled = with_scalars(eligible, score_normalizers(kept))
+        scaled = with_constants(eligible, score_normalizers(kept))
     else:
         norm = (inputs.groupBy(segment_of(F.col("src_ip")).alias("_seg"))
                 .agg(F.max("n").alias("max_attacks"), F.max("k").alias("max_diversity")))

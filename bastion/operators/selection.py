@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import scalar
+from bastion.functions.scalars import constant
 from bastion.functions.text import blank_to_null, clip_text, strip, truthy
 from bastion.operators.redaction import redact_text
 
@@ -80,7 +80,7 @@ def select_targets(recs: DataFrame, allowlist: DataFrame, levels=tuple(rules.SEL
     cut = (eligible.select("row_no").orderBy("row_no").limit(max_targets)
            .agg(F.count(F.lit(1)).alias("_taken"), F.max("row_no").alias("_last")))
     bound = F.when(F.col("_taken") >= max_targets, F.col("_last"))
-    df = df.withColumn("_bound", scalar(cut.select(bound.alias("_bound"))))
+    df = df.withColumn("_bound", constant(cut.select(bound.alias("_bound"))))
     over = F.col("_bound").isNotNull() & (F.col("row_no") > F.col("_bound"))
     reason = (F.when(~F.col("recommendation").isin(list(levels)), F.lit("recommendation_not_blocked"))
               .when(F.col("score") < min_score, F.lit("below_min_final_score"))

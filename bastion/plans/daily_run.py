@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bastion.functions import rules
 from bastion.functions.ordering import global_index
-from bastion.functions.scalars import scalar
+from bastion.functions.scalars import constant
 from bastion.operators import evidence, history, scoring, toplists
 
 VC = "array<struct<value:string,n:bigint>>"
@@ -25,7 +25,7 @@ VC = "array<struct<value:string,n:bigint>>"
 
 def _next_id(table: DataFrame, id_col: str):
     """The first unused id of a history table (largest id plus one), as a constant."""
-    return scalar(table.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("_base")))
+    return constant(table.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("_base")))
 
 
 def value_counts(rows: DataFrame, value_col: str, out_col: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 from bastion.functions import rules
-from bastion.functions.scalars import scalar, with_scalars
+from bastion.functions.scalars import constant, with_constants
 from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
                                scoring, selection, toplists)
 from bastion.plans import daily_run
@@ -209,7 +209,7 @@ def volume_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diversity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = kept_alerts(Tables(spark, tables_dir))
-    inputs = with_scalars(scoring.source_inputs(kept), scoring.score_normalizers(kept))
+    inputs = with_constants(scoring.source_inputs(kept), scoring.score_normalizers(kept))
     return (inputs.join(scoring.top_threats_per_source(kept), "src_ip", "left")
             .select("src_ip", "k", scoring.diversity_value().alias("diversity"),
                     F.coalesce("top_threats", F.array().cast("array<string>")).alias("top_threats")))
@@ -590,7 +590,7 @@ def record_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = daily_run.write_history(tables, work_dir(spark, "history"))
     out = None
     for name in before:
-        rows_before = scalar(before[name].agg(F.count(F.lit(1)).alias("rows_before")))
+        rows_before = constant(before[name].agg(F.count(F.lit(1)).alias("rows_before")))
         row = (written[name].agg(F.count(F.lit(1)).alias("rows_after"),
                                  F.count_if(F.col("execution_id") == run_id).alias("run_rows"))
                .withColumn("rows_before", rows_before)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
-from bastion.functions.scalars import scalar
+from bastion.functions.scalars import constant
 from bastion.functions.text import py_round
 from bastion.operators import evidence, exclusions, scoring
 
@@ -138,7 +138,7 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
     """
     landed = spark.read.parquet(paths["landing"]).drop("batch")
     # A day is closed once a later day's alert has arrived.
-    open_from = scalar(landed.agg(F.max("day").alias("open_day")))
+    open_from = constant(landed.agg(F.max("day").alias("open_day")))
     todo = landed.filter(F.col("day") < open_from)
     initial = None
     if _exists(spark, paths["scores"]):
