@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Every character Python's str.isspace() accepts, as a Java regex class.
 WS_CLASS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
+# The same characters as a plain string, for trimming without a regular expression.
+WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
 DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 
@@ -22,8 +25,12 @@ def col_of(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Trim leading and trailing white space, as Python's str.strip() does."""
-    return F.regexp_replace(col_of(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Trim leading and trailing white space, as Python's str.strip() does.
+
+    ``btrim`` with an explicit character set walks in from both ends only,
+    so long texts cost no more than their white-space margins.
+    """
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c) -> Column:
