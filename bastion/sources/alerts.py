@@ -53,8 +53,13 @@ def empty_files(raw: DataFrame, listed_files: DataFrame) -> DataFrame:
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Write the alerts table partitioned by local day (re-running overwrites the same days)."""
-    (alerts.repartition("day").write.mode("overwrite")
+    """Write the alerts table partitioned by local day (re-running overwrites the same days).
+
+    Rows are range-partitioned on (day, row_ord): the sampled ranges keep
+    each task's files within one or a few days, and a day with a burst of
+    alerts is split over several tasks instead of landing in one.
+    """
+    (alerts.repartitionByRange("day", "row_ord").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
