@@ -139,11 +139,12 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
     landed = spark.read.parquet(paths["landing"]).drop("batch")
     # A day is closed once a later day's alert has arrived.
     open_from = constant(landed.agg(F.max("day").alias("open_day")))
-    todo = landed.filter(F.col("day") < open_from)
-    initial = None
+    initial, recorded_days = None, []
     if _exists(spark, paths["scores"]):
         recorded = spark.read.parquet(paths["scores"]).filter(F.col("batch") != batch_id)
-        todo = todo.join(recorded.select("day").distinct(), "day", "left_anti")
+        # Recorded days are a calendar-bounded list (one per day scored), so
+        # they filter the landing's day partitions: only unscored days are read.
+        recorded_days = [r["day"] for r in recorded.select("day").distinct().collect()]
         initial = (recorded.groupBy("src_ip").agg(
             F.collect_list("day").alias("prev"),
             F.count_if("is_recommended").alias("rec"),
@@ -151,6 +152,7 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
             .alias("_best"))
             .select("src_ip", "prev", "rec", F.col("_best.final_score").alias("best"),
                     F.col("_best.recommendation").alias("best_tier")))
+    todo = landed.filter((F.col("day") < open_from) & ~F.col("day").isin(recorded_days))
     kept = exclusions.exclude_sources(todo.drop("day"), exclusion_entries)
     new_rows = fold_history(daily_base_scores(kept), initial)
     (new_rows.write.mode("overwrite").partitionBy("day")
