@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bastion.functions import rules
-from bastion.functions.scalars import with_constants
+from bastion.functions.scalars import constants
 from bastion.functions.text import py_round, seconds_between, strip
 from bastion.operators.toplists import ranked_top
 
@@ -56,15 +56,22 @@ def new_run(spark, run_id: str, as_of: dt.datetime) -> DataFrame:
 
 # ── as-of summaries ──────────────────────────────────────────────
 
-def _prior(rows: DataFrame, run: DataFrame) -> DataFrame:
+def run_context(run) -> dict:
+    """The run's id and as-of time as constants (``run`` is one row, or already a context)."""
+    if isinstance(run, dict):
+        return run
+    return constants(run.select(F.col("execution_id").alias("_run"), "as_of"))
+
+
+def _prior(rows: DataFrame, run) -> DataFrame:
     """Rows of other runs created strictly before the run's as-of time (whole seconds)."""
-    ctx = run.select(F.col("execution_id").alias("_run"), "as_of")
-    return (with_constants(rows, ctx)
+    ctx = run_context(run)
+    return (rows.select("*", *[value.alias(name) for name, value in ctx.items()])
             .filter(F.col("created_at").isNotNull() & (F.col("execution_id") != F.col("_run"))
                     & (_whole_seconds("created_at") < F.col("as_of"))))
 
 
-def observation_history(observations: DataFrame, run: DataFrame) -> DataFrame:
+def observation_history(observations: DataFrame, run) -> DataFrame:
     """Per source seen before the run: counts, runs, days, first/last seen and recency."""
     prior = _prior(observations, run).filter(strip("source_ip") != "")
     recent = _whole_seconds("created_at") >= F.col("as_of") - F.expr("INTERVAL 7 DAYS")
@@ -84,7 +91,7 @@ def observation_history(observations: DataFrame, run: DataFrame) -> DataFrame:
                       .alias("last_seen_days"))
 
 
-def score_history(scores: DataFrame, run: DataFrame, seen: DataFrame) -> DataFrame:
+def score_history(scores: DataFrame, run, seen: DataFrame) -> DataFrame:
     """Per source seen before the run: best score and its tier, times recommended, latest tier."""
     prior = (_prior(scores, run).join(seen.select("source_ip"), "source_ip", "left_semi")
              .withColumn("score", F.coalesce("final_score", "total_score")))
@@ -105,8 +112,9 @@ def score_history(scores: DataFrame, run: DataFrame, seen: DataFrame) -> DataFra
 
 def history_summary(observations: DataFrame, scores: DataFrame, run: DataFrame) -> DataFrame:
     """Observation and score summaries of every source seen before the run, in one row each."""
-    obs = observation_history(observations, run)
-    return obs.join(score_history(scores, run, obs), "source_ip", "left")
+    ctx = run_context(run)
+    obs = observation_history(observations, ctx)
+    return obs.join(score_history(scores, ctx, obs), "source_ip", "left")
 
 
 def history_component(summary: DataFrame) -> DataFrame:
