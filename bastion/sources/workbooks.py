@@ -225,3 +225,26 @@ def files_missing_required(raw: DataFrame) -> DataFrame:
     layouts = raw.select("source_file", "headers").dropDuplicates(["source_file"])
     return (layouts.select("source_file", missing.alias("missing"))
             .filter(F.size("missing") > 0))
+
+
+def land_workbooks(raw: DataFrame) -> DataFrame:
+    """Alert rows shaped like the stored alert table, from raw workbook rows.
+
+    Fails, naming the files, when an export has no threat-type or no
+    source-address column. ``row_ord`` numbers the rows by export file name
+    (its time stamp), then by sheet row, with the range-partitioned global
+    index, so no single task sees all rows; ``dialect`` and ``day`` tag each
+    row as the landed table does.
+    """
+    from bastion.functions.ordering import global_index
+    from bastion.sources.alerts import dialect_of
+
+    bad = files_missing_required(raw).collect()  # at most one row per export file
+    if bad:
+        listed = ", ".join(f"{r['source_file']} (no {'/'.join(r['missing'])})" for r in bad)
+        raise ValueError(f"exports lack required columns: {listed}")
+    alerts = conform_workbook_rows(raw)
+    numbered = global_index(alerts, [F.col("source_file"), F.col("row_no")], "row_ord")
+    return numbered.select("row_ord", "source_file", dialect_of().alias("dialect"),
+                           F.to_date("time").alias("day"),
+                           *[c for c in alerts.columns if c not in ("source_file", "row_no")])

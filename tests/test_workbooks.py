@@ -93,6 +93,47 @@ def test_export_without_source_column_is_reported(spark, tmp_path):
     assert len(missing) == 1 and missing[0].missing == ["src_ip"]
 
 
-def test_fuzzy_header_match_ignores_case():
+def test_file_name_sets_the_preamble_length():
     assert workbooks.skip_rows_for("SIP-report-KsearchLog-20260303083000.xlsx") == 7
     assert workbooks.skip_rows_for("whatever.xlsx") == 11
+
+
+def test_exact_alias_wins_then_first_header_containing_one(spark):
+    raw = spark.createDataFrame(
+        [("f.xlsx", 9, ["EVENT TIME (local)", "attacker Source IP addr", "源IP", "Threat Type x"],
+          ["2026-03-01 10:00:00", "192.0.2.1", "192.0.2.2", "XSS"]),
+         ("g.xlsx", 9, ["Src IP (v4)", "threat_type"], ["192.0.2.3", "SQL注入"])],
+        workbooks.RAW_SCHEMA)
+    got = {r.source_file: r for r in workbooks.conform_workbook_rows(raw).collect()}
+    assert got["f.xlsx"].src_ip == "192.0.2.2"  # the exact header beats a containing one
+    assert str(got["f.xlsx"].time) == "2026-03-01 10:00:00"
+    assert got["f.xlsx"].threat_type == "XSS"
+    assert (got["g.xlsx"].src_ip, got["g.xlsx"].threat_type) == ("192.0.2.3", "SQL注入")
+
+
+def test_landed_workbooks_feed_scoring(spark, tmp_path):
+    from bastion.operators import scoring
+
+    folder = str(tmp_path)
+    header = ["时间", "威胁类型", "源IP", "目的IP", "目的端口", "请求URL", "严重等级"]
+    rows = [[f"2026-03-01 1{h}:00:00", "SQL注入", "203.0.113.10", "10.0.0.5", 80,
+             "/login?id=1 union select", "高危"] for h in range(4)]
+    write_xlsx(os.path.join(folder, "AF-report-20260302083000.xlsx"), [[None]] * 11 + [header] + rows)
+    write_xlsx(os.path.join(folder, "AF-report-20260301083000.xlsx"),
+               [[None]] * 11 + [header] + [rows[0][:2] + ["198.51.100.9"] + rows[0][3:]])
+    landed = workbooks.land_workbooks(workbooks.read_workbooks(spark, folder))
+    got = landed.orderBy("row_ord").collect()
+    assert [r.row_ord for r in got] == [1, 2, 3, 4, 5]
+    assert got[0].src_ip == "198.51.100.9" and got[0].dialect == "AF"
+    assert str(got[0].day) == "2026-03-01"
+    scored = scoring.score_sources(landed).collect()
+    assert [r.src_ip for r in scored] == ["203.0.113.10"]
+
+
+def test_landing_refuses_exports_without_required_columns(spark, tmp_path):
+    import pytest
+
+    write_xlsx(os.path.join(str(tmp_path), "AF-report-20260302083000.xlsx"),
+               [[None]] * 11 + [["时间", "目的IP"], ["2026-03-01 10:00:00", "10.0.0.1"]])
+    with pytest.raises(ValueError, match="no threat_type/src_ip"):
+        workbooks.land_workbooks(workbooks.read_workbooks(spark, str(tmp_path)))
