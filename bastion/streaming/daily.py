@@ -22,7 +22,10 @@ from bastion.functions.text import py_round
 from bastion.operators import evidence, exclusions, scoring
 
 KEY_SEP = "|"
-STATE_TYPE = ("struct<prev:array<date>,rec:int,best:double,best_tier:string,"
+# The history a source carries from day to day: how many runs scored it,
+# the days of the last week it was scored, the last such day, how often it
+# was recommended, and its best score with that score's tier.
+STATE_TYPE = ("struct<runs:int,recent:array<date>,last:date,rec:int,best:double,best_tier:string,"
               "out:array<struct<day:date,base_score:double,history_score:int,final_score:double,"
               "recommendation:string,is_recommended:boolean,prior_runs:int,recent_runs:int>>>")
 
@@ -57,11 +60,10 @@ def _tier(score):
 def _step(acc, x):
     """One day of a source: history points from earlier days, then the day's scores."""
     day = x["day"]
-    prev = acc["prev"]
-    prior = F.size(prev)
-    recent = F.size(F.filter(prev, lambda d: d >= F.date_sub(day, 7)))
-    last = F.try_element_at(prev, F.lit(-1))
-    fresh = F.coalesce(F.datediff(day, last) <= 2, F.lit(False))
+    week_ago = F.date_sub(day, 7)
+    prior = acc["runs"]
+    recent = F.size(F.filter(acc["recent"], lambda d: d >= week_ago))
+    fresh = F.coalesce(F.datediff(day, acc["last"]) <= 2, F.lit(False))
     reached = F.coalesce(acc["best_tier"].isin(rules.MONITOR_OR_HIGHER), F.lit(False))
     runs_pts = F.when(prior >= 4, 9).when(prior >= 2, 6).when(prior == 1, 3).otherwise(0)
     hist = F.least(runs_pts + F.when(recent > 0, 3).otherwise(0) + F.when(fresh, 2).otherwise(0)
@@ -75,7 +77,12 @@ def _step(acc, x):
                    hist.cast("int").alias("history_score"), final.alias("final_score"),
                    tier.alias("recommendation"), recommended.alias("is_recommended"),
                    prior.alias("prior_runs"), recent.alias("recent_runs"))
-    return F.struct(F.concat(prev, F.array(day)).alias("prev"),
+    # Days are folded in order, so a day older than this one's week can never
+    # count as recent again: the list keeps at most a week of days.
+    return F.struct((acc["runs"] + 1).alias("runs"),
+                    F.filter(F.concat(acc["recent"], F.array(day)), lambda d: d >= week_ago)
+                    .alias("recent"),
+                    day.alias("last"),
                     (acc["rec"] + F.when(recommended, 1).otherwise(0)).alias("rec"),
                     F.when(better, final).otherwise(acc["best"]).alias("best"),
                     F.when(better, tier).otherwise(acc["best_tier"]).alias("best_tier"),
@@ -85,19 +92,23 @@ def _step(acc, x):
 def fold_history(bases: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Final scores per (day, source), each day seeing only earlier days as history.
 
-    ``initial`` carries state recorded by earlier runs: per source the days
-    it was scored (prev), times recommended (rec), best score and its tier.
+    ``initial`` carries the state recorded by earlier runs (see
+    ``advance_state``): per source its runs, recent days, last day, times
+    recommended, best score and that score's tier.
     """
     days = (bases.groupBy("src_ip")
             .agg(F.array_sort(F.collect_list(F.struct("day", "base_score", "current_risk")))
                  .alias("days")))
-    empty = F.struct(F.array().cast("array<date>").alias("prev"), F.lit(0).alias("rec"),
+    empty = F.struct(F.lit(0).alias("runs"), F.array().cast("array<date>").alias("recent"),
+                     F.lit(None).cast("date").alias("last"), F.lit(0).alias("rec"),
                      F.lit(None).cast("double").alias("best"), F.lit(None).cast("string").alias("best_tier"),
                      F.array().alias("out")).cast(STATE_TYPE)
     if initial is not None:
         days = days.join(initial, "src_ip", "left")
-        start = F.when(F.col("prev").isNull(), empty).otherwise(
-            F.struct(F.array_sort("prev").alias("prev"), F.col("rec").cast("int").alias("rec"),
+        start = F.when(F.col("runs").isNull(), empty).otherwise(
+            F.struct(F.col("runs").cast("int").alias("runs"),
+                     F.coalesce("recent", F.array().cast("array<date>")).alias("recent"),
+                     F.col("last").alias("last"), F.col("rec").cast("int").alias("rec"),
                      F.col("best").alias("best"), F.col("best_tier").alias("best_tier"),
                      F.array().alias("out")).cast(STATE_TYPE))
     else:
@@ -108,6 +119,43 @@ def fold_history(bases: DataFrame, initial: DataFrame | None = None) -> DataFram
         "r.recommendation", "r.is_recommended", "r.prior_runs", "r.recent_runs")
 
 
+STATE_COLUMNS = "src_ip string, runs int, recent array<date>, last date, rec int, best double, " \
+    "best_tier string"
+
+
+def advance_state(state: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """The per-source history state after newly scored days.
+
+    Only the new rows are aggregated (one list entry per new day of a
+    source), then merged with the previous state; the state has one row per
+    source however many days were scored before.
+    """
+    latest = new_rows.groupBy("src_ip").agg(
+        F.count(F.lit(1)).alias("n_new"),
+        F.collect_list("day").alias("days_new"),
+        F.count_if("is_recommended").alias("rec_new"),
+        F.max_by(F.struct("final_score", "recommendation"), F.struct("final_score", "day"))
+        .alias("best_new"))
+    if state is None:
+        state = new_rows.sparkSession.createDataFrame([], STATE_COLUMNS)
+    merged = state.join(latest, "src_ip", "full_outer")
+    last = F.greatest(F.col("last"), F.array_max("days_new"))
+    seen = F.concat(F.coalesce("recent", F.array().cast("array<date>")),
+                    F.coalesce("days_new", F.array().cast("array<date>")))
+    # New days are later than every recorded one, so they win ties.
+    take_new = F.col("best_new").isNotNull() & (F.col("best").isNull()
+                                                | (F.col("best_new.final_score") >= F.col("best")))
+    return merged.select(
+        "src_ip",
+        (F.coalesce("runs", F.lit(0)) + F.coalesce("n_new", F.lit(0))).cast("int").alias("runs"),
+        F.filter(seen, lambda d: d >= F.date_sub(last, 7)).alias("recent"),
+        last.alias("last"),
+        (F.coalesce("rec", F.lit(0)) + F.coalesce("rec_new", F.lit(0))).cast("int").alias("rec"),
+        F.when(take_new, F.col("best_new.final_score")).otherwise(F.col("best")).alias("best"),
+        F.when(take_new, F.col("best_new.recommendation")).otherwise(F.col("best_tier"))
+        .alias("best_tier"))
+
+
 def daily_backfill(alerts: DataFrame, exclusion_entries: DataFrame) -> DataFrame:
     """Per local day and source: the scores and blocklist membership of consecutive daily runs."""
     kept = exclusions.exclude_sources(alerts, exclusion_entries)
@@ -117,7 +165,7 @@ def daily_backfill(alerts: DataFrame, exclusion_entries: DataFrame) -> DataFrame
 # ── streaming ────────────────────────────────────────────────────
 
 def _state_paths(state_dir: str) -> dict:
-    return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "checkpoint")}
+    return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "state", "checkpoint")}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -129,38 +177,47 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _latest_state(spark: SparkSession, paths: dict, batch_id: int) -> DataFrame | None:
+    """The state snapshot of the latest earlier batch, or None before the first one."""
+    if not _exists(spark, paths["state"]):
+        return None
+    snapshots = spark.read.parquet(paths["state"])
+    latest = constant(snapshots.filter(F.col("batch") < batch_id).agg(F.max("batch")))
+    return snapshots.filter(F.col("batch") == latest).drop("batch")
+
+
 def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: DataFrame,
                        batch_id: int) -> None:
     """Score every closed day not yet recorded, in day order, and record it.
 
-    Each batch writes its own folder with overwrite, so a retried batch
-    replaces its partial output instead of adding to it.
+    The fold starts from the latest state snapshot, so its cost does not
+    grow with the length of the recorded history. Each batch writes its own
+    score and state folders with overwrite, so a retried batch replaces its
+    partial output instead of adding to it; the scores are read back before
+    the state is advanced, which also cuts the lineage.
     """
     landed = spark.read.parquet(paths["landing"]).drop("batch")
     # A day is closed once a later day's alert has arrived.
     open_from = constant(landed.agg(F.max("day").alias("open_day")))
-    initial, recorded_days = None, []
+    recorded_days = []
     if _exists(spark, paths["scores"]):
         recorded = spark.read.parquet(paths["scores"]).filter(F.col("batch") != batch_id)
         # Recorded days are a calendar-bounded list (one per day scored), so
         # they filter the landing's day partitions: only unscored days are read.
         recorded_days = [r["day"] for r in recorded.select("day").distinct().collect()]
-        initial = (recorded.groupBy("src_ip").agg(
-            F.collect_list("day").alias("prev"),
-            F.count_if("is_recommended").alias("rec"),
-            F.max_by(F.struct("final_score", "recommendation"), F.struct("final_score", "day"))
-            .alias("_best"))
-            .select("src_ip", "prev", "rec", F.col("_best.final_score").alias("best"),
-                    F.col("_best.recommendation").alias("best_tier")))
+    state = _latest_state(spark, paths, batch_id)
     todo = landed.filter((F.col("day") < open_from) & ~F.col("day").isin(recorded_days))
     kept = exclusions.exclude_sources(todo.drop("day"), exclusion_entries)
-    new_rows = fold_history(daily_base_scores(kept), initial)
-    (new_rows.write.mode("overwrite").partitionBy("day")
-     .parquet(f"{paths['scores']}/batch={batch_id}"))
+    out = f"{paths['scores']}/batch={batch_id}"
+    fold_history(daily_base_scores(kept), state).write.mode("overwrite").partitionBy("day").parquet(out)
+    written = spark.read.parquet(out)
+    if not written.isEmpty():
+        (advance_state(state, written).write.mode("overwrite")
+         .parquet(f"{paths['state']}/batch={batch_id}"))
 
 
 def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entries: DataFrame,
-                          state_dir: str) -> DataFrame:
+                          state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read alerts as a stream, land them by day, and score each closed day once.
 
     Every micro-batch lands its alerts by day; the closed days not yet
@@ -172,8 +229,10 @@ def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entri
     paths = _state_paths(state_dir)
     schema = spark.read.parquet(alerts_path).schema
     folder, name = alerts_path.rstrip("/").rsplit("/", 1)
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", name)
-              .option("maxFilesPerTrigger", 1).parquet(folder))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(folder)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         (batch.filter(F.col("time").isNotNull()).withColumn("day", F.to_date("time"))

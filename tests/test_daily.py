@@ -22,26 +22,30 @@ def rows(df):
     return sorted(tuple(r) for r in df.select(*COLUMNS).collect())
 
 
-def test_stream_in_two_batches_equals_backfill_on_closed_days(spark, small_dir, tmp_path):
+def test_stream_in_batches_equals_backfill_on_closed_days(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     excl = exclusion_entries(t)
     table = pq.read_table(os.path.join(small_dir, "alert_log.parquet"))
     table = table.filter(pc.is_valid(table["time"]))
-    cut = dt.datetime(2026, 3, 15)
+    cuts = [dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 20),
+            dt.datetime(2027, 1, 1)]
     folder = tmp_path / "alerts"
     folder.mkdir()
-    pq.write_table(table.filter(pc.less(table["time"], cut)), str(folder / "alerts-1.parquet"))
-    time.sleep(1.1)  # the stream takes files in modification order
-    pq.write_table(table.filter(pc.greater_equal(table["time"], cut)), str(folder / "alerts-2.parquet"))
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]), start=1):
+        part = table.filter(pc.and_(pc.greater_equal(table["time"], lo), pc.less(table["time"], hi)))
+        pq.write_table(part, str(folder / f"alerts-{i}.parquet"))
+        time.sleep(1.1)  # the stream takes files in modification order
 
     streamed = daily.incremental_blocklist(spark, str(folder / "alerts-*.parquet"), excl,
-                                           str(tmp_path / "state"))
+                                           str(tmp_path / "state"), max_files_per_trigger=1)
     last_day = spark.read.parquet(str(folder)).agg(F.max(F.to_date("time"))).first()[0]
     backfill = daily.daily_backfill(spark.read.parquet(str(folder)), excl) \
         .filter(F.col("day") < F.lit(last_day))
     got, want = rows(streamed), rows(backfill)
     assert len(want) > 0
     assert got == want
+    snapshots = spark.read.parquet(str(tmp_path / "state" / "state"))
+    assert snapshots.select("batch").distinct().count() == 3
 
 
 def test_restart_scores_nothing_twice(spark, small_dir, tmp_path):
