@@ -28,3 +28,11 @@ def test_plan_has_no_python_and_no_pairwise_join(spark, small_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [node for node in FORBIDDEN if node in plan]
     assert not found, f"{name}: {found}"
+
+
+@pytest.mark.parametrize("name", ["packet_evidence", "evidence_cards", "attack_chains",
+                                  "diversity_score"])
+def test_per_source_samples_are_cut_before_the_shuffle(spark, small_dir, name):
+    """A source with a huge number of distinct values reaches the shuffle as k rows per task."""
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
