@@ -123,6 +123,18 @@ def write_history(tables: dict, out_dir: str) -> dict:
     return out
 
 
+def write_run_rows(rows: DataFrame, table_path: str) -> None:
+    """Replace one run's rows in a history table stored partitioned by execution_id.
+
+    Only the partitions of the runs present in ``rows`` are rewritten
+    (dynamic partition overwrite): recording a run costs that run's rows,
+    not the whole history, earlier runs are never touched, and recording
+    the same run again leaves the table as recording it once.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("execution_id").parquet(table_path))
+
+
 def recommendation_export(scored_recommended: DataFrame, cards: DataFrame,
                           persistence: DataFrame) -> DataFrame:
     """Flatten each recommended source's card into the 22-column recommendations file."""
