@@ -60,11 +60,13 @@ CURRENT_HISTORY_SCHEMAS = {
 # ── shared steps ─────────────────────────────────────────────────
 
 def exclusion_entries(t: Tables) -> DataFrame:
+    """Allowlist and blacklist merged into one exclusion list."""
     return exclusions.exclusion_list(address_lists.allowlist_scan(t.allowlist_lines),
                                      address_lists.blacklist_scan(t.blacklist_export))
 
 
 def kept_alerts(t: Tables) -> DataFrame:
+    """Alerts whose source is on neither the allowlist nor the blacklist."""
     return exclusions.exclude_sources(t.alert_log, exclusion_entries(t))
 
 
@@ -75,6 +77,7 @@ def latest_history(t: Tables) -> DataFrame:
 
 
 def scored_sources(t: Tables) -> DataFrame:
+    """Kept sources scored with packet evidence and history as of the latest run."""
     kept = kept_alerts(t)
     return scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
 
@@ -82,26 +85,32 @@ def scored_sources(t: Tables) -> DataFrame:
 # ── address lists and exclusions ─────────────────────────────────
 
 def blacklist_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid IPv4 addresses of the firewall blacklist export."""
     return address_lists.blacklist_scan(Tables(spark, tables_dir).blacklist_export)
 
 
 def blocked_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses really blocked on the firewall, from the export's quoted lines."""
     return address_lists.blocked_export_scan(Tables(spark, tables_dir).blacklist_export)
 
 
 def allowlist_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry per allowlisted address, from 'ip,reason' lines or bare addresses."""
     return address_lists.allowlist_scan(Tables(spark, tables_dir).allowlist_lines)
 
 
 def exclusion_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The addresses set aside from ranking, the blacklist reason winning."""
     return exclusion_entries(Tables(spark, tables_dir))
 
 
 def exclude_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept alerts (row and source)."""
     return kept_alerts(Tables(spark, tables_dir)).select("row_ord", "src_ip")
 
 
 def exclusion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exclusion entry: alerts removed and the first threat it hid."""
     t = Tables(spark, tables_dir)
     return exclusions.exclusion_audit(t.alert_log, exclusion_entries(t))
 
@@ -109,105 +118,129 @@ def exclusion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── top lists ────────────────────────────────────────────────────
 
 def top_threats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent threat types among kept alerts."""
     return toplists.top_threats(kept_alerts(Tables(spark, tables_dir)))
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent sources among kept alerts: the run's leaderboard."""
     return toplists.top_sources(kept_alerts(Tables(spark, tables_dir)))
 
 
 # ── report profiles ──────────────────────────────────────────────
 
 def outcome_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack outcomes (success, blocked, attempt, ...) with counts and shares."""
     return profile.outcome_distribution(Tables(spark, tables_dir).alert_log)
 
 
 def successful_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources with a successful attack, numbered in first-seen order."""
     return profile.successful_sources(Tables(spark, tables_dir).alert_log)
 
 
 def target_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most requested URL paths and the number of distinct paths."""
     return profile.target_paths(Tables(spark, tables_dir).alert_log)
 
 
 def endpoint_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most frequent path templates (ids, hashes, UUIDs generalised)."""
     return profile.endpoint_patterns(Tables(spark, tables_dir).alert_log)
 
 
 def target_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most attacked hosts."""
     return profile.target_hosts(Tables(spark, tables_dir).alert_log)
 
 
 def hourly_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per hour of day with the peak hour marked."""
     return profile.hourly_histogram(Tables(spark, tables_dir).alert_log)
 
 
 def activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last alert, span, rate and a duration band."""
     return profile.activity_span(Tables(spark, tables_dir).alert_log)
 
 
 def interarrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between consecutive alerts, bursts and an automation verdict."""
     return profile.interarrival_profile(Tables(spark, tables_dir).alert_log)
 
 
 def source_port_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source-port diversity, top ports and their concentration."""
     return profile.source_port_profile(Tables(spark, tables_dir).alert_log)
 
 
 def status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response status codes with not-found and forbidden shares."""
     return profile.status_profile(Tables(spark, tables_dir).alert_log)
 
 
 def scanner_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanner traits read off the port and status profiles."""
     return profile.scanner_traits(Tables(spark, tables_dir).alert_log)
 
 
 def payload_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SQL, XSS, traversal and web-shell keyword hits, top ten per family."""
     return profile.payload_keywords(Tables(spark, tables_dir).alert_log)
 
 
 def tool_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One attack-tool indicator per keyword family that was hit."""
     return profile.tool_indicators(profile.payload_keywords(Tables(spark, tables_dir).alert_log))
 
 
 def attack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack stages, span and targets of the ten heaviest sources."""
     return profile.attack_chains(Tables(spark, tables_dir).alert_log)
 
 
 def defense_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allowlist-hit rate, block rate and high-severity share."""
     return profile.defense_posture(Tables(spark, tables_dir).alert_log)
 
 
 # ── evidence ─────────────────────────────────────────────────────
 
 def http_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTTP requests parsed from the kept alerts' captured packets."""
     return evidence.http_requests(kept_alerts(Tables(spark, tables_dir)))
 
 
 def encoded_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable snippets of Base64 packets that are not HTTP requests."""
     return evidence.encoded_payloads(kept_alerts(Tables(spark, tables_dir)))
 
 
 def packet_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: packet counts and the first requests, URLs, agents, hosts and snippets."""
     return evidence.packet_evidence(kept_alerts(Tables(spark, tables_dir)))
 
 
 def evidence_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the evidence card behind a recommendation."""
     return evidence.evidence_cards(kept_alerts(Tables(spark, tables_dir)))
 
 
 # ── scoring ──────────────────────────────────────────────────────
 
 def score_normalizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest per-source alert count and threat diversity (score scales)."""
     return scoring.score_normalizers(kept_alerts(Tables(spark, tables_dir)))
 
 
 def volume_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the volume component of the risk score."""
     kept = kept_alerts(Tables(spark, tables_dir))
     return scoring.volume_score(scoring.source_inputs(kept), scoring.score_normalizers(kept))
 
 
 def diversity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the threat-diversity component and its top threats."""
     kept = kept_alerts(Tables(spark, tables_dir))
     inputs = with_constants(scoring.source_inputs(kept), scoring.score_normalizers(kept))
     return (inputs.join(scoring.top_threats_per_source(kept), "src_ip", "left")
@@ -216,6 +249,7 @@ def diversity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the severity component."""
     inputs = scoring.source_inputs(kept_alerts(Tables(spark, tables_dir)))
     from bastion.functions.text import py_round
     return inputs.select("src_ip", "severe", py_round(F.col("severe") / F.col("n"), 3)
@@ -223,15 +257,18 @@ def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persistence_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the persistence component from its active span."""
     return scoring.persistence_score(scoring.source_inputs(kept_alerts(Tables(spark, tables_dir))))
 
 
 def chain_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the attack-chain component from the stages reached."""
     inputs = scoring.source_inputs(kept_alerts(Tables(spark, tables_dir)))
     return inputs.select("src_ip", "stages", scoring.chain_value().alias("chain"))
 
 
 def payload_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: the payload component and its reasons."""
     kept = kept_alerts(Tables(spark, tables_dir))
     inputs = scoring.source_inputs(kept)
     scored = scoring.payload_component(inputs, evidence.packet_evidence(kept))
@@ -239,6 +276,7 @@ def payload_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source seen before the latest run: the history component and reasons."""
     return latest_history(Tables(spark, tables_dir))
 
 
@@ -248,18 +286,22 @@ SCORE_COLUMNS = ["src_ip", "attack_count", "k", "volume", "diversity", "severity
 
 
 def score_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source with enough kept alerts: base, history and final score and tier."""
     return scored_sources(Tables(spark, tables_dir)).select(*SCORE_COLUMNS)
 
 
 def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to four reasons per scored source."""
     return scored_sources(Tables(spark, tables_dir)).select("src_ip", "final_score", "reasons")
 
 
 def blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored sources recommended for blocking."""
     return scoring.blocklist(scored_sources(Tables(spark, tables_dir))).select(*SCORE_COLUMNS)
 
 
 def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommended sources per tier and the top twenty with their worst severity."""
     t = Tables(spark, tables_dir)
     kept = kept_alerts(t)
     scored = scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
@@ -270,17 +312,20 @@ def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── history ──────────────────────────────────────────────────────
 
 def run_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded run, the time that separates its history from later runs."""
     t = Tables(spark, tables_dir)
     return history.run_cutoffs(t.ip_observations, t.ip_scores, t.executions)
 
 
 def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier observations of each source as of the latest run's cutoff."""
     t = Tables(spark, tables_dir)
     run = history.latest_run(t.ip_observations, t.ip_scores, t.executions)
     return history.observation_history(t.ip_observations, run)
 
 
 def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier scores of each source as of the latest run's cutoff."""
     t = Tables(spark, tables_dir)
     run = history.latest_run(t.ip_observations, t.ip_scores, t.executions)
     seen = history.observation_history(t.ip_observations, run)
@@ -288,22 +333,27 @@ def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each source appeared on leaderboards, and when last."""
     return history.repeat_offenders(Tables(spark, tables_dir).top_attackers)
 
 
 def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten latest recorded runs."""
     return history.recent_runs(Tables(spark, tables_dir).top_attackers)
 
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run's leaderboard by rank."""
     return history.run_leaderboard(Tables(spark, tables_dir).top_attackers)
 
 
 def all_time_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred sources with most alerts over all recorded runs."""
     return history.all_time_leaderboard(Tables(spark, tables_dir).top_attackers)
 
 
 def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All score rows of the most active leaderboard sources, oldest first."""
     t = Tables(spark, tables_dir)
     top = history.all_time_leaderboard(t.top_attackers, k=10)
     return history.score_timeline(t.ip_scores, top)
@@ -312,15 +362,18 @@ def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── recommendations file, selection and reports ──────────────────
 
 def normalize_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendations export with aliased headers resolved."""
     return selection.normalize_recommendations(Tables(spark, tables_dir).advice_export)
 
 
 def selected_targets(t: Tables) -> DataFrame:
+    """The default target selection over the normalised export."""
     recs = selection.normalize_recommendations(t.advice_export)
     return selection.select_targets(recs, address_lists.allowlist_scan(t.allowlist_lines))
 
 
 def select_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block targets chosen from the export, with a skip reason for every other row."""
     return selected_targets(Tables(spark, tables_dir)).select(
         "row_no", "ip", "score", "selected", "skip_reason", "blocked_this_run")
 
@@ -339,6 +392,7 @@ def block_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def block_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firewall blocklist entries from the selected targets."""
     plan = selection.block_plan(selected_targets(Tables(spark, tables_dir)), apply=True)
     month = DEFAULT_RUN_TIME.strftime("%Y-%m")
     return selection.block_entries(plan, description=f"{month} 自动封禁")
@@ -353,6 +407,7 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert descriptions and packets with secrets, URLs and private addresses scrubbed."""
     alerts = Tables(spark, tables_dir).alert_log.select("row_ord", "description", "packet")
     return redaction.redact_table(alerts, ["description", "packet"])
 
@@ -373,10 +428,12 @@ def redact_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── pseudonymised exchange ───────────────────────────────────────
 
 def threat_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threat names counted by the severity level their name implies."""
     return privacy.threat_severity(Tables(spark, tables_dir).alert_log).select("level", "n")
 
 
 def pseudonym_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salted pseudonymous actor ids and the addresses behind them."""
     return privacy.pseudonym_map(Tables(spark, tables_dir).alert_log, rules.DEFAULT_SALT)
 
 
@@ -386,15 +443,18 @@ def _profiles(t: Tables) -> DataFrame:
 
 
 def actor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudonymised profiles of the top sources."""
     return _profiles(Tables(spark, tables_dir))
 
 
 def sanitized_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row overview for an outside reviewer, free of addresses and payloads."""
     t = Tables(spark, tables_dir)
     return privacy.sanitized_overview(t.alert_log, toplists.top_threats(kept_alerts(t)), _profiles(t))
 
 
 def historical_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudonymised all-time heaviest leaderboard sources."""
     board = history.all_time_leaderboard(Tables(spark, tables_dir).top_attackers, k=50)
     return privacy.historical_actors(board, rules.DEFAULT_SALT)
 
@@ -404,10 +464,12 @@ def _resolved(t: Tables) -> DataFrame:
 
 
 def resolve_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outside verdicts mapped from actor ids back to addresses."""
     return _resolved(Tables(spark, tables_dir))
 
 
 def merge_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blacklist entries with resolved verdicts upserted."""
     t = Tables(spark, tables_dir)
     return privacy.merge_verdicts(address_lists.blacklist_scan(t.blacklist_export), _resolved(t))
 
@@ -424,19 +486,23 @@ def outside_review_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── threat model ─────────────────────────────────────────────────
 
 def source_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: threat-model features from the leaderboard history."""
     return model.source_features(Tables(spark, tables_dir).top_attackers)
 
 
 def risk_keyword_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: risk keywords found in its recorded threat types."""
     return model.risk_keyword_feature(Tables(spark, tables_dir).top_attackers)
 
 
 def weak_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weak persistent-attacker labels per source."""
     top = Tables(spark, tables_dir).top_attackers
     return model.weak_labels(model.source_features(top)).select("source_ip", "label", "rule")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled sources split into train and test by class, with folds."""
     labelled = model.labelled_features(Tables(spark, tables_dir).top_attackers)
     return model.stratified_split(labelled).select("source_ip", "label", "split", "fold")
 
@@ -467,6 +533,7 @@ WINDOW_AS_OF = dt.datetime(2026, 3, 8, 8, 30, 0)
 
 
 def window_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts of the previous local day before a run."""
     start, end = alert_sources.day_window(WINDOW_AS_OF, "previous_day")
     return alert_sources.window_scan(Tables(spark, tables_dir).alert_log, start, end).select("row_ord", "time")
 
@@ -546,6 +613,7 @@ def _run_inputs(t: Tables, run_id: str = DEFAULT_RUN_ID, run_time: dt.datetime =
 
 
 def record_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard table with the run's rows replaced, written as a snapshot."""
     t = Tables(spark, tables_dir)
     kept, _ = _run_inputs(t)
     blocked = address_lists.blocked_export_scan(t.blacklist_export)
@@ -557,6 +625,7 @@ def record_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table with the run's rows replaced, written as a snapshot."""
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
     rows = daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations)
@@ -565,6 +634,7 @@ def record_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score table with the run's rows replaced, written as a snapshot."""
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
     rows = daily_run.score_rows(scored, scoring.blocklist(scored), DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
@@ -619,6 +689,7 @@ def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommended sources flattened into the recommendations file layout."""
     t = Tables(spark, tables_dir)
     kept = kept_alerts(t)
     packets = evidence.packet_evidence(kept)
@@ -631,11 +702,13 @@ def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── many days ────────────────────────────────────────────────────
 
 def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and blocklist membership of consecutive daily runs, per day and source."""
     t = Tables(spark, tables_dir)
     return daily.daily_backfill(t.alert_log, exclusion_entries(t))
 
 
 def incremental_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily runs as a restartable stream over the alert files."""
     t = Tables(spark, tables_dir)
     state = work_dir(spark, "incremental")
     return daily.incremental_blocklist(spark, table_path(tables_dir, "alert_log"),
