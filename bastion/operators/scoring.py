@@ -219,12 +219,18 @@ def blocklist(scored: DataFrame, min_score: float = rules.RECOMMEND_MIN_FINAL) -
             .withColumn("is_recommended", F.lit(True)))
 
 
-def tier_summary(recommended: DataFrame, cards: DataFrame, k: int = 20) -> DataFrame:
-    """Recommended sources per tier, and the top k with their worst severity."""
+def tier_summary(recommended: DataFrame, kept: DataFrame, k: int = 20) -> DataFrame:
+    """Recommended sources per tier, and the top k with their worst severity.
+
+    Only the top k sources' alerts are read for severities (a semi-join on
+    at most k addresses), and each keeps its distinct severity values.
+    """
     counts = recommended.groupBy("recommendation").agg(F.count(F.lit(1)).alias("n_in_tier"))
     top = (recommended.select("src_ip", "final_score", "attack_count", "recommendation", "first_ord")
            .orderBy(F.desc("final_score"), F.asc("first_ord")).limit(k))
-    levels = cards.select("src_ip", F.transform("severity_levels", lambda s: s["value"]).alias("lv"))
+    levels = (kept.select("src_ip", "severity")
+              .join(F.broadcast(top.select("src_ip")), "src_ip", "left_semi")
+              .groupBy("src_ip").agg(F.collect_set("severity").alias("lv")))
     worst = F.get(F.filter(F.array(*[F.lit(s) for s in rules.WORST_SEVERITY_ORDER]),
                            lambda s: F.array_contains(F.col("lv"), s)), 0)
     ranked = (top.join(levels, "src_ip", "left")

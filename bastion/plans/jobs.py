@@ -305,8 +305,7 @@ def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     kept = kept_alerts(t)
     scored = scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
-    cards = evidence.evidence_cards(kept)
-    return scoring.tier_summary(scoring.blocklist(scored), cards)
+    return scoring.tier_summary(scoring.blocklist(scored), kept)
 
 
 # ── history ──────────────────────────────────────────────────────
