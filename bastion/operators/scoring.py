@@ -8,6 +8,8 @@ rounding is Python's, so tiers land on the same side of each threshold.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,28 @@ def score_normalizers(kept: DataFrame) -> DataFrame:
                    F.coalesce(F.max("k"), F.lit(0)).alias("max_diversity"))
 
 
+def alternatives(pattern: str) -> list[str]:
+    """The literal words of a pattern that is an alternation of escaped literals."""
+    raw = pattern.split("|")
+    if any(re.search(r"(?<!\\)[.^$*+?{}\[\]()]", w) for w in raw):
+        raise ValueError(f"not a plain alternation of literals: {pattern}")
+    return [re.sub(r"\\(.)", r"\1", w) for w in raw]
+
+
+def url_signal(pattern: str, ignore_case: bool):
+    """Whether the URL holds one of the pattern's words (lower-cased when ignoring case).
+
+    Substring tests on the once-lowered URL replace a regular expression per
+    signal; the words are the alternatives of the signal's pattern.
+    """
+    url = F.lower(F.col("url")) if ignore_case else F.col("url")
+    words = [w.lower() if ignore_case else w for w in alternatives(pattern)]
+    return contains_any(url, words)
+
+
 def source_inputs(kept: DataFrame) -> DataFrame:
     """One row per kept source with every current-risk input of the score."""
-    url_flags = [F.coalesce(F.bool_or(F.col("url").rlike(("(?i)" if ci else "") + pattern)),
-                            F.lit(False)).alias(f"url_sig{i}")
+    url_flags = [F.coalesce(F.bool_or(url_signal(pattern, ci)), F.lit(False)).alias(f"url_sig{i}")
                  for i, (_, _, pattern, ci) in enumerate(rules.URL_SIGNALS)]
     severe = contains_any(F.col("severity"), rules.SEVERE_WORDS)
     return (_sources(kept).groupBy("src_ip").agg(
