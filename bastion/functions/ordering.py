@@ -4,6 +4,10 @@ A window with no partition key moves every row into one task. These helpers
 range-partition by the sort key instead (the range partitioner samples the
 keys, so partitions come out balanced), number rows inside each range, and
 add each range's offset from a table that has one row per partition.
+
+Both uses of the range-partitioned rows read one shuffle: Spark plans the
+identical exchange once and reuses it (``spark.sql.exchange.reuse``, on by
+default), so the per-range sizes describe exactly the ranges being numbered.
 """
 
 from __future__ import annotations
