@@ -28,6 +28,8 @@ def range_partitioned(df: DataFrame, order_cols, num_partitions: int | None = No
     ``order_cols`` must make the order total (add a unique tie-breaker), so
     that even a value shared by many rows can be split across ranges.
     """
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        raise RuntimeError("global ordering needs spark.sql.exchange.reuse enabled")
     n = _partitions(df, num_partitions)
     return df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
 
