@@ -2,8 +2,11 @@
 
 The exclusion list is the union of the allowlist and the blacklist. It is
 small next to the alerts, but its size is not bounded by anything we
-control, so the anti-join carries no broadcast hint: adaptive execution
-switches to a broadcast join when the measured list is small enough.
+control. So the list is counted first: up to ``BROADCAST_MAX_ENTRIES``
+addresses (a few tens of MB) it is broadcast and the alerts are filtered
+where they are read; beyond that the alerts are shuffled by source for a
+sort-merge join, whose skewed partitions (a source holding a third of the
+alerts) adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -25,19 +28,29 @@ def exclusion_list(allowlist: DataFrame, blacklist: DataFrame) -> DataFrame:
             .select("ip", "e.listed_by", "e.reason"))
 
 
+# Largest exclusion list broadcast to every task (addresses are short text).
+BROADCAST_MAX_ENTRIES = 2_000_000
+
+
+def _bounded_broadcast(listed: DataFrame) -> DataFrame:
+    """The list with a broadcast hint when its counted size is within the bound."""
+    return F.broadcast(listed) if listed.count() <= BROADCAST_MAX_ENTRIES else listed
+
+
 def exclude_sources(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The kept alerts: every alert whose source is not listed (exact text match).
 
     Alerts without a source stay for report totals; per-source results drop them.
     """
-    listed = exclusions.select(F.col("ip").alias("src_ip")).distinct()
+    listed = _bounded_broadcast(exclusions.select(F.col("ip").alias("src_ip")).distinct())
     return alerts.join(listed, on="src_ip", how="left_anti")
 
 
 def exclusion_audit(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Per exclusion entry: alerts it removed, and the first threat type it hid."""
     hits = (alerts.select("src_ip", "row_ord", "threat_type")
-            .join(exclusions.select(F.col("ip").alias("src_ip")), "src_ip", "left_semi")
+            .join(_bounded_broadcast(exclusions.select(F.col("ip").alias("src_ip"))), "src_ip",
+                  "left_semi")
             .groupBy("src_ip")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min_by("threat_type",

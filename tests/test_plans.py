@@ -36,3 +36,24 @@ def test_per_source_samples_are_cut_before_the_shuffle(spark, small_dir, name):
     """A source with a huge number of distinct values reaches the shuffle as k rows per task."""
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_long_exclusion_lists_take_the_shuffle_path_with_the_same_result(spark, odd_dir, monkeypatch):
+    from bastion.operators import exclusions
+
+    def kept_rows():
+        return sorted(tuple(r) for r in jobs.exclude_sources(spark, odd_dir).collect())
+
+    broadcast = kept_rows()
+    # Without Spark's own size-based broadcast, only the counted bound decides.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.exclude_sources(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        monkeypatch.setattr(exclusions, "BROADCAST_MAX_ENTRIES", 0)
+        plan = jobs.exclude_sources(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert kept_rows() == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
