@@ -4,8 +4,9 @@ Many weak voters look at every document: lexicon entries (words and word
 beginnings found to mark toxic texts) and patterns of writing. A generative
 model of the votes, started from labelled documents and refined on all
 unlabelled ones, estimates how often each voter speaks up in toxic and in clean
-documents and which voters repeat each other. Its posterior labels then train a
-linear classifier on the same evidence, which scores all documents.
+documents; the labelled ones show which voters repeat each other. The model's
+posterior labels then train a linear classifier on the same evidence, which
+scores all documents.
 """
 
 from __future__ import annotations
@@ -119,39 +120,44 @@ class LabelModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def _model(stats: np.ndarray) -> LabelModel:
-    """Estimates from the weighted co-occurrence of votes in toxic (0) and clean (1) documents; the last voter always speaks."""
-    total = stats[:, -1, -1] + 2
-    rates = (stats[:, -1, :-1] + 0.02) / total[:, None]
-    pairs = stats[:, :-1, :-1] / total[:, None, None]
-    spread = np.sqrt(rates * (1 - rates))
-    alike = (pairs - rates[:, :, None] * rates[:, None, :]) / (spread[:, :, None] * spread[:, None, :])
-    # Voters that repeat each other among toxic documents share one vote.
-    weight = 1 / np.maximum(1, np.where(alike[0] >= REPEATS, alike[0], 0).sum(axis=1))
+def _own_weight(votes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Each voter's weight: voters that repeat each other (in toxic documents, these) share one vote."""
+    total = times.sum()
+    rates = times @ votes / total
+    alike = votes.T @ (votes * times[:, None]) / total - np.outer(rates, rates)
+    spread = np.sqrt(np.maximum(rates * (1 - rates), 1e-9))
+    alike = alike / np.outer(spread, spread)
+    return 1 / np.maximum(1, np.where(alike >= REPEATS, alike, 0).sum(axis=1))
+
+
+def _model(sums: np.ndarray, weight: np.ndarray) -> LabelModel:
+    """Estimates from the votes counted in toxic and clean documents; the last column counts the documents."""
+    total = sums[:, -1] + 2
+    rates = (sums[:, :-1] + 0.02) / total[:, None]
     return LabelModel(np.clip(rates[0], 1e-4, 1 - 1e-4), np.clip(rates[1], 1e-6, 1 - 1e-4), float(total[0] / total.sum()), weight)
 
 
-def _co_occurrence(votes: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _count_votes(votes: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Votes (and documents, in the last column) by class, each document divided as ``toxic`` says."""
     votes = np.hstack([votes, np.ones((len(votes), 1), dtype=votes.dtype)]).astype(np.float64)
-    return np.stack([votes.T @ (votes * (times * p)[:, None]) for p in (toxic, 1 - toxic)])
+    return np.stack([(times * toxic) @ votes, (times * (1 - toxic)) @ votes])
 
 
 def _expect(patterns: DataFrame, model: LabelModel, size: int) -> np.ndarray:
-    """Co-occurrence of votes in all documents, each counted as toxic as the model holds it to be."""
+    """Votes in all documents, each counted as toxic as the model holds it to be."""
     width = size + len(PATTERNS) + 1
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, width, width))
+        total = np.zeros((2, width))
         for batch in batches:
             votes = vote_matrix(batch.column(0).to_pylist(), batch.column(1).to_pylist(), size)
-            total += _co_occurrence(votes, model.posterior(votes), batch.column(2).to_numpy())
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], names=["cell", "value"])
+            total += _count_votes(votes, model.posterior(votes), batch.column(2).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(2 * width)), pa.array(total.ravel())], names=["cell", "value"])
 
-    stats = np.zeros(2 * width * width)
+    stats = np.zeros(2 * width)
     for cell, value in patterns.mapInArrow(sums, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect():
         stats[cell] = value
-    return stats.reshape(2, width, width)
+    return stats.reshape(2, width)
 
 
 def fit_linear(votes: np.ndarray, target: np.ndarray, times: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
@@ -201,11 +207,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     known = (votes.join(F.broadcast(drawn), F.col("doc_id") == F.col("id")).groupBy("entries", "shouts", "toxic").count().collect())
     seen = vote_matrix([bytes(r["entries"]) for r in known], [r["shouts"] for r in known], size)
-    labelled_stats = _co_occurrence(seen, np.array([r["toxic"] for r in known], dtype=float), np.array([r["count"] for r in known]))
-    model = _model(labelled_stats)
+    toxic, times = np.array([r["toxic"] for r in known], dtype=float), np.array([r["count"] for r in known], dtype=float)
+    weight = _own_weight(seen[toxic == 1], times[toxic == 1])
+    counted = _count_votes(seen, toxic, times)
+    model = _model(counted, weight)
     patterns = cut_lineage(votes.filter("not held_out").groupBy("entries", "shouts").agg(F.count("*").alias("n")))
     for _ in range(ROUNDS):
-        model = _model(labelled_stats + _expect(patterns, model, size))
+        model = _model(counted + _expect(patterns, model, size), weight)
 
     fitted = patterns.orderBy(F.xxhash64("entries", "shouts")).limit(FITTED).collect()
     chosen = vote_matrix([bytes(r["entries"]) for r in fitted], [r["shouts"] for r in fitted], size)
