@@ -122,7 +122,7 @@ class LabelModel(NamedTuple):
 
 def _own_weight(votes: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Each voter's weight: voters that repeat each other (in toxic documents, these) share one vote."""
-    total = times.sum()
+    total = max(1.0, times.sum())
     rates = times @ votes / total
     alike = votes.T @ (votes * times[:, None]) / total - np.outer(rates, rates)
     spread = np.sqrt(np.maximum(rates * (1 - rates), 1e-9))
