@@ -231,6 +231,7 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
 
 
 def replace_run(history: DataFrame, new_rows: DataFrame, run_id: str) -> DataFrame:
-    """The history table with one run's rows replaced by ``new_rows``."""
-    kept = history.filter(F.col("execution_id") != F.lit(run_id))
+    """The history table with one run's rows replaced by ``new_rows``; without new rows nothing changes."""
+    replaced = new_rows.filter(F.col("execution_id") == F.lit(run_id)).select("execution_id").distinct()
+    kept = history.join(replaced, "execution_id", "left_anti").select(*history.columns)
     return kept.unionByName(new_rows.select(*history.columns))

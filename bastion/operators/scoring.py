@@ -8,8 +8,6 @@ rounding is Python's, so tiers land on the same side of each threshold.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,29 +33,10 @@ def score_normalizers(kept: DataFrame) -> DataFrame:
                    F.coalesce(F.max("k"), F.lit(0)).alias("max_diversity"))
 
 
-def alternatives(pattern: str) -> list[str]:
-    """The literal words of a pattern that is an alternation of escaped literals."""
-    raw = pattern.split("|")
-    if any(re.search(r"(?<!\\)[.^$*+?{}\[\]()]", w) for w in raw):
-        raise ValueError(f"not a plain alternation of literals: {pattern}")
-    return [re.sub(r"\\(.)", r"\1", w) for w in raw]
-
-
-def url_signal(pattern: str, ignore_case: bool):
-    """Whether the URL holds one of the pattern's words (lower-cased when ignoring case).
-
-    Substring tests on the once-lowered URL replace a regular expression per
-    signal; the words are the alternatives of the signal's pattern.
-    """
-    url = F.lower(F.col("url")) if ignore_case else F.col("url")
-    words = [w.lower() if ignore_case else w for w in alternatives(pattern)]
-    return contains_any(url, words)
-
-
 def source_inputs(kept: DataFrame) -> DataFrame:
     """One row per kept source with every current-risk input of the score."""
-    url_flags = [F.coalesce(F.bool_or(url_signal(pattern, ci)), F.lit(False)).alias(f"url_sig{i}")
-                 for i, (_, _, pattern, ci) in enumerate(rules.URL_SIGNALS)]
+    url_flags = [F.coalesce(F.bool_or(contains_any(F.col("url"), words, ignore_case=ci)), F.lit(False)).alias(f"url_sig{i}")
+                 for i, (_, _, words, ci) in enumerate(rules.URL_SIGNALS)]
     severe = contains_any(F.col("severity"), rules.SEVERE_WORDS)
     return (_sources(kept).groupBy("src_ip").agg(
         F.count(F.lit(1)).alias("n"),
@@ -126,11 +105,11 @@ def payload_component(inputs: DataFrame, packets: DataFrame | None) -> DataFrame
                    for i, (_, r, _, _) in enumerate(rules.URL_SIGNALS)]
     df = inputs
     if packets is not None:
-        b_pts, b_reason, b_pat = rules.BACKUP_SIGNAL
+        b_pts, b_reason, b_words = rules.BACKUP_SIGNAL
         tools = packets.select(
             "src_ip",
             F.exists(F.coalesce("sample_requests", F.array()),
-                     lambda r: F.coalesce(r["url"].rlike("(?i)" + b_pat), F.lit(False)))
+                     lambda r: F.coalesce(contains_any(r["url"], b_words, ignore_case=True), F.lit(False)))
             .alias("backup_sig"),
             F.filter(F.coalesce("top_user_agents", F.array()),
                      lambda a: contains_any(F.lower(a["value"]), rules.ATTACK_TOOLS))
@@ -242,7 +221,8 @@ def blocklist(scored: DataFrame, min_score: float = rules.RECOMMEND_MIN_FINAL) -
 def tier_summary(recommended: DataFrame, kept: DataFrame, k: int = 20) -> DataFrame:
     """Recommended sources per tier, and the top k with their worst severity.
 
-    Only the top k sources' alerts are read for severities (a semi-join on
+    Every tier has a row; one without a top source has it alone, with the
+    source's columns null. Only the top k sources' alerts are read for severities (a semi-join on
     at most k addresses), and each keeps its distinct severity values.
     """
     counts = recommended.groupBy("recommendation").agg(F.count(F.lit(1)).alias("n_in_tier"))
@@ -258,6 +238,6 @@ def tier_summary(recommended: DataFrame, kept: DataFrame, k: int = 20) -> DataFr
                                                                      F.asc("first_ord")))
                           .cast("int"))
               .withColumn("worst_severity", F.coalesce(worst, F.lit(""))))
-    return (ranked.join(counts, "recommendation", "left")
+    return (counts.join(ranked, "recommendation", "left")
             .select("rank", "src_ip", "final_score", "attack_count", "recommendation",
                     "worst_severity", "n_in_tier"))

@@ -108,8 +108,8 @@ def record_run(top_attackers: DataFrame, observations: DataFrame, scores: DataFr
         top = history.reconcile_blocked(top, blocked).drop("matched")
     obs = history.replace_run(observations, new_obs, run_id)
     score_cols = scores.columns + [c for c in new_scores.columns if c not in scores.columns]
-    sc = history.conform(scores, new_scores.select(*score_cols).schema).filter(
-        F.col("execution_id") != run_id).unionByName(new_scores.select(*score_cols))
+    new_scores = new_scores.select(*score_cols)
+    sc = history.replace_run(history.conform(scores, new_scores.schema), new_scores, run_id)
     return {"top_attackers": top, "ip_observations": obs, "ip_scores": sc}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from bastion.functions import rules
 from bastion.functions.scalars import constant, with_constants
 from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
-                               scoring, selection, toplists)
+                               scoring, selection, toplists, trends)
 from bastion.plans import daily_run
 from bastion.session import work_dir
 from bastion.sources import address_lists
@@ -159,6 +159,28 @@ def hourly_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.hourly_histogram(Tables(spark, tables_dir).alert_log)
 
 
+def source_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per source and day, and the change against the source's last active day."""
+    return trends.source_day_trend(Tables(spark, tables_dir).alert_log)
+
+
+def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with alerts, and whether a daily run has analysed them."""
+    t = Tables(spark, tables_dir)
+    return trends.run_coverage(t.alert_log, t.executions)
+
+
+def drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert once, however many exports delivered it."""
+    return trends.drop_redelivered(Tables(spark, tables_dir).alert_log)
+
+
+def block_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of every blacklisted address before and after it was blocked."""
+    t = Tables(spark, tables_dir)
+    return trends.block_effect(blacklist_scan(spark, tables_dir), t.blacklist_export, t.alert_log)
+
+
 def activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last alert, span, rate and a duration band."""
     return profile.activity_span(Tables(spark, tables_dir).alert_log)
@@ -286,8 +308,9 @@ SCORE_COLUMNS = ["src_ip", "attack_count", "k", "volume", "diversity", "severity
 
 
 def score_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every source with enough kept alerts: base, history and final score and tier."""
-    return scored_sources(Tables(spark, tables_dir)).select(*SCORE_COLUMNS)
+    """Every source with enough kept alerts: base, history and final score and tier, highest first."""
+    scored = scored_sources(Tables(spark, tables_dir))
+    return scored.orderBy(F.desc("final_score"), "first_ord").select(*SCORE_COLUMNS)
 
 
 def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

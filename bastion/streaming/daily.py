@@ -11,7 +11,6 @@ bounded by the length of the range, not by the number of alerts.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +118,8 @@ def fold_history(bases: DataFrame, initial: DataFrame | None = None) -> DataFram
         "r.recommendation", "r.is_recommended", "r.prior_runs", "r.recent_runs")
 
 
+SCORED_COLUMNS = "src_ip string, base_score double, history_score int, final_score double, " \
+    "recommendation string, is_recommended boolean, prior_runs int, recent_runs int, day date"
 STATE_COLUMNS = "src_ip string, runs int, recent array<date>, last date, rec int, best double, " \
     "best_tier string"
 
@@ -165,13 +166,11 @@ def daily_backfill(alerts: DataFrame, exclusion_entries: DataFrame) -> DataFrame
 # ── streaming ────────────────────────────────────────────────────
 
 def _state_paths(state_dir: str) -> dict:
-    return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "state", "checkpoint")}
+    return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "state", "closed", "checkpoint")}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.exists(local) and any(os.scandir(local))
+    """Whether the path is there, on the file system that Spark would use for it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -199,21 +198,24 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
     landed = spark.read.parquet(paths["landing"]).drop("batch")
     # A day is closed once a later day's alert has arrived.
     open_from = constant(landed.agg(F.max("day").alias("open_day")))
-    recorded_days = []
-    if _exists(spark, paths["scores"]):
-        recorded = spark.read.parquet(paths["scores"]).filter(F.col("batch") != batch_id)
-        # Recorded days are a calendar-bounded list (one per day scored), so
-        # they filter the landing's day partitions: only unscored days are read.
-        recorded_days = [r["day"] for r in recorded.select("day").distinct().collect()]
+    closed = []
+    if _exists(spark, paths["closed"]):
+        earlier = spark.read.schema("day date, batch long").parquet(paths["closed"]).filter(F.col("batch") != batch_id)
+        # Closed days are a calendar-bounded list, recorded whether or not a source was scored
+        # on them, so they filter the landing's day partitions: only unscored days are read.
+        closed = [r["day"] for r in earlier.select("day").distinct().collect()]
     state = _latest_state(spark, paths, batch_id)
-    todo = landed.filter((F.col("day") < open_from) & ~F.col("day").isin(recorded_days))
+    todo = landed.filter((F.col("day") < open_from) & ~F.col("day").isin(closed))
     kept = exclusions.exclude_sources(todo.drop("day"), exclusion_entries)
     out = f"{paths['scores']}/batch={batch_id}"
-    fold_history(daily_base_scores(kept), state).write.mode("overwrite").partitionBy("day").parquet(out)
-    written = spark.read.parquet(out)
+    scored = fold_history(daily_base_scores(kept), state)
+    scored.write.mode("overwrite").partitionBy("day").parquet(out)
+    written = spark.read.schema(scored.schema).parquet(out)
     if not written.isEmpty():
         (advance_state(state, written).write.mode("overwrite")
          .parquet(f"{paths['state']}/batch={batch_id}"))
+    (todo.select("day").distinct().write.mode("overwrite")
+     .parquet(f"{paths['closed']}/batch={batch_id}"))
 
 
 def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entries: DataFrame,
@@ -243,4 +245,4 @@ def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entri
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(paths["scores"]).drop("batch")
+    return spark.read.schema(SCORED_COLUMNS).parquet(paths["scores"])

@@ -96,11 +96,3 @@ def test_scores_do_not_depend_on_partitioning(spark, n):
     one = sorted(scoring.score_sources(df.coalesce(1)).select("src_ip", "base_score").collect())
     many = sorted(scoring.score_sources(df.repartition(7)).select("src_ip", "base_score").collect())
     assert one == many
-
-
-def test_url_signal_words_come_from_plain_alternations():
-    assert scoring.alternatives(r"\.\./|%2e%2e|boot\.ini") == ["../", "%2e%2e", "boot.ini"]
-    assert scoring.alternatives(r"sleep\(|alert\(") == ["sleep(", "alert("]
-    for pattern in [r"sel.*ect|union", r"a.b", r"(x|y)"]:
-        with pytest.raises(ValueError):
-            scoring.alternatives(pattern)
