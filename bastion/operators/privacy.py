@@ -7,7 +7,7 @@ tables carry no raw address, URL or payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
@@ -118,6 +118,30 @@ def resolve_verdicts(verdicts: DataFrame, pseudonyms: DataFrame) -> DataFrame:
                          F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
 
 
+def verdict_feedback(verdicts: DataFrame, pseudonyms: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per review batch: how many verdicts changed a blacklist entry, and how many named nobody known.
+
+    Verdicts apply in their order across batches: the first on an address
+    without an entry inserts one, later ones overwrite it only if the risk is 'high'.
+    """
+    ids = pseudonyms.groupBy("actor_id").agg(F.min("src_ip").alias("ip"))
+    listed = entries.select("ip", F.lit(True).alias("listed")).distinct()
+    known = verdicts.join(ids, "actor_id", "left").join(listed, "ip", "left")
+    nth = F.row_number().over(Window.partitionBy("ip").orderBy("verdict_no"))
+    outcome = (F.when(F.col("actor_id").isNull() | (strip("ip") == ""), "no_actor")
+               .when(F.col("ip").isNull(), "unknown")
+               .when(F.col("listed").isNull() & (F.col("nth") == 1), "inserted")
+               .when(F.col("risk") == "high", "overwritten").otherwise("unchanged"))
+    # Only verdicts on known addresses need an order; the others would all share one null key.
+    named = known.filter(F.col("ip").isNotNull()).withColumn("nth", nth)
+    judged = named.unionByName(known.filter(F.col("ip").isNull()).withColumn("nth", F.lit(0))).withColumn("outcome", outcome)
+    counts = [F.count_if(F.col("outcome") == name).alias(name)
+              for name in ("inserted", "overwritten", "unchanged", "unknown", "no_actor")]
+    return (judged.groupBy("review_batch").agg(F.count(F.lit(1)).alias("verdicts"), *counts)
+            .select("review_batch", "verdicts", (F.col("inserted") + F.col("overwritten")).alias("changed"), "inserted",
+                    "overwritten", "unchanged", "unknown", "no_actor"))
+
+
 def verdict_reason():
     pct = py_round(F.col("confidence") * 100.0, 0).cast("bigint")
     return F.format_string("AI研判: %s (风险: %s, 置信度: %d%%)",

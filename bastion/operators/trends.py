@@ -62,7 +62,7 @@ def block_effect(blacklist: DataFrame, export: DataFrame, alerts: DataFrame) ->
     added = F.regexp_replace(F.substring_index("line", ",", -1), "^[\\s\"']+|[\\s\"']+$", "")
     timed = F.when(added.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), added)
     blocked = (blacklist_candidates(export).filter("valid").groupBy("ip")
-               .agg(F.min(F.try_to_timestamp(timed).cast("timestamp_ntz")).alias("blocked_at")))
+               .agg(F.min(timed.try_cast("timestamp_ntz")).alias("blocked_at")))
     known = blacklist.select("ip").distinct().join(blocked, "ip", "left")
     since = F.col("time") >= F.col("blocked_at")
     counts = (alerts.filter(F.col("time").isNotNull()).join(known, F.col("src_ip") == F.col("ip"))

@@ -22,7 +22,7 @@ from bastion.operators import (evidence, exclusions, history, model, privacy, pr
                                scoring, selection, toplists, trends)
 from bastion.plans import daily_run
 from bastion.session import work_dir
-from bastion.sources import address_lists
+from bastion.sources import address_lists, exports
 from bastion.sources import alerts as alert_sources
 from bastion.sources.tables import Tables, table_path
 from bastion.streaming import daily
@@ -159,6 +159,24 @@ def hourly_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.hourly_histogram(Tables(spark, tables_dir).alert_log)
 
 
+def report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert rows of all stored workbooks; also writes them, conformed, as a new alert table, and the failed files."""
+    t = Tables(spark, tables_dir)
+    out = work_dir(spark, "landed")
+    exports.scan_exports(t.export_workbooks).write.parquet(f"{out}/rows")
+    rows = spark.read.schema(exports.ROWS).parquet(f"{out}/rows")
+    exports.conform_exports(rows, t.header_aliases).write.parquet(f"{out}/alerts")
+    failed = exports.failed_exports(t.export_workbooks, spark.read.parquet(f"{out}/alerts"))
+    failed.write.json(f"{out}/failed")
+    return rows
+
+
+def conform_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored workbooks' alerts with typed columns."""
+    t = Tables(spark, tables_dir)
+    return exports.conform_exports(exports.scan_exports(t.export_workbooks), t.header_aliases)
+
+
 def source_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per source and day, and the change against the source's last active day."""
     return trends.source_day_trend(Tables(spark, tables_dir).alert_log)
@@ -496,6 +514,13 @@ def merge_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.merge_verdicts(address_lists.blacklist_scan(t.blacklist_export), _resolved(t))
 
 
+def verdict_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review batch, the verdicts that changed the blacklist and those on unknown actors."""
+    t = Tables(spark, tables_dir)
+    return privacy.verdict_feedback(t.actor_verdicts, privacy.pseudonym_map(t.alert_log, rules.DEFAULT_SALT),
+                                    address_lists.blacklist_scan(t.blacklist_export))
+
+
 def outside_review_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the reviewer's overview (no raw addresses) and return the blocklist after verdicts."""
     t = Tables(spark, tables_dir)

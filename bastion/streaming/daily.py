@@ -186,7 +186,7 @@ def _latest_state(spark: SparkSession, paths: dict, batch_id: int) -> DataFrame
 
 
 def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: DataFrame,
-                       batch_id: int) -> None:
+                       batch_id: int, lateness_days: int) -> None:
     """Score every closed day not yet recorded, in day order, and record it.
 
     The fold starts from the latest state snapshot, so its cost does not
@@ -196,8 +196,8 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
     the state is advanced, which also cuts the lineage.
     """
     landed = spark.read.parquet(paths["landing"]).drop("batch")
-    # A day is closed once a later day's alert has arrived.
-    open_from = constant(landed.agg(F.max("day").alias("open_day")))
+    # A day is closed once an alert has arrived from more than ``lateness_days`` after it.
+    open_from = constant(landed.agg(F.date_sub(F.max("day"), lateness_days).alias("open_day")))
     closed = []
     if _exists(spark, paths["closed"]):
         earlier = spark.read.schema("day date, batch long").parquet(paths["closed"]).filter(F.col("batch") != batch_id)
@@ -219,14 +219,16 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
 
 
 def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entries: DataFrame,
-                          state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                          state_dir: str, max_files_per_trigger: int | None = None,
+                          lateness_days: int = 0) -> DataFrame:
     """Read alerts as a stream, land them by day, and score each closed day once.
 
     Every micro-batch lands its alerts by day; the closed days not yet
     recorded are then scored together with the daily-run fold, starting
     from the recorded history. The stream's checkpoint and the recorded
     days make a restart resume where it stopped. Alerts that arrive for a
-    day already scored are landed but do not rescore it.
+    day already scored are landed but do not rescore it: ``lateness_days``
+    keeps days open for sensors that deliver later than others.
     """
     paths = _state_paths(state_dir)
     schema = spark.read.parquet(alerts_path).schema
@@ -239,7 +241,7 @@ def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entri
     def land(batch: DataFrame, batch_id: int) -> None:
         (batch.filter(F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{paths['landing']}/batch={batch_id}"))
-        _score_closed_days(batch.sparkSession, paths, exclusion_entries, batch_id)
+        _score_closed_days(batch.sparkSession, paths, exclusion_entries, batch_id, lateness_days)
 
     query = (stream.writeStream.foreachBatch(land)
              .option("checkpointLocation", paths["checkpoint"])

@@ -66,3 +66,21 @@ def test_backfill_does_not_depend_on_partitioning(spark, small_dir):
     one = rows(daily.daily_backfill(t.alert_log.coalesce(1), excl))
     many = rows(daily.daily_backfill(t.alert_log.repartition(7), excl))
     assert one == many
+
+
+def test_one_file_per_day_and_sensors_that_deliver_apart(spark, small_dir, tmp_path):
+    excl = exclusion_entries(Tables(spark, small_dir))
+    table = pq.read_table(os.path.join(small_dir, "alert_log.parquet"))
+    table = table.filter(pc.is_valid(table["time"]))
+    folder = tmp_path / "alerts"
+    folder.mkdir()
+    halves = [pc.equal(pc.bit_wise_and(table["row_ord"], 1), odd) for odd in (0, 1)]
+    for i in range(8):  # four days, each delivered in two files
+        lo = dt.datetime(2026, 3, 5 + i // 2)
+        day = pc.and_(pc.greater_equal(table["time"], lo), pc.less(table["time"], lo + dt.timedelta(days=1)))
+        pq.write_table(table.filter(pc.and_(day, halves[i % 2])), str(folder / f"alerts-{i}.parquet"))
+        time.sleep(1.1)  # the stream takes files in modification order
+    streamed = daily.incremental_blocklist(spark, str(folder / "alerts-*.parquet"), excl, str(tmp_path / "state"),
+                                           max_files_per_trigger=1, lateness_days=1)
+    backfill = daily.daily_backfill(spark.read.parquet(str(folder)), excl).filter(F.col("day") < F.lit(dt.date(2026, 3, 7)))
+    assert rows(streamed) == rows(backfill)
