@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from bastion.llm.shared import cut_lineage
 
-#: Vectors sampled as pivots (a fixed bound; repeats among them are left out).
-PIVOTS = 256
+#: Vectors sampled as pivots (a fixed bound), and the cosine from which one of two is left out.
+PIVOTS, ALIKE = 256, 0.9
 #: Inverted files that a query reads, those of its nearest pivots.
 FILES_READ = 128
 #: Share of a block's distinct vectors that are compared exactly, and the least number.
@@ -36,10 +36,15 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def draw_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` distinct vectors, drawn by a hash of their id."""
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(2 * count).select("vector").collect()
-    distinct = list(dict.fromkeys(tuple(row["vector"]) for row in drawn))[:count]
-    return np.array(distinct, dtype=np.float64)
+    """Up to ``count`` vectors of clearly different directions, from four times as many drawn by a hash of their id."""
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(4 * count).select("vector").collect()
+    points = np.array([row["vector"] for row in drawn], dtype=np.float64)
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+    chosen = [0]
+    for i in range(1, len(points)):
+        if len(chosen) < count and (directions[chosen] @ directions[i]).max() < ALIKE:
+            chosen.append(i)
+    return points[chosen]
 
 
 def _permutations(pivots: np.ndarray):
@@ -78,13 +83,16 @@ def _search(count: int, width: int, pivots: int):
         starts = np.searchsorted(same.ravel()[by_vector], np.arange(len(first) + 1))
         points = points[first]
         files = np.ascontiguousarray(places[first].T).astype(np.int16)
-        near = min(len(first), max(LEAST_RERANKED, int(len(first) * RERANKED)))
+        # A vector with many copies can fill a whole answer, so it is always compared.
+        crowded = np.flatnonzero(np.diff(starts) >= count)
+        near = min(len(first), max(LEAST_RERANKED, int(len(first) * RERANKED)) + len(crowded))
         out = []
         for query, point, seen in zip(*read(queries)):
             nearest = np.argsort(seen, kind="stable")[:FILES_READ]
             apart = np.zeros(len(first), dtype=np.int32)
             for place, pivot in enumerate(nearest):
                 apart += np.abs(files[pivot] - np.int16(place))
+            apart[crowded] = -1
             close = np.argpartition(apart, near - 1)[:near]
             scores = np.einsum("ij,j->i", points[close], point)
             least = np.partition(scores, -count - 1)[-count - 1] if near > count else -np.inf
