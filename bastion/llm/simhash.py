@@ -135,7 +135,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without their near copies: of each group, the one with the smallest id stays."""
-    found = near_duplicates(docs, shingle=3, radius=2)
-    copies = found.filter("id != component").select(F.col("id").alias("__copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["__copy"], "left_anti")
+    """Documents without their near copies: of each group, the one with the smallest id stays.
+
+    Rows that repeat another one whole stay once. Rows without an id are no
+    one's copy otherwise, and all stay.
+    """
+    seen = (near_duplicates(docs, shingle=3, radius=2).groupBy(F.col("id").alias("__id"))
+            .agg(F.max(F.coalesce(F.col("id") != F.col("component"), F.lit(False))).alias("copy"), F.count("*").alias("rows")))
+    seen = cut_lineage(seen.filter("copy or rows > 1"))
+    same = docs["doc_id"].eqNullSafe(seen["__id"])
+    return (docs.join(seen, same, "left_anti")
+            .unionByName(docs.join(seen.filter("not copy"), same, "left_semi").dropDuplicates()))

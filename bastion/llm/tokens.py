@@ -1,10 +1,10 @@
 """Token counts of documents of any length.
 
 A huge document is encoded in chunks that overlap. Inside the overlap both
-encodings must share a token boundary where no tokenizer state crosses: before a
-single space between two characters that are not white space, where a new
-pre-token starts whatever stands to the left. The chunks are spliced there. If
-an overlap has no such place, it is widened until it has.
+encodings must share a token boundary where no tokenizer state crosses: behind a
+letter or digit that neither a letter nor a digit follows, where a new pre-token
+starts whatever stands to the left. The chunks are spliced there. If an overlap
+has no such place, it is widened until it has.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +28,7 @@ CHUNK, OVERLAP = 50_000, 200
 #: Tokens that a document should not exceed.
 LIMIT = 512
 
-_STABLE = re.compile(r"(?<=\S) (?=\S)")
+_STABLE = re.compile(r"(?<=[^\W_])(?=[\W_])")
 
 
 def read_bytes(path: str) -> bytes:
@@ -42,13 +43,20 @@ class Encoder:
     def __init__(self, ranks: bytes, vocabulary: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         special = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
+        self.any_length = Tokenizer.from_str(vocabulary.decode())
         self.fast = tiktoken.Encoding("counting", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
         self.sizes = np.zeros(1 + max([*merges.values(), *special.values()]), dtype=np.int64)
         for token, i in [*merges.items(), *((t.encode(), i) for t, i in special.items())]:
             self.sizes[i] = len(token)
 
     def encode(self, text: str) -> list[int]:
-        """Token ids, special strings taken as special tokens."""
+        """Token ids, special strings taken as special tokens.
+
+        The faster library fails on runs of over a million blanks, so a stretch
+        that cannot be cut into chunks goes to the other one.
+        """
+        if len(text) > 2 * CHUNK:
+            return self.any_length.encode(text, add_special_tokens=False).ids
         return self.fast.encode(text, allowed_special="all")
 
     def ends(self, ids: list[int]) -> np.ndarray:
@@ -66,11 +74,13 @@ def count_tokens(text: str, encoder: Encoder, chunk: int = CHUNK, overlap: int =
         stop, width, splice = min(end + chunk, len(text)), overlap, None
         while splice is None and width < end - begin:
             start = end - width
-            more = encoder.encode(text[start:stop])
-            splice = _common_boundary(text, begin, start, end, encoder.ends(ids), encoder.ends(more))
+            if _STABLE.search(text, start + 1, end - 1):
+                more = encoder.encode(text[start:stop])
+                splice = _common_boundary(text, begin, start, end, encoder.ends(ids), encoder.ends(more))
             width *= 2
-        if splice is None:  # no stable place in all of the chunk: encode both as one
-            ids, end = encoder.encode(text[begin:stop]), stop
+        if splice is None:  # no stable place in all of the chunk: go on with one twice as long
+            end = min(2 * end - begin, len(text))
+            ids = encoder.encode(text[begin:end])
             continue
         place, left, right = splice
         total += left

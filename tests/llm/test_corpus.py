@@ -61,6 +61,9 @@ def test_near_copies_form_the_groups_of_all_close_pairs(spark, odd, empty):
     assert simhash.duplicate_groups(empty).count() == 0
     kept = simhash.keep_one_of_each(odd)
     assert kept.columns == odd.columns and {0, 3, 5} <= {r["doc_id"] for r in kept.collect()} and kept.count() < odd.count()
+    again = spark.createDataFrame([(1, "a b c d", "x"), (1, "a b c d", "x"), (2, "a b c d", "y"), (None, "q", "z"), (None, "q", "z")],
+                                  "doc_id long, text string, copy string")
+    assert sorted(r["copy"] for r in simhash.keep_one_of_each(again).collect()) == ["x", "z"]
 
 
 def test_fingerprint_counts_each_shingle():
@@ -197,6 +200,8 @@ def test_token_counts_equal_the_tokenizer(spark, odd, empty):
         text = "".join(random.choice(parts) for _ in range(random.randint(0, 300)))
         expected = len(whole.encode(text, add_special_tokens=False).ids)
         assert tokens.count_tokens(text, encoder, chunk=random.choice([40, 100]), overlap=random.choice([3, 20])) == expected
+    for text in (" " * 1_200_000 + "a", "b" * 300_000, "日本。語 " * 60_000, "ab<|endoftext|>" * 20_000):
+        assert tokens.count_tokens(text, encoder) == len(whole.encode(text, add_special_tokens=False).ids)
     found = by_id(tokens.token_counts(odd, folder))
     assert all(found[i]["n_tokens"] == len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(ODD_TEXTS))
     assert tokens.token_counts(empty, folder).count() == 0
