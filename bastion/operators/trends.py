@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bastion.functions.scalars import constant
+from bastion.functions.text import strip
 from bastion.sources.address_lists import blacklist_candidates
 
 LOCAL_ZONE = "Asia/Shanghai"
@@ -36,6 +38,25 @@ def run_coverage(alerts: DataFrame, runs: DataFrame, zone: str = LOCAL_ZONE, run
             .select("day", "alerts", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"), F.col("runs").isNull().alias("missed")))
 
 
+def recommendation_backtest(scores: DataFrame, observations: DataFrame, runs: DataFrame, days: int = 7) -> DataFrame:
+    """Per recommendation tier, how many scored sources were seen again within ``days`` days of the run.
+
+    Runs of the last ``days`` days are left out: their sources still have time to
+    return. An observation counts from the day after the run on.
+    """
+    ran = runs.groupBy("execution_id").agg(F.to_date(F.min("execution_time")).alias("day"))
+    last = constant(ran.agg(F.max("day").alias("day")))
+    judged = scores.join(ran.filter(F.col("day") <= F.date_sub(last, days)), "execution_id")
+    # Each sighting answers for the days before it, so scores find it by equality.
+    seen = (observations.join(ran, "execution_id").select("source_ip", "day").distinct()
+            .select("source_ip", F.explode(F.sequence(F.date_sub("day", days), F.date_sub("day", 1))).alias("day"))
+            .distinct().withColumn("returned", F.lit(True)))
+    return (judged.join(seen, ["source_ip", "day"], "left")
+            .groupBy(F.coalesce(strip("recommendation"), F.lit("")).alias("tier"))
+            .agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.coalesce("returned", F.lit(False))).alias("returned"))
+            .withColumn("return_rate", F.col("returned") / F.col("scored")))
+
+
 def drop_redelivered(alerts: DataFrame) -> DataFrame:
     """Each alert once: its first row, and how many exports delivered it.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 from bastion.functions import rules
+from bastion.functions.ordering import global_index
 from bastion.functions.scalars import constant, with_constants
 from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
                                scoring, selection, toplists, trends)
@@ -56,6 +57,10 @@ CURRENT_HISTORY_SCHEMAS = {
         StructField("is_recommended", BooleanType()), StructField("created_at", TimestampNTZType())]),
 }
 
+# What rows recorded before a column existed get in it.
+HISTORY_DEFAULTS = {"real_block": False, "base_score": 0.0, "history_score": 0.0, "final_score": 0.0,
+                    "historical_occurrences": 0, "is_recommended": False}
+
 
 # ── shared steps ─────────────────────────────────────────────────
 
@@ -82,11 +87,27 @@ def scored_sources(t: Tables) -> DataFrame:
     return scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
 
 
+def _kept_as(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once and read back, for results that are used more than once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _report(df: DataFrame, path: str) -> None:
+    """Write a small table beside a job's result, as one JSON file."""
+    df.coalesce(1).write.json(path)
+
+
 # ── address lists and exclusions ─────────────────────────────────
 
 def blacklist_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid IPv4 addresses of the firewall blacklist export."""
-    return address_lists.blacklist_scan(Tables(spark, tables_dir).blacklist_export)
+    """Distinct valid IPv4 addresses of the firewall blacklist export, none if it is missing.
+
+    The number of lines that gave no address is written beside them.
+    """
+    lines = address_lists.read_blacklist_lines(spark, table_path(tables_dir, "blacklist_export"))
+    _report(address_lists.blacklist_rejects(lines), f"{work_dir(spark, 'blacklist')}/rejected")
+    return address_lists.blacklist_scan(lines)
 
 
 def blocked_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +144,14 @@ def top_threats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most frequent sources among kept alerts: the run's leaderboard."""
-    return toplists.top_sources(kept_alerts(Tables(spark, tables_dir)))
+    """The ten most frequent sources among kept alerts: the run's leaderboard.
+
+    The addresses are also written as one list and as a search string.
+    """
+    out = work_dir(spark, "top-sources")
+    top = _kept_as(toplists.top_sources(kept_alerts(Tables(spark, tables_dir))), f"{out}/ranked")
+    _report(toplists.top_sources_search(top), f"{out}/search")
+    return top.orderBy("rank")
 
 
 # ── report profiles ──────────────────────────────────────────────
@@ -188,6 +215,12 @@ def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.run_coverage(t.alert_log, t.executions)
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recommendation tier, how often scored sources attacked again within a week."""
+    t = Tables(spark, tables_dir)
+    return trends.recommendation_backtest(t.ip_scores, t.ip_observations, t.executions)
+
+
 def drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert once, however many exports delivered it."""
     return trends.drop_redelivered(Tables(spark, tables_dir).alert_log)
@@ -196,7 +229,7 @@ def drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def block_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of every blacklisted address before and after it was blocked."""
     t = Tables(spark, tables_dir)
-    return trends.block_effect(blacklist_scan(spark, tables_dir), t.blacklist_export, t.alert_log)
+    return trends.block_effect(address_lists.blacklist_scan(t.blacklist_export), t.blacklist_export, t.alert_log)
 
 
 def activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,8 +273,10 @@ def attack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def defense_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allowlist-hit rate, block rate and high-severity share."""
-    return profile.defense_posture(Tables(spark, tables_dir).alert_log)
+    """Allowlist-hit rate, block rate and high-severity share; alerts per severity are written beside them."""
+    alerts = Tables(spark, tables_dir).alert_log
+    _report(profile.severity_distribution(alerts), f"{work_dir(spark, 'defense-posture')}/severities")
+    return profile.defense_posture(alerts)
 
 
 # ── evidence ─────────────────────────────────────────────────────
@@ -610,12 +645,13 @@ def processed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── history maintenance and recording ────────────────────────────
 
 def reconcile_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the reconciled leaderboard as a new snapshot and return it."""
+    """Write the reconciled leaderboard as a new snapshot, with the number of matched rows, and return it."""
     t = Tables(spark, tables_dir)
     rec = history.reconcile_blocked(t.top_attackers, address_lists.blocked_export_scan(t.blacklist_export))
     out = work_dir(spark, "top-attackers")
-    rec.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("entry_id", "source_ip", "real_block", "matched")
+    written = _kept_as(rec, f"{out}/snapshot")
+    _report(written.agg(F.count_if("matched").alias("matched_rows")), f"{out}/matched")
+    return written.select("entry_id", "source_ip", "real_block", "matched")
 
 
 RETENTION_AS_OF = dt.datetime(2026, 3, 29)
@@ -633,13 +669,15 @@ def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read each history table as the current schema; report rows and filled-in columns."""
+    """Write each history table under the current schema; report rows and filled-in columns."""
     t = Tables(spark, tables_dir)
+    out_dir = work_dir(spark, "conformed-history")
     rows = []
     for name, schema in CURRENT_HISTORY_SCHEMAS.items():
         df = getattr(t, name)
         filled = [f.name for f in schema.fields if f.name not in df.columns]
-        rows.append(history.conform(df, schema).agg(F.count(F.lit(1)).alias("rows"))
+        conformed = _kept_as(history.conform(df, schema, HISTORY_DEFAULTS), f"{out_dir}/{name}")
+        rows.append(conformed.agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(name).alias("table"), "rows",
                             F.array(*[F.lit(c) for c in filled]).cast("array<string>")
                             .alias("filled_columns")))
@@ -735,9 +773,8 @@ def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommended.select(*SCORE_COLUMNS)
 
 
-def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommended sources flattened into the recommendations file layout."""
-    t = Tables(spark, tables_dir)
+def _recommendations(t: Tables) -> DataFrame:
+    """Recommended sources in the layout of the recommendations file."""
     kept = kept_alerts(t)
     packets = evidence.packet_evidence(kept)
     scored = scoring.score_sources(kept, packets, latest_history(t))
@@ -746,6 +783,36 @@ def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_run.recommendation_export(scoring.blocklist(scored), cards, persistence)
 
 
+def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the recommendations file (CSV) and return its rows."""
+    out = work_dir(spark, "recommendations")
+    rows = _kept_as(_recommendations(Tables(spark, tables_dir)), f"{out}/rows")
+    alert_sources.write_csv(rows, f"{out}/file")
+    return rows
+
+
+def full_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From delivered alerts to firewall entries: score, write the recommendations file, select from it, report.
+
+    The file's rows are numbered from the highest score down, which is the order
+    in which targets are selected. Plan and report counts are written beside it.
+    """
+    t = Tables(spark, tables_dir)
+    out = work_dir(spark, "block-run")
+    rows = global_index(_recommendations(t), [F.col("final_score").cast("double").desc(), F.col("ip")], "row_no")
+    alert_sources.write_csv(rows, f"{out}/recommendations")
+    read = alert_sources.read_csv(spark, f"{out}/recommendations", rows.columns)
+    chosen = selection.select_targets(
+        selection.normalize_recommendations(read.withColumn("row_no", F.col("row_no").cast("bigint"))),
+        address_lists.allowlist_scan(t.allowlist_lines))
+    chosen = _kept_as(chosen, f"{out}/selection")
+    plan = selection.block_plan(chosen, apply=True)
+    _report(plan, f"{out}/plan")
+    report = _kept_as(selection.report_rows(chosen), f"{out}/report")
+    _report(selection.report_counts(report), f"{out}/counts")
+    return selection.block_entries(plan, description=f"{DEFAULT_RUN_TIME:%Y-%m} 自动封禁")
+
+
 # ── many days ────────────────────────────────────────────────────
 
 def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -754,6 +821,15 @@ def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_backfill(t.alert_log, exclusion_entries(t))
 
 
+def late_alert_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record the daily runs as they saw the alerts in time, then rerun the days that late alerts touch."""
+    t = Tables(spark, tables_dir)
+    entries = exclusion_entries(t)
+    out = work_dir(spark, "late-alerts")
+    daily.record_days(daily.daily_backfill(t.alert_log.filter(~daily.is_late()), entries), f"{out}/recorded")
+    return daily.rescore_late_days(t.alert_log, entries, f"{out}/recorded", out)
+
+
 def incremental_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily runs as a restartable stream over the alert files."""
     t = Tables(spark, tables_dir)

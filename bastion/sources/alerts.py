@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bastion.sources.files import exists, write_text
+
 # The export file name decides the dialect: the log platform's reports
 # ("SIP-report-KsearchLog-" with a 10- or 14-digit stamp); anything else is
 # a firewall report.
@@ -156,31 +158,31 @@ def segmented_export(alerts: DataFrame, segments: DataFrame, out_dir: str,
     if dry_run:
         manifest["written"] = False
         return manifest
-    if "://" not in out_dir and os.path.exists(os.path.join(out_dir, "manifest.json")) and not overwrite:
+    spark = alerts.sparkSession
+    if exists(spark, f"{out_dir}/manifest.json") and not overwrite:
         raise FileExistsError(f"export already exists: {out_dir}")
     rows = segment_rows(alerts, segments)
     (rows.repartition("segment_no").write.mode("overwrite").partitionBy("segment_no")
      .parquet(f"{out_dir}/segments"))
-    written = rows.sparkSession.read.parquet(f"{out_dir}/segments")
-    manifest["total_rows"] = written.count()
+    manifest["total_rows"] = spark.read.parquet(f"{out_dir}/segments").count()
     manifest["written"] = True
-    if "://" not in out_dir:
-        with open(os.path.join(out_dir, "manifest.json"), "w", encoding="utf-8") as fh:
-            json.dump(manifest, fh, ensure_ascii=False, indent=2)
+    write_text(spark, f"{out_dir}/manifest.json", json.dumps(manifest, ensure_ascii=False, indent=2))
     return manifest
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = 20_000) -> None:
     """Header CSV, plain UTF-8, every field quoted, quotes doubled.
 
-    Empty text is written as null so both read back the same way.
+    Empty text is written as null so both read back the same way. A file holds
+    ``file_rows`` rows at most: quoted line breaks keep a reader from splitting
+    files, so each has to fit into one task.
     """
     cols = [F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
             if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]
     (df.select(*cols).write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8").option("quoteAll", True)
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").csv(path))
+     .option("maxRecordsPerFile", file_rows).option("ignoreTrailingWhiteSpace", False).option("nullValue", "").csv(path))
 
 
 def read_csv(spark, path: str, columns, batch_rows: int = 10_000) -> DataFrame:
@@ -207,6 +209,7 @@ def read_csv(spark, path: str, columns, batch_rows: int = 10_000) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     def parse(batches):
+        csv.field_size_limit(sys.maxsize)  # packets can be longer than the default allows
         for batch in batches:
             for content in batch.column("content").to_pylist():
                 text = content.decode("utf-8")

@@ -11,14 +11,16 @@ bounded by the length of the range, not by the number of alerts.
 
 from __future__ import annotations
 
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
 from bastion.functions.scalars import constant
 from bastion.functions.text import py_round
 from bastion.operators import evidence, exclusions, scoring
+from bastion.sources.files import exists
 
 KEY_SEP = "|"
 # The history a source carries from day to day: how many runs scored it,
@@ -163,22 +165,62 @@ def daily_backfill(alerts: DataFrame, exclusion_entries: DataFrame) -> DataFrame
     return fold_history(daily_base_scores(kept))
 
 
+# ── late alerts ──────────────────────────────────────────────────
+
+def is_late() -> Column:
+    """Whether an alert was delivered later than the day after its own, when its day had been scored."""
+    return F.coalesce(F.datediff(F.to_date("ingest_time"), F.to_date("time")) > 1, F.lit(False))
+
+
+def record_days(scored: DataFrame, recorded: str) -> None:
+    """Write daily scores by day; a day that is recorded already is replaced, others stay as they are."""
+    (scored.repartitionByRange("day", "src_ip").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(recorded))
+
+
+def rescore_late_days(alerts: DataFrame, exclusion_entries: DataFrame, recorded: str, work: str) -> DataFrame:
+    """Rerun the daily scoring from the first day with a late alert, and say what changed.
+
+    ``recorded`` is the folder of ``record_days``. Earlier days are only read,
+    for the history they give; later ones are scored from all alerts and
+    replaced. Returns, per rescored day and source with enough alerts, its
+    number of alerts, final score and blocklist membership before and after.
+    The comparison is kept in ``work`` before the record changes.
+    """
+    spark = alerts.sparkSession
+    kept = (exclusions.exclude_sources(alerts, exclusion_entries)
+            .filter(F.col("time").isNotNull() & F.col("src_ip").isNotNull()))
+    first = kept.filter(is_late()).agg(F.to_date(F.min("time"))).first()[0] or dt.date.max
+    before = spark.read.schema(SCORED_COLUMNS).parquet(recorded)
+    touched = kept.filter(F.col("time") >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz"))
+    state = advance_state(None, before.filter(F.col("day") < F.lit(first)))
+    fold_history(daily_base_scores(touched), state).write.parquet(f"{work}/rescored")
+    after = spark.read.parquet(f"{work}/rescored")
+
+    def outcome(scored: DataFrame, name: str) -> DataFrame:
+        return scored.select("day", "src_ip", F.col("final_score").alias(f"{name}_score"),
+                             F.col("is_recommended").alias(f"{name}_blocked"))
+
+    counts = (touched.groupBy(F.to_date("time").alias("day"), "src_ip")
+              .agg(F.count_if(~is_late()).alias("first_count"), F.count(F.lit(1)).alias("final_count")))
+    changes = (outcome(after, "final").join(counts, ["day", "src_ip"])
+               .join(outcome(before, "first"), ["day", "src_ip"], "left")
+               .select("day", "src_ip", "first_count", "final_count", "first_score", "final_score",
+                       F.coalesce("first_blocked", F.lit(False)).alias("first_blocked"), "final_blocked"))
+    changes.write.parquet(f"{work}/changes")
+    record_days(after, recorded)
+    return spark.read.parquet(f"{work}/changes")
+
+
 # ── streaming ────────────────────────────────────────────────────
 
 def _state_paths(state_dir: str) -> dict:
     return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "state", "closed", "checkpoint")}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path is there, on the file system that Spark would use for it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _latest_state(spark: SparkSession, paths: dict, batch_id: int) -> DataFrame | None:
     """The state snapshot of the latest earlier batch, or None before the first one."""
-    if not _exists(spark, paths["state"]):
+    if not exists(spark, paths["state"]):
         return None
     snapshots = spark.read.parquet(paths["state"])
     latest = constant(snapshots.filter(F.col("batch") < batch_id).agg(F.max("batch")))
@@ -199,7 +241,7 @@ def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: Data
     # A day is closed once an alert has arrived from more than ``lateness_days`` after it.
     open_from = constant(landed.agg(F.date_sub(F.max("day"), lateness_days).alias("open_day")))
     closed = []
-    if _exists(spark, paths["closed"]):
+    if exists(spark, paths["closed"]):
         earlier = spark.read.schema("day date, batch long").parquet(paths["closed"]).filter(F.col("batch") != batch_id)
         # Closed days are a calendar-bounded list, recorded whether or not a source was scored
         # on them, so they filter the landing's day partitions: only unscored days are read.
@@ -228,7 +270,8 @@ def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entri
     from the recorded history. The stream's checkpoint and the recorded
     days make a restart resume where it stopped. Alerts that arrive for a
     day already scored are landed but do not rescore it: ``lateness_days``
-    keeps days open for sensors that deliver later than others.
+    keeps days open for sensors that deliver later than others, and
+    ``rescore_late_days`` reruns the days that they touch.
     """
     paths = _state_paths(state_dir)
     schema = spark.read.parquet(alerts_path).schema
