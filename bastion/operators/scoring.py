@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bastion.functions import rules
 from bastion.functions.scalars import with_constants
 from bastion.functions.text import contains_any, first_match, py_round, seconds_between
+from bastion.operators.evidence import packet_samples
+from bastion.session import computed_once
 
 
 def _sources(kept: DataFrame) -> DataFrame:
@@ -25,12 +27,15 @@ def score_stage(threat_col="threat_type"):
     return first_match(F.lower(F.col(threat_col)), rules.SCORE_CHAIN_STAGES)
 
 
+def _largest(per_source: DataFrame) -> DataFrame:
+    return per_source.agg(F.coalesce(F.max("n"), F.lit(0)).alias("max_attacks"),
+                          F.coalesce(F.max("k"), F.lit(0)).alias("max_diversity"))
+
+
 def score_normalizers(kept: DataFrame) -> DataFrame:
     """Largest per-source alert count and distinct-threat count over all kept sources."""
-    per = _sources(kept).groupBy("src_ip").agg(F.count(F.lit(1)).alias("n"),
-                                               F.count_distinct("threat_type").alias("k"))
-    return per.agg(F.coalesce(F.max("n"), F.lit(0)).alias("max_attacks"),
-                   F.coalesce(F.max("k"), F.lit(0)).alias("max_diversity"))
+    return _largest(_sources(kept).groupBy("src_ip").agg(F.count(F.lit(1)).alias("n"),
+                                                         F.count_distinct("threat_type").alias("k")))
 
 
 def source_inputs(kept: DataFrame) -> DataFrame:
@@ -138,29 +143,30 @@ def tier_of(score_col):
     return expr.otherwise(F.lit(rules.TIER_OBSERVE))
 
 
-def score_sources(kept: DataFrame, packets: DataFrame | None = None,
-                  history: DataFrame | None = None, min_attacks: int = rules.MIN_ATTACKS,
-                  min_score: float = 0.0, segment_of=None) -> DataFrame:
+def score_sources(kept: DataFrame, history: DataFrame | None = None, min_attacks: int = rules.MIN_ATTACKS,
+                  min_score: float = 0.0, segment_of=None, read_packets: bool = False) -> DataFrame:
     """Score every source with at least ``min_attacks`` kept alerts.
 
     base is the rounded sum of the six current-risk components; final adds
     the history component (0-15) and is capped at 100. The normalisers are
-    taken over all kept sources before the minimum-alert filter.
+    taken over all kept sources before the minimum-alert filter. With
+    ``read_packets`` the packets of the sources that pass it are parsed for
+    attack tools and backup files. The alerts are read once for the scores'
+    inputs, which are kept (one row per source), and once for the packets.
 
     ``segment_of`` scores many reports at once: it maps the source key to
     its report (for example the day in a 'day|address' key), and the
     normalisers are then taken per report.
     """
-    inputs = source_inputs(kept)
+    inputs = computed_once(source_inputs(kept))
     eligible = inputs.filter(F.col("n") >= min_attacks)
     if segment_of is None:
-        scaled = with_constants(eligible, score_normalizers(kept))
+        scaled = with_constants(eligible, _largest(inputs))
     else:
         norm = (inputs.groupBy(segment_of(F.col("src_ip")).alias("_seg"))
                 .agg(F.max("n").alias("max_attacks"), F.max("k").alias("max_diversity")))
         scaled = eligible.withColumn("_seg", segment_of(F.col("src_ip"))).join(norm, "_seg")
-    if packets is not None:
-        packets = packets.join(eligible.select("src_ip"), "src_ip", "left_semi")
+    packets = packet_samples(kept.join(eligible.select("src_ip"), "src_ip", "left_semi")) if read_packets else None
     df = payload_component(scaled, packets)
     df = (df.withColumn("volume", py_round(F.col("n") / F.greatest(F.col("max_attacks"), F.lit(1))
                                            * rules.WEIGHT_VOLUME, 1))

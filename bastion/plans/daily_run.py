@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bastion.functions import rules
 from bastion.functions.ordering import global_index
 from bastion.functions.scalars import constant
-from bastion.operators import evidence, history, scoring, toplists
+from bastion.operators import history, scoring, toplists
 
 VC = "array<struct<value:string,n:bigint>>"
 
@@ -96,7 +96,7 @@ def score_rows(scored: DataFrame, recommended: DataFrame, run_id: str, run_time:
 def score_run(kept: DataFrame, observations: DataFrame, scores: DataFrame, run: DataFrame) -> DataFrame:
     """Scored sources of a run, with history as of the run's cutoff."""
     hist = history.history_component(history.history_summary(observations, scores, run))
-    return scoring.score_sources(kept, evidence.packet_evidence(kept), hist)
+    return scoring.score_sources(kept, hist, read_packets=True)
 
 
 def record_run(top_attackers: DataFrame, observations: DataFrame, scores: DataFrame,

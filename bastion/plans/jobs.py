@@ -22,7 +22,7 @@ from bastion.functions.scalars import constant, with_constants
 from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
                                scoring, selection, toplists, trends)
 from bastion.plans import daily_run
-from bastion.session import work_dir
+from bastion.session import computed_once, work_dir
 from bastion.sources import address_lists, exports
 from bastion.sources import alerts as alert_sources
 from bastion.sources.tables import Tables, table_path
@@ -83,8 +83,7 @@ def latest_history(t: Tables) -> DataFrame:
 
 def scored_sources(t: Tables) -> DataFrame:
     """Kept sources scored with packet evidence and history as of the latest run."""
-    kept = kept_alerts(t)
-    return scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
+    return scoring.score_sources(kept_alerts(t), latest_history(t), read_packets=True)
 
 
 def _kept_as(df: DataFrame, path: str) -> DataFrame:
@@ -379,9 +378,7 @@ def blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommended sources per tier and the top twenty with their worst severity."""
     t = Tables(spark, tables_dir)
-    kept = kept_alerts(t)
-    scored = scoring.score_sources(kept, evidence.packet_evidence(kept), latest_history(t))
-    return scoring.tier_summary(scoring.blocklist(scored), kept)
+    return scoring.tier_summary(computed_once(scoring.blocklist(scored_sources(t))), kept_alerts(t))
 
 
 # ── history ──────────────────────────────────────────────────────
@@ -775,12 +772,9 @@ def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _recommendations(t: Tables) -> DataFrame:
     """Recommended sources in the layout of the recommendations file."""
-    kept = kept_alerts(t)
-    packets = evidence.packet_evidence(kept)
-    scored = scoring.score_sources(kept, packets, latest_history(t))
-    cards = evidence.evidence_cards(kept, packets)
-    persistence = scoring.persistence_score(scoring.source_inputs(kept))
-    return daily_run.recommendation_export(scoring.blocklist(scored), cards, persistence)
+    recommended = computed_once(scoring.blocklist(scored_sources(t)))
+    alerts = kept_alerts(t).join(recommended.select("src_ip"), "src_ip", "left_semi")
+    return daily_run.recommendation_export(recommended, evidence.alert_cards(alerts), scoring.persistence_score(recommended))
 
 
 def recommendation_export(spark: SparkSession, tables_dir: str) -> DataFrame:

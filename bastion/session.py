@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment should carry; local builds use the same.
 RECOMMENDED_CONF = {
@@ -60,6 +60,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's output, under the shared checkpoint folder.
 

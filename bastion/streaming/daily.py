@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bastion.functions import rules
 from bastion.functions.scalars import constant
 from bastion.functions.text import py_round
-from bastion.operators import evidence, exclusions, scoring
+from bastion.operators import exclusions, scoring
 from bastion.sources.files import exists
 
 KEY_SEP = "|"
@@ -40,8 +40,7 @@ def daily_base_scores(kept: DataFrame) -> DataFrame:
     keyed = (kept.filter(F.col("time").isNotNull() & F.col("src_ip").isNotNull())
              .withColumn("src_ip", F.concat_ws(KEY_SEP, F.date_format(F.to_date("time"), "yyyy-MM-dd"),
                                                F.col("src_ip"))))
-    scored = scoring.score_sources(keyed, evidence.packet_evidence(keyed), None,
-                                   segment_of=_day_of_key)
+    scored = scoring.score_sources(keyed, segment_of=_day_of_key, read_packets=True)
     key = F.col("src_ip")
     current_risk = ((F.col("severity") > 0) | (F.col("payload") > 0)
                     | F.exists("stages", lambda s: s != rules.RECON_STAGE))

@@ -57,3 +57,13 @@ def test_long_exclusion_lists_take_the_shuffle_path_with_the_same_result(spark,
         assert kept_rows() == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize("name, most", [("packet_evidence", 1), ("evidence_cards", 2), ("score_sources", 1), ("daily_backfill", 1)])
+def test_alerts_are_read_once_for_each_kind_of_evidence(spark, small_dir, name, most):
+    """Branches over the same counted rows share one shuffle, so packets are parsed once."""
+    df = getattr(jobs, name)(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "alert_log" in line]
+    assert 0 < len(scans) <= most, plan
