@@ -2,10 +2,13 @@
 
 A few pivots are drawn from the vectors. Each vector is represented by the
 order in which it sees them, nearest first; near vectors see them in nearly the
-same order. The order is posted in one inverted file per pivot: the pivot's
+same order. Directions are taken from their mean, so that vectors which all
+point one way still see the pivots in different orders. The order is posted in one inverted file per pivot: the pivot's
 place in every vector's order. A query reads only the files of its own nearest
 pivots, adds up how far each vector has them from where the query has them (the
 footrule distance), and compares itself exactly with the least distant vectors.
+The order says nothing of a vector's length, with which its inner products
+grow, so the longest vectors are compared with every query.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 
 from bastion.llm.shared import cut_lineage
 
-#: Vectors sampled as pivots (a fixed bound), and the cosine from which one of two is left out.
+#: Vectors sampled as pivots (a fixed bound), and the cosine from which one of two is taken only if others run out.
 PIVOTS, ALIKE = 256, 0.9
 #: Inverted files that a query reads, those of its nearest pivots.
 FILES_READ = 128
 #: Share of a block's distinct vectors that are compared exactly, and the least number.
 RERANKED, LEAST_RERANKED = 0.15, 256
+#: Share of a block's distinct vectors, the longest, that are compared besides.
+LONGEST = 0.05
 #: Vectors and queries that one task compares.
 BLOCK, QUERY_BLOCK = 16_384, 1_024
 
@@ -35,25 +40,37 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def draw_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` vectors of clearly different directions, from four times as many drawn by a hash of their id."""
+def _directions(points: np.ndarray) -> np.ndarray:
+    """Each vector at length one; zero stays zero."""
+    lengths = np.linalg.norm(points, axis=1, keepdims=True)
+    return points / np.where(lengths > 0, lengths, 1)
+
+
+def draw_pivots(vectors: DataFrame, count: int = PIVOTS) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` directions (fewer if there are fewer vectors), and the mean direction that they are taken from.
+
+    Four times as many vectors are drawn by a hash of their id. Clearly different
+    ones come first; the others fill up what is missing.
+    """
     drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(4 * count).select("vector").collect()
-    points = np.array([row["vector"] for row in drawn], dtype=np.float64)
-    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
-    chosen = [0]
+    points = _directions(np.array([row["vector"] for row in drawn], dtype=np.float64))
+    middle = points.mean(axis=0)
+    points = _directions(points - middle)
+    chosen, alike = [0], []
     for i in range(1, len(points)):
-        if len(chosen) < count and (directions[chosen] @ directions[i]).max() < ALIKE:
-            chosen.append(i)
-    return points[chosen]
+        (chosen if (points[chosen] @ points[i]).max() < ALIKE else alike).append(i)
+        if len(chosen) == count:
+            break
+    return points[(chosen + alike)[:count]], middle
 
 
-def _permutations(pivots: np.ndarray):
+def _permutations(pivots: np.ndarray, middle: np.ndarray):
     """A function from vectors to the place of each pivot in their order, one byte or two per pivot."""
     kind = np.uint8 if len(pivots) <= 256 else np.uint16
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = _matrix(batch.column(1), pivots.shape[1]) @ pivots.T
+            near = (_directions(_matrix(batch.column(1), pivots.shape[1])) - middle) @ pivots.T
             order = np.argsort(-near, axis=1, kind="stable")
             seen = np.empty(order.shape, dtype=kind)
             np.put_along_axis(seen, order, np.arange(len(pivots), dtype=kind)[None, :], axis=1)
@@ -84,15 +101,17 @@ def _search(count: int, width: int, pivots: int):
         points = points[first]
         files = np.ascontiguousarray(places[first].T).astype(np.int16)
         # A vector with many copies can fill a whole answer, so it is always compared.
-        crowded = np.flatnonzero(np.diff(starts) >= count)
-        near = min(len(first), max(LEAST_RERANKED, int(len(first) * RERANKED)) + len(crowded))
+        always = np.diff(starts) >= count
+        always[np.argsort(-np.linalg.norm(points, axis=1), kind="stable")[:int(len(first) * LONGEST)]] = True
+        always = np.flatnonzero(always)
+        near = min(len(first), max(LEAST_RERANKED, int(len(first) * RERANKED)) + len(always))
         out = []
         for query, point, seen in zip(*read(queries)):
             nearest = np.argsort(seen, kind="stable")[:FILES_READ]
             apart = np.zeros(len(first), dtype=np.int32)
             for place, pivot in enumerate(nearest):
                 apart += np.abs(files[pivot] - np.int16(place))
-            apart[crowded] = -1
+            apart[always] = -1
             close = np.argpartition(apart, near - 1)[:near]
             scores = np.einsum("ij,j->i", points[close], point)
             least = np.partition(scores, -count - 1)[-count - 1] if near > count else -np.inf
@@ -131,8 +150,8 @@ def nearest(vectors: DataFrame, count: int = 20, query_step: int = 20, id_col: s
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = lengths["width"]
     usable = usable.filter(F.size("vector") == width)
-    pivots = draw_pivots(usable)
-    index = cut_lineage(usable.mapInArrow(_permutations(pivots), "id long, vector array<double>, places binary"))
+    pivots, middle = draw_pivots(usable)
+    index = cut_lineage(usable.mapInArrow(_permutations(pivots, middle), "id long, vector array<double>, places binary"))
     queries = index.filter(F.col("id") % query_step == 0)
     blocks = max(1, -(-index.count() // BLOCK))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))

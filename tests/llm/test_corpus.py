@@ -188,6 +188,21 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest(vectors.filter("vec_id in (20, 21)")).count() == 1
 
 
+@pytest.mark.parametrize("shared, spread", [(5.0, 0.0), (0.0, 0.7), (5.0, 0.3)])
+def test_neighbours_are_found_among_vectors_that_point_one_way_or_differ_in_length(spark, shared, spread):
+    draw = np.random.RandomState(2)
+    points = draw.normal(size=(3000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[:, 0] += shared
+    points *= draw.lognormal(0, spread, (3000, 1))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(vectors, query_step=100).collect()}
+    scores = points[::100] @ points.T
+    scores[np.arange(30), np.arange(0, 3000, 100)] = -np.inf
+    true = {(100 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    assert len(found) == 600 and len(found & true) / 600 >= 0.95
+
+
 def test_token_counts_equal_the_tokenizer(spark, odd, empty):
     import os
 
