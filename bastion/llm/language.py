@@ -220,6 +220,8 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose text is in some language; those without a letter go."""
+    """Documents whose text is in some language; those without a letter go, also if no profile was learned."""
     profiles = learn_profiles(docs.filter(~held_out(docs["doc_id"])))
+    if not profiles:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     return docs.filter(identify(docs, profiles)["lang_pred"] != UNDETERMINED)

@@ -81,6 +81,8 @@ def test_languages_are_told_apart(spark, odd, empty):
     assert language.document_languages(odd).count() == odd.count()
     assert language.document_languages(empty).count() == 0
     assert {r["doc_id"] for r in language.keep_known_language(docs).collect()} == set(range(200))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in language.keep_known_language(unlabelled).collect()} == set(range(200))
 
 
 def test_reordered_benchmark_items_are_found(spark, odd, empty):
