@@ -131,12 +131,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret in their text replaced by ``MASK``; all rows and columns stay."""
-    found = (secret_spans(docs).filter((F.size("spans") > 0) & F.col("id").isNotNull()).dropDuplicates(["id", "print"])
+    found = (secret_spans(docs).filter(F.size("spans") > 0).dropDuplicates(["id", "print"])
              .select(F.col("id").alias("__id"), F.col("print").alias("__print"), F.col("spans").alias("__spans")))
     text, spans = docs["text"], F.col("__spans")
     pieces = F.transform(spans, lambda s: F.when(s["start"] >= s["after"], F.concat(
         F.substring(text, s["after"].cast("int") + 1, (s["start"] - s["after"]).cast("int")), F.lit(MASK))).otherwise(""))
     rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])).cast("int") + 1, F.length(text))
     masked = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    joined = docs.join(found.hint("shuffle_hash"), (docs["doc_id"] == found["__id"]) & (F.xxhash64(text) == found["__print"]), "left")
+    same = docs["doc_id"].eqNullSafe(found["__id"]) & (F.xxhash64(text) == found["__print"])
+    joined = docs.join(found.hint("shuffle_hash"), same, "left")
     return joined.select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -130,6 +130,8 @@ def test_weak_parts_count_only_together(spark):
     assert kinds == [["identifier", "random"], [], [], [], ["endpoint", "identifier", "random"]]
     masked = by_id(secrets.mask_secrets(docs))
     assert masked[0]["text"] == "[SECRET] then [SECRET]" and masked[1]["text"] == texts[1] and masked[0]["spans"] == "k"
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r["text"] for r in secrets.mask_secrets(nameless).collect()) == sorted(r["text"] for r in masked.values())
 
 
 def test_mix_meets_its_targets(spark, odd, empty):
