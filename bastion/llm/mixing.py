@@ -73,21 +73,33 @@ def due(served: Column, ramp: Column) -> Column:
         F.lit(1.0), 2 * served / (flat + F.sqrt(flat * flat + 4 * ramp * served))))
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a hash of id, text and source; rows that agree in them can stand for each other in a mix."""
+    # A null leaves a hash as it is, so that a column is null has to be hashed too.
+    row = F.xxhash64("doc_id", F.isnull("text"), "text", F.isnull("source"), "source")
+    return docs.withColumn("__row", row)
+
+
+def _numbered(named: DataFrame) -> DataFrame:
+    """``named`` with ``__copy``, a number among rows of equal hash, so that both together tell any two rows apart."""
+    return named.withColumn("__copy", F.row_number().over(Window.partitionBy("__row").orderBy("__row")))
+
+
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, ramps: tuple[float, ...] = RAMPS,
              share: float = SHARE, epochs: int = EPOCHS) -> DataFrame:
     """How many words the mix takes from each document, and when in training.
 
-    Returns, per doc_id: size (words), source_size, target (of its source), taken
+    Returns, per row: doc_id, size (words), source_size, target (of its source), taken
     (words, repeats counted) and uses, one entry per time that the document is
     used: position (0 to 1) and words. The last document that a source gives is
     used in part, so that the source's words add up to its target. Null and
     empty texts have size 0 and are never used. Null is a source like any other.
-    Rows that repeat a doc_id count as one document. Reruns give the same plan.
+    Rows without a doc_id and rows that repeat one are documents of their own;
+    ``__row`` and ``__copy`` tell them apart. Reruns give the same plan.
     """
-    sized = cut_lineage(docs.select("doc_id", F.struct(word_count(F.col("text")).alias("size"), "source").alias("row"))
-                        .groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.source", "row.size"))
+    sized = cut_lineage(_numbered(_named(docs).select("__row", "doc_id", "source", word_count(F.col("text")).alias("size"))))
     buckets = max(1, -(-sized.count() // BUCKET_ROWS))
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("__row", "__copy")
     placed = sized.withColumn("draw", draw).withColumn("bucket", F.pmod(F.shiftrightunsigned("draw", 20), F.lit(buckets)))
     parts = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +108,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, ramps: tuple
     parts = parts.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     parts = parts.select(F.col("source").alias("part_source"), F.col("bucket").alias("part"), "base", "source_size", "target", "place")
 
-    within = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "bucket").orderBy("draw", "__row", "__copy").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
     joined = placed.join(parts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("bucket") == F.col("part")))
     goal = F.round("target").cast("long")
@@ -109,13 +121,14 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, ramps: tuple
     uses = F.filter(F.array(*[use(epoch) for epoch in range(epochs)]), lambda u: u["words"] > 0)
     planned = joined.withColumn("uses", uses)
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, u: total + u["words"])
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "uses")
+    return planned.select("__row", "__copy", "doc_id", "size", "source_size", "target", taken.alias("taken"), "uses")
 
 
 def mix_plan_in_order(docs: DataFrame) -> DataFrame:
     """The plan for all documents, sorted by the first time each is used; unused ones come last."""
     first = F.get("uses", F.lit(0))["position"]
-    return plan_mix(docs).withColumn("position", first).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    return (plan_mix(docs).drop("__row", "__copy").withColumn("position", first)
+            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def training_order(docs: DataFrame) -> DataFrame:
@@ -124,8 +137,8 @@ def training_order(docs: DataFrame) -> DataFrame:
     Adds ``mix_position`` and ``mix_words``, the number of words to use (all, but
     for the last document of a source).
     """
-    plan = plan_mix(docs).select(F.col("doc_id").alias("__id"), F.explode("uses").alias("__use"))
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["__id"]))
-    return (joined.select(*[docs[c] for c in docs.columns], F.col("__use.position").alias("mix_position"),
+    plan = plan_mix(docs).select("__row", "__copy", F.explode("uses").alias("__use"))
+    joined = _numbered(_named(docs)).join(plan, ["__row", "__copy"])
+    return (joined.select(*docs.columns, F.col("__use.position").alias("mix_position"),
                           F.col("__use.words").alias("mix_words"))
             .orderBy("mix_position", "doc_id"))

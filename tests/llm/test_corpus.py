@@ -149,10 +149,22 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert all(r["taken"] <= 2 * r["size"] for r in plan)
     places = [r["mix_position"] for r in mixing.training_order(docs).collect()]
     assert places == sorted(places) and 0 <= places[0] and places[-1] <= 1
-    assert mixing.mix_plan_in_order(odd).count() == odd.select("doc_id").distinct().count()
+    assert mixing.mix_plan_in_order(odd).count() == odd.count()
     assert mixing.mix_plan_in_order(empty).count() == mixing.training_order(empty).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_mix_plans_rows_that_share_an_id_each_on_its_own(spark, doc_id):
+    texts = ["x " * n for n in range(1, 41)] + ["x x"] * 3
+    docs = spark.createDataFrame([(doc_id, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    plan = mixing.mix_plan_in_order(docs).collect()
+    assert sorted(r["size"] for r in plan) == sorted(len(t.split()) for t in texts)
+    served = mixing.training_order(docs).collect()
+    assert sum(r["mix_words"] for r in served) == sum(r["taken"] for r in plan)
+    assert sorted((len(r["text"].split()), r["mix_words"]) for r in served) == sorted(
+        (r["size"], u["words"]) for r in plan for u in r["uses"])
+
+
 def test_repeated_passages_match_brute_force(spark, odd, empty, monkeypatch):
     monkeypatch.setattr(substrings, "BLOCK_BYTES", 2_000)
     texts = [words(random.randint(0, 60), "ab") for _ in range(150)] + ODD_TEXTS + ["a " * 300]
