@@ -35,7 +35,7 @@ NO_ID = (1 << 63) - 1
 
 _FACTOR = [("doc_id", np.int64), ("start", np.int64), ("words", np.int64), ("ref_doc_id", np.int64), ("ref_start", np.int64)]
 FACTORS = "doc_id long, start long, words long, ref_doc_id long, ref_start long"
-_BLOCK = "block long, docs binary, starts binary, lengths binary, anchors binary, hashes binary, factors binary"
+_BLOCK = "block long, docs binary, starts binary, lengths binary, hashes binary, factors binary"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -99,12 +99,11 @@ def _post(blocks: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatc
                 anchors = np.where(np.isin(anchors, frequent), hashes, anchors) if len(frequent) else anchors
                 block = (anchors % np.uint64(blocks)).astype(np.int64)
                 order = np.argsort(block, kind="stable")
-                block, docs, start, hashes, anchors = (a[order] for a in (block, docs, start, hashes, anchors))
+                block, docs, start, hashes = (a[order] for a in (block, docs, start, hashes))
                 new = np.ones(len(block), dtype=bool)
-                new[1:] = (anchors[1:] != anchors[:-1]) | (docs[1:] != docs[:-1]) | (start[1:] != start[:-1] + 1)
+                new[1:] = (block[1:] != block[:-1]) | (docs[1:] != docs[:-1]) | (start[1:] != start[:-1] + 1)
                 run = np.flatnonzero(new)
                 length = np.diff(np.append(run, len(block))).astype(np.int32)
-                short = hashes.view(np.uint8).reshape(-1, 8)[:, :5]
                 own = (factors["doc_id"] % blocks + blocks) % blocks
                 factors, own = factors[np.argsort(own, kind="stable")], np.sort(own)
                 rows = []
@@ -113,7 +112,7 @@ def _post(blocks: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatc
                     r, s = np.searchsorted(run, [i, j])
                     p, q = np.searchsorted(own, [b, b + 1])
                     rows.append((b, docs[run[r:s]].tobytes(), start[run[r:s]].astype(np.int32).tobytes(), length[r:s].tobytes(),
-                                 anchors[run[r:s]].astype(np.uint32).tobytes(), short[i:j].tobytes(), factors[p:q].tobytes()))
+                                 hashes[i:j].tobytes(), factors[p:q].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if k else pa.int64()) for k, c in enumerate(zip(*rows))],
                     names=[f.split()[0] for f in _BLOCK.split(", ")])
@@ -126,11 +125,7 @@ def _factor_block(table: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
 
     docs, starts, lengths = column("docs", np.int64), column("starts", np.int32), column("lengths", np.int32)
-    short = column("hashes", np.uint8).reshape(-1, 5)
-    keys = np.zeros((len(short), 8), dtype=np.uint8)
-    keys[:, :5] = short
-    anchors = (column("anchors", np.uint32).astype(np.uint64) << np.uint64(40))
-    keys = keys.view(np.uint64).ravel() | np.repeat(anchors, lengths)
+    keys = column("hashes", np.uint64)
     first = np.cumsum(lengths) - lengths
     order = np.lexsort((starts, docs))
     size = lengths[order]

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,17 @@ def test_repeated_passages_match_brute_force(spark, odd, empty, monkeypatch):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_hashes(monkeypatch):
+    def alike(words, width):
+        hashes = np.arange(max(0, len(words) - width + 1), dtype=np.uint64)
+        return hashes << np.uint64(40) if width == substrings.WINDOW else hashes * np.uint64(0)
+
+    monkeypatch.setattr(substrings, "window_hashes", alike)
+    texts = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([words(60)])], names=["doc_id", "text"])
+    sent = pa.Table.from_batches(substrings._post(1, np.zeros(0, np.uint64))(iter([texts])))
+    assert len(substrings._factor_block(sent)) == 0
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     points = np.random.RandomState(1).normal(size=(600, 16))
     points[300:400] = points[300]
