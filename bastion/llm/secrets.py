@@ -42,7 +42,7 @@ WEAK = (
 )
 KINDS = BASE + WEAK
 ORDER = {kind.name: i for i, kind in enumerate(KINDS)}
-#: Characters between the starts of two parts of one credential, at most.
+#: Characters from the end of one part of a credential to the start of the next, at most.
 SCOPE = 200
 MASK = "[SECRET]"
 
@@ -86,11 +86,15 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = (found.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.col("own"))
               .withColumn("counts", F.coalesce("counts", F.lit(False))))
 
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    to_come = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
 
     def stands(*names: str) -> Column:
-        return F.coalesce(F.max(F.col("counts") & F.col("kind").isin([ORDER[n] for n in names])).over(near), F.lit(False))
+        part = F.col("counts") & F.col("kind").isin([ORDER[n] for n in names])
+        behind = F.col("start") - F.max(F.when(part, F.col("end"))).over(so_far) <= SCOPE
+        ahead = F.min(F.when(part, F.col("start"))).over(to_come) - F.col("end") <= SCOPE
+        return F.coalesce(behind, F.lit(False)) | F.coalesce(ahead, F.lit(False))
 
     base = F.col("kind") < len(BASE)
     value, login, service = stands("assign", "hex", "random"), stands("access", "identifier"), stands("endpoint")

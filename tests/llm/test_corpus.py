@@ -124,11 +124,11 @@ def test_secrets_match_plain_regular_expressions(spark, odd, empty):
 def test_weak_parts_count_only_together(spark):
     value = "Zq8" * 8
     texts = [f"user=alice then {value}", f"only {value} here", "user=alice alone", f"user=alice {'far ' * 100}{value}",
-             f"https://db.example.org user=alice {value}"]
+             f"https://db.example.org user=alice {value}", f"{value * 10} user=alice"]
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     found = by_id(secrets.secret_report(docs))
     kinds = [[s.split(":")[0] for s in found[i]["spans"].split(",") if s] for i in range(len(texts))]
-    assert kinds == [["identifier", "random"], [], [], [], ["endpoint", "identifier", "random"]]
+    assert kinds == [["identifier", "random"], [], [], [], ["endpoint", "identifier", "random"], ["random", "identifier"]]
     masked = by_id(secrets.mask_secrets(docs))
     assert masked[0]["text"] == "[SECRET] then [SECRET]" and masked[1]["text"] == texts[1] and masked[0]["spans"] == "k"
     nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
