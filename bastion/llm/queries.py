@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bastion.llm import decontaminate, language, mixing, neighbours, secrets, simhash, substrings, tokens, toxicity, urls
+from bastion.llm import decontaminate, language, lines, mixing, neighbours, secrets, simhash, substrings, tokens, toxicity, urls
 from bastion.llm.shared import read_table
 
 
@@ -58,3 +58,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many secrets every document holds, and where."""
     return secrets.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document's lines say of its quality, and whether it is worth keeping."""
+    return lines.line_report(read_table(spark, tables_dir, "documents"))
