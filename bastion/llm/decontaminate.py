@@ -1,15 +1,18 @@
 """Find documents that contain benchmark items, by greedy string tiling.
 
-A benchmark item and a document that share a seed (five consecutive words) are
-compared by tiles: the longest run of words that both have and no earlier tile
-covers is marked, again and again, until no run of seed length is left. The
-share of the item's words under tiles does not depend on their order, so a
-passage with its sentences moved around is found as well.
+A benchmark item and a document that share a seed (five consecutive words, or
+the whole of a shorter item) are compared by tiles: the longest run of words that
+both have and no earlier tile covers is marked, again and again, until no run of
+seed length is left. The share of the item's words under tiles does not depend on
+their order, so a passage with its sentences moved around is found as well.
+
+A phrase that many items share is looked up once for each text, however often the
+text repeats it, and tiles are laid for one pair at a time, only where the shared
+seeds reach over enough of the item.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -18,114 +21,185 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bastion.llm.wordhash import ALPHANUMERIC, pieces, text_buffer, window_hashes, word_hashes
+from bastion.llm.wordhash import ALPHANUMERIC, RunHashes, pieces, text_buffer, window_hashes, word_hashes
 
 SEED_WORDS = 5
+#: Words of the shortest item that is looked for; one or two words stand in ordinary texts.
+SHORTEST_ITEM = 3
 #: Share of an item's words that must lie under tiles.
 COVERAGE = 0.6
 #: Bytes of benchmark text that are compared with the documents in one pass; a larger benchmark takes more passes.
 PASS_BYTES = 32 << 20
+#: Words of items that are looked up together, which bounds what one text can bring up at once.
+INDEX_WORDS = 1 << 20
+#: Scripts written without spaces: each character is a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 MATCHES = "doc_id long, item_id long, coverage double, tiles int, longest_tile int, first_word int, last_word int"
 _NAMES = [field.split()[0] for field in MATCHES.split(", ")]
 _TYPES = [pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
 
 
-def tile(item_at: np.ndarray, text_at: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (length, start in the item, start in the text) from all shared seeds.
+def separate_words(text: Column) -> Column:
+    """``text`` in lower case, with a space for punctuation beyond ASCII and around each character of an unspaced script."""
+    return F.regexp_replace(F.lower(text), rf"([{UNSPACED}])|[\p{{P}}\p{{Z}}\p{{S}}&&[^\x00-\x7F]]", " $1 ")
 
-    Seeds that continue each other are one match; the longest match whose words
-    are all unmarked becomes a tile, and what others leave of a match is tried
-    again at its own length. Ties go to the earlier place in the item, then in
-    the text.
+
+def _free(marked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """From each word on, how many follow without a mark or a gap between their places."""
+    n = len(marked)
+    stops = np.flatnonzero(marked | np.concatenate([[False], np.diff(places) != 1]))
+    after = np.append(stops, n)[np.searchsorted(stops, np.arange(n), side="right")]
+    return np.where(marked, 0, after - np.arange(n))
+
+
+def tile(item: np.ndarray, text: np.ndarray, places: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (length, start in the item, place in the text) of ``seed`` words or more.
+
+    ``text`` has the words at ``places`` of a text, in order. The longest run
+    without marks that both have becomes a tile; of equally long ones the first
+    in the item, then in the text. Runs are found by their rolling hashes, and
+    the greatest length by halving, as a common run holds all shorter ones.
     """
-    order = np.lexsort((item_at, text_at - item_at))
-    item_at, text_at = item_at[order], text_at[order]
-    breaks = np.flatnonzero((np.diff(text_at - item_at) != 0) | (np.diff(item_at) != 1)) + 1
-    first = np.concatenate([[0], breaks])
-    length = np.diff(np.append(first, len(item_at))) + seed - 1
-    queue = [(-int(n), int(a), int(b)) for n, a, b in zip(length, item_at[first], text_at[first])]
-    heapq.heapify(queue)
-    item_marks = np.zeros(int(item_at.max()) + seed, dtype=bool)
-    base = int(text_at.min())
-    text_marks = np.zeros(int(text_at.max()) + seed - base, dtype=bool)
+    marks = np.zeros(len(item), dtype=bool), np.zeros(len(text), dtype=bool)
+    order = np.arange(len(item)), places
+    hashes = RunHashes(item), RunHashes(text)
     found = []
-    while queue:
-        n, a, b = heapq.heappop(queue)
-        n = -n
-        taken = item_marks[a:a + n] | text_marks[b - base:b - base + n]
-        if not taken.any():
-            item_marks[a:a + n] = True
-            text_marks[b - base:b - base + n] = True
-            found.append((n, a, b))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]]).astype(np.int8)))
-        for start, stop in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if stop - start >= seed:
-                heapq.heappush(queue, (start - stop, a + start, b + start))
+
+    def runs(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For item and text, the starts of all free runs of this length and their hashes."""
+        starts = [np.flatnonzero(_free(m, at) >= length) for m, at in zip(marks, order)]
+        return [(s, h.of(s, length)) for s, h in zip(starts, hashes)]
+
+    most = min(len(item), len(text))
+    while most >= seed:
+        least, above = seed - 1, most + 1
+        while above - least > 1:
+            length = (least + above) // 2
+            (_, a), (_, b) = runs(length)
+            least, above = (length, above) if np.isin(a, b).any() else (least, length)
+        if least < seed:
+            break
+        (starts, a), (at, b) = runs(least)
+        by_hash = np.argsort(b, kind="stable")
+        at, b = at[by_hash].tolist(), b[by_hash]
+        low, high = np.searchsorted(b, a), np.searchsorted(b, a, side="right").tolist()
+        # All marks are at least this long, so one that touches a run covers one of its ends.
+        following: dict[int, int] = {}
+        for i, first, stop in zip(starts.tolist(), low.tolist(), high):
+            if first == stop or marks[0][i] or marks[0][i + least - 1]:
+                continue
+            k = following.get(first, first)
+            while k < stop and (marks[1][at[k]] or marks[1][at[k] + least - 1]):
+                k += 1
+            following[first] = k
+            if k < stop:
+                marks[0][i:i + least] = True
+                marks[1][at[k]:at[k] + least] = True
+                found.append((least, i, int(places[at[k]])))
+        most = least - 1
     return found
 
 
-def _seed_index(items: list[tuple[int, str]], seed: int) -> tuple[np.ndarray, ...]:
-    """All items' seeds in hash order with their item and place, and each item's id and number of words."""
+class _Index:
+    """The seeds of some items, all of the same seed length."""
+
+    def __init__(self, ids: np.ndarray, words: np.ndarray, sizes: np.ndarray, seed: int):
+        self.ids, self.words, self.sizes, self.seed = ids, words, sizes, seed
+        self.starts = np.cumsum(sizes) - sizes
+        item = np.repeat(np.arange(len(ids)), sizes)
+        hashes = window_hashes(words, seed)
+        whole = np.flatnonzero(np.arange(len(hashes)) + seed <= (self.starts + sizes)[item[:len(hashes)]])
+        self.seeds, own = np.unique(hashes[whole], return_inverse=True)
+        order = np.argsort(own, kind="stable")
+        self.posted = whole[order]
+        self.item = item[self.posted].astype(np.int32)
+        self.bounds = np.searchsorted(own[order], np.arange(len(self.seeds) + 1))
+
+    def _reached(self, text: np.ndarray, seed: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """Pairs of text and item whose shared seeds reach over enough of the item; each text's seeds are given once."""
+        times = self.bounds[seed + 1] - self.bounds[seed]
+        total = np.cumsum(times)
+        cuts = np.flatnonzero(np.diff(text)) + 1
+        first = 0
+        while first < len(text):
+            taken = total[first - 1] if first else 0
+            ends = np.append(cuts[cuts > first], len(text))
+            last = int(ends[max(0, np.searchsorted(total[ends - 1], taken + INDEX_WORDS, side="right") - 1)])
+            n = times[first:last]
+            posting = np.repeat(self.bounds[seed[first:last]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            whose, item, place = np.repeat(text[first:last], n), self.item[posting], self.posted[posting]
+            order = np.lexsort((place, whose))
+            whose, item, place = whose[order], item[order], place[order]
+            new = np.flatnonzero(np.concatenate([[True], (whose[1:] != whose[:-1]) | (item[1:] != item[:-1])]))
+            own = np.minimum(np.diff(place, append=place[-1:] + self.seed), self.seed)
+            own[np.append(new[1:] - 1, len(own) - 1)] = self.seed
+            reach = np.add.reduceat(own, new)
+            near = reach >= coverage * self.sizes[item[new]]
+            yield from zip(whose[new][near].tolist(), item[new][near].tolist())
+            first = last
+
+    def matches(self, words: np.ndarray, offsets: np.ndarray, coverage: float) -> Iterator[tuple]:
+        """Text, item and the columns of ``MATCHES`` after them, for all texts between ``offsets``."""
+        hashes = window_hashes(words, self.seed)
+        seed = np.searchsorted(self.seeds, hashes)
+        at = np.flatnonzero(self.seeds[np.minimum(seed, len(self.seeds) - 1)] == hashes)
+        text = np.searchsorted(offsets, at, side="right") - 1
+        whole = at + self.seed <= offsets[text + 1]
+        at, text, seed = at[whole], text[whole], seed[at[whole]]
+        order = np.lexsort((seed, text))
+        at, text, seed = at[order], text[order], seed[order]
+        new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (seed[1:] != seed[:-1])])) if len(at) else at
+        key = text[new] * len(self.seeds) + seed[new]
+        ends = np.append(new[1:], len(at))
+        for t, i in self._reached(text[new], seed[new], coverage):
+            start, size = self.starts[i], int(self.sizes[i])
+            item = self.words[start:start + size]
+            own = np.unique(np.searchsorted(self.seeds, window_hashes(item, self.seed)))
+            k = np.searchsorted(key, t * len(self.seeds) + own)
+            k = k[key[np.minimum(k, len(key) - 1)] == t * len(self.seeds) + own]
+            places = np.concatenate([at[new[j]:ends[j]] for j in k.tolist()])
+            places = np.unique(places[:, None] + np.arange(self.seed))
+            tiles = tile(item, words[places], places - offsets[t], self.seed)
+            share = sum(n for n, _, _ in tiles) / size
+            if share >= coverage:
+                yield (t, int(self.ids[i]), share, len(tiles), tiles[0][0],
+                       min(b for _, _, b in tiles), max(b + n for n, _, b in tiles) - 1)
+
+
+def _indexes(items: list[tuple[int, str]], seed: int) -> list[_Index]:
+    """All items that are long enough, by the length of their seeds, in parts of about ``INDEX_WORDS``."""
     ids = np.array([i for i, _ in items], dtype=np.int64)
     data, bounds = text_buffer(pa.array([t for _, t in items], type=pa.string()))
     words, offsets = word_hashes(data, bounds, ALPHANUMERIC)
     sizes = np.diff(offsets)
-    hashes = window_hashes(words, seed)
-    item = np.repeat(np.arange(len(ids)), sizes)[:len(hashes)]
-    place = np.arange(len(hashes)) - offsets[:-1][item]
-    whole = place + seed <= sizes[item]
-    order = np.argsort(hashes[whole], kind="stable")
-    return hashes[whole][order], item[whole][order], place[whole][order], ids, sizes
+    out = []
+    for length in range(min(SHORTEST_ITEM, seed), seed + 1):
+        chosen = np.flatnonzero(sizes >= seed if length == seed else sizes == length)
+        part = np.cumsum(sizes[chosen]) // INDEX_WORDS
+        for own in np.split(chosen, np.flatnonzero(np.diff(part)) + 1) if len(chosen) else ():
+            out.append(_Index(ids[own], np.concatenate([words[offsets[i]:offsets[i + 1]] for i in own]), sizes[own], length))
+    return out
 
 
 def _tiler(items: list[tuple[int, str]], seed: int, coverage: float) -> Callable[[pa.Array], list[tuple]]:
     """A function from texts to their matches: text, item, and the columns of ``MATCHES`` after them."""
-    seeds, seed_item, seed_place, ids, sizes = _seed_index(items, seed)
-
-    def shared_seeds(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows (text, item, place in item, place in text) of every seed that a text and an item share."""
-        hashes = window_hashes(words, seed)
-        low = np.searchsorted(seeds, hashes)
-        at = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == hashes)
-        text = np.searchsorted(offsets, at, side="right") - 1
-        whole = at + seed <= offsets[text + 1]
-        at, text = at[whole], text[whole]
-        low = low[at]
-        times = np.searchsorted(seeds, hashes[at], side="right") - low
-        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        posting = np.repeat(low, times) + nth
-        at, text = np.repeat(at, times), np.repeat(text, times)
-        return np.stack([text, seed_item[posting], seed_place[posting], at - offsets[text]])
+    indexes = _indexes(items, seed)
 
     def matches(texts: pa.Array) -> list[tuple]:
         data, bounds = text_buffer(texts)
         rows = []
-        for first, last in pieces(bounds) if len(seeds) else ():
+        for first, last in pieces(bounds) if indexes else ():
             words, offsets = word_hashes(data, bounds[first:last + 1], ALPHANUMERIC)
-            found = shared_seeds(words, offsets)
-            found = found[:, np.lexsort(found[1::-1])]
-            cuts = np.flatnonzero((np.diff(found[:2], axis=1) != 0).any(axis=0)) + 1
-            for pair in np.split(found, cuts, axis=1) if found.shape[1] else ():
-                text, item = int(pair[0, 0]), int(pair[1, 0])
-                reach = np.zeros(sizes[item] + seed, dtype=bool)
-                for i in range(seed):
-                    reach[pair[2] + i] = True
-                if reach.sum() < coverage * sizes[item]:
-                    continue
-                tiles = tile(pair[2], pair[3], seed)
-                share = sum(n for n, _, _ in tiles) / int(sizes[item])
-                if share >= coverage:
-                    rows.append((first + text, int(ids[item]), share, len(tiles), tiles[0][0],
-                                 min(b for _, _, b in tiles), max(b + n for n, _, b in tiles) - 1))
-        return rows
+            for index in indexes:
+                rows += [(first + row[0], *row[1:]) for row in index.matches(words, offsets, coverage)]
+        return sorted(rows)
     return matches
 
 
 def _passes(benchmark: DataFrame, seed: int, coverage: float) -> Iterator[Callable[[pa.Array], list[tuple]]]:
     """One tiler for each part of the benchmark of about ``PASS_BYTES``."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), separate_words(F.col("text")).alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PASS_BYTES)
     for part in range(parts):
@@ -139,11 +213,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed: int = SEED_WO
 
     Returns one row per document and item: coverage, the number of tiles, the
     longest one, and the first and last word of the document under a tile.
-    Words are runs of letters and digits, in lower case. The benchmark is sent
-    to the tasks in parts of ``PASS_BYTES`` at most, one pass over the documents
-    each. Null and empty texts match nothing; items of fewer than ``seed`` words
-    and items without an id take no part; rows that repeat a document repeat its
-    matches. An empty benchmark or table gives an empty result.
+    Words are runs of letters and digits, in lower case, and single characters
+    of scripts without spaces. Items of fewer than ``seed`` words are found
+    whole. The benchmark is sent to the tasks in parts of ``PASS_BYTES`` at
+    most, one pass over the documents each. Null and empty texts match nothing;
+    items of fewer than ``SHORTEST_ITEM`` words and items without an id take no
+    part; rows that repeat a document repeat its matches. An empty benchmark or
+    table gives an empty result.
     """
     def rows_of(tiler: Callable[[pa.Array], list[tuple]]) -> DataFrame:
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,19 +230,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed: int = SEED_WO
                 yield pa.RecordBatch.from_arrays(columns, names=_NAMES)
         return texts.mapInArrow(matches, MATCHES)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(F.col(text_col)).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), separate_words(F.col(text_col)).alias("text"))
     nothing = docs.sparkSession.createDataFrame([], MATCHES)
     return reduce(DataFrame.unionByName, [rows_of(tiler) for tiler in _passes(benchmark, seed, coverage)] or [nothing])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that contain no benchmark item, by the same seeds, tiles and coverage; nothing is shuffled."""
+    """Documents that contain no benchmark item, by the same seeds, tiles and coverage; nothing is shuffled.
+
+    Null and empty texts stay, and so does every document if the benchmark is
+    empty. Rows that repeat a document are kept or dropped alike.
+    """
     def clean(tiler: Callable[[pa.Array], list[tuple]]) -> Column:
         @F.arrow_udf("boolean")
         def without_match(texts: pa.Array) -> pa.Array:
             flags = np.ones(len(texts), dtype=bool)
             flags[[row[0] for row in tiler(texts)]] = False
             return pa.array(flags)
-        return without_match(F.lower(docs["text"]))
+        return without_match(separate_words(docs["text"]))
 
     return reduce(lambda kept, tiler: kept.filter(clean(tiler)), _passes(benchmark, SEED_WORDS, COVERAGE), docs)

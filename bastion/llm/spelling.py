@@ -28,7 +28,7 @@ LEAST_LENGTH, LEAST_COUNT = 6, 5
 #: How many times as frequent as a word its form is at least.
 RATIO = 5
 #: Distinct words that a task holds before it passes their counts on.
-HELD = 1 << 20
+HELD = 1 << 17
 #: Closes a word; no word holds it.
 END = "\x00"
 

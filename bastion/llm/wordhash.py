@@ -130,3 +130,16 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         total = total * _BASE + words[i:i + len(total)]
     return mix(total)
+
+
+class RunHashes:
+    """Rolling hashes of any run of ``words``, each from two sums over the words before its ends."""
+
+    def __init__(self, words: np.ndarray):
+        self._inverses = _powers(_INVERSE, len(words) + 1)
+        self._sums = np.zeros(len(words) + 1, dtype=np.uint64)
+        np.cumsum(words * _powers(_BASE, len(words)), out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each start on."""
+        return mix((self._sums[starts + length] - self._sums[starts]) * self._inverses[starts])

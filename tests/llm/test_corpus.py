@@ -101,8 +101,9 @@ def test_reordered_benchmark_items_are_found(spark, odd, empty):
 
 
 def test_tiles_never_overlap():
-    item, text = np.array([0, 1, 2, 0, 1, 5]), np.array([0, 1, 2, 9, 10, 20])
-    assert sorted(decontaminate.tile(item, text, 3)) == [(3, 5, 20), (5, 0, 0)]
+    item = np.array([1, 2, 3, 4, 5, 6, 7, 8], dtype=np.uint64)
+    text = np.array([1, 2, 3, 4, 5, 9, 1, 2, 3, 4, 9, 6, 7, 8], dtype=np.uint64)
+    assert sorted(decontaminate.tile(item, text, np.arange(14), 3)) == [(3, 5, 11), (5, 0, 0)]
 
 
 def test_secrets_match_plain_regular_expressions(spark, odd, empty):
