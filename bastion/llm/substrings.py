@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bastion.llm.shared import cut_lineage
 from bastion.llm.wordhash import PLAIN, pieces, text_buffer, window_hashes, word_hashes
 
 #: Words of a passage that counts as repeated.
@@ -27,10 +28,16 @@ WINDOW = 20
 ANCHOR = 3
 #: Bytes of text whose windows share a block, about.
 BLOCK_BYTES = 8 << 20
-#: Documents from which frequent anchors are learned; their windows are spread over all blocks.
-SAMPLED = 2_000
-#: Share of sampled windows from which an anchor is frequent.
-FREQUENT = 0.001
+#: Share of documents from which frequent anchors are learned, and their least number.
+SAMPLED, LEAST_SAMPLED = 1 / 512, 2_000
+#: An anchor is frequent if its windows would fill this share of a block; they are spread over all blocks instead.
+FREQUENT = 1 / 8
+#: Frequent anchors that are told to every task, the most frequent ones.
+MOST_FREQUENT = 1 << 20
+#: Blocks are dealt to this many tasks at most; a task takes one block after the other.
+MOST_TASKS = 50_000
+#: Recent windows that a task remembers, so that a passage common to many texts is sent once and not for every piece.
+REMEMBERED = 1 << 21
 NO_ID = (1 << 63) - 1
 
 _FACTOR = [("doc_id", np.int64), ("start", np.int64), ("words", np.int64), ("ref_doc_id", np.int64), ("ref_start", np.int64)]
@@ -60,16 +67,19 @@ def _windows(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[whole], (start - offsets[text])[whole], hashes[whole], anchors[whole]
 
 
-def _parse(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Factors of windows in order of document and start, and which windows are the first with their words."""
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """For each key, where it stands first."""
     order = np.argsort(keys, kind="stable")
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
     first = np.empty(len(keys), dtype=np.int64)
     first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    ref_docs, ref_starts = docs[first], starts[first]
-    seen = (ref_docs != docs) | (ref_starts != starts)
-    at = np.flatnonzero(seen)
+    return first
+
+
+def _factors(docs: np.ndarray, starts: np.ndarray, ref_docs: np.ndarray, ref_starts: np.ndarray) -> np.ndarray:
+    """Factors of windows in order of document and start, each given with an earlier occurrence or with itself."""
+    at = np.flatnonzero((ref_docs != docs) | (ref_starts != starts))
     doc, start, ref_doc, ref_start = docs[at], starts[at], ref_docs[at], ref_starts[at]
     goes_on = ((doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1)
                & (ref_doc[1:] == ref_doc[:-1]) & (ref_start[1:] == ref_start[:-1] + 1))
@@ -78,12 +88,31 @@ def _parse(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.n
     factors["doc_id"], factors["start"] = doc[begin], start[begin]
     factors["words"] = np.diff(np.append(begin, len(at))) + WINDOW - 1
     factors["ref_doc_id"], factors["ref_start"] = ref_doc[begin], ref_start[begin]
-    return factors, first == np.arange(len(keys))
+    return factors
+
+
+class _Memory:
+    """The last windows that a task has sent, one for each remainder of their hashes, and where they stand."""
+
+    def __init__(self, size: int):
+        self.keys = np.zeros(size, dtype=np.uint64)
+        self.docs = np.full(size, NO_ID, dtype=np.int64)
+        self.starts = np.full(size, np.iinfo(np.int32).max, dtype=np.int32)
+
+    def earlier(self, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows were sent from an earlier place, and that place; the others are remembered."""
+        slot = (keys % np.uint64(len(self.keys))).astype(np.int64)
+        own_docs, own_starts = self.docs[slot], self.starts[slot]
+        known = (self.keys[slot] == keys) & ((own_docs < docs) | ((own_docs == docs) & (own_starts < starts)))
+        new = slot[~known]
+        self.keys[new], self.docs[new], self.starts[new] = keys[~known], docs[~known], starts[~known]
+        return known, own_docs[known], own_starts[known]
 
 
 def _post(blocks: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each piece's windows to their blocks; of equal windows only the first, the others are parsed here."""
+        """Send windows to their blocks; those that the task has sent from an earlier place are parsed here."""
+        memory = _Memory(REMEMBERED)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             in_order = np.argsort(ids, kind="stable")
@@ -94,7 +123,13 @@ def _post(blocks: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatc
                 if not len(text):
                     continue
                 docs = ids[low + text]
-                factors, first = _parse(docs, start, hashes)
+                ref = _first_places(hashes)
+                first = np.flatnonzero(ref == np.arange(len(ref)))
+                ref_docs, ref_starts = docs[ref], start[ref]
+                known, known_docs, known_starts = memory.earlier(hashes[first], docs[first], start[first])
+                ref_docs[first[known]], ref_starts[first[known]] = known_docs, known_starts
+                factors = _factors(docs, start, ref_docs, ref_starts)
+                first = first[~known]
                 docs, start, hashes, anchors = docs[first], start[first], hashes[first], anchors[first]
                 anchors = np.where(np.isin(anchors, frequent), hashes, anchors) if len(frequent) else anchors
                 block = (anchors % np.uint64(blocks)).astype(np.int64)
@@ -130,12 +165,29 @@ def _factor_block(table: pa.Table) -> pa.Table:
     order = np.lexsort((starts, docs))
     size = lengths[order]
     within = np.arange(len(keys)) - np.repeat(np.cumsum(size) - size, size)
-    factors, _ = _parse(np.repeat(docs[order], size), np.repeat(starts[order], size) + within,
-                        keys[np.repeat(first[order], size) + within])
-    factors = np.concatenate([factors, column("factors", np.dtype(_FACTOR))])
+    docs, starts = np.repeat(docs[order], size), np.repeat(starts[order], size) + within
+    ref = _first_places(keys[np.repeat(first[order], size) + within])
+    factors = np.concatenate([_factors(docs, starts, docs[ref], starts[ref]), column("factors", np.dtype(_FACTOR))])
     return pa.table({name: np.ascontiguousarray(factors[name]) for name, _ in _FACTOR})
 
 
+def _factor_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse the blocks of a partition that is sorted by block, one at a time."""
+    block, held = None, []
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+        for i, j in zip(edges, edges[1:]):
+            if i < j and held and ids[i] != block:
+                yield from _factor_block(pa.Table.from_batches(held)).to_batches()
+                held = []
+            if i < j:
+                block = ids[i]
+                held.append(batch.slice(i, j - i))
+    if held:
+        yield from _factor_block(pa.Table.from_batches(held)).to_batches()
+
+
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = text_buffer(batch.column(1))
@@ -156,14 +208,14 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     size = texts.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
     blocks = max(1, -(-(size["bytes"] or 0) // BLOCK_BYTES))
-    sample = texts.sample(min(1.0, SAMPLED / max(1, size["n"])), seed=1)
-    counts = sample.mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    # At most 1 / FREQUENT anchors can be that frequent.
-    top = counts.orderBy(F.desc("n"), "anchor").limit(int(1 / FREQUENT)).collect()
-    least = FREQUENT * (counts.agg(F.sum("n")).first()[0] or 0)
-    frequent = np.array([row["anchor"] for row in top if row["n"] >= least], dtype=np.int64).view(np.uint64)
+    sample = texts.sample(min(1.0, max(SAMPLED, LEAST_SAMPLED / max(1, size["n"]))), seed=1)
+    counts = cut_lineage(sample.mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")))
+    least = FREQUENT / blocks * (counts.agg(F.sum("n")).first()[0] or 0)
+    top = counts.filter(F.col("n") >= least).orderBy(F.desc("n"), "anchor").limit(MOST_FREQUENT).toArrow()
+    frequent = top["anchor"].to_numpy().view(np.uint64)
+    tasks = min(blocks, MOST_TASKS)
     return (texts.mapInArrow(_post(blocks, frequent), _BLOCK)
-            .groupBy("block").applyInArrow(_factor_block, FACTORS))
+            .repartitionById(tasks, F.expr(f"int(block % {tasks})")).sortWithinPartitions("block").mapInArrow(_factor_blocks, FACTORS))
 
 
 def _cut(texts: pa.Array, starts: pa.Array, words: pa.Array) -> pa.Array:

@@ -294,3 +294,13 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     total = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert {"doc_id", "text", "mix_position"} <= set(docs.columns)
     assert 0.7 * total <= docs.select("doc_id").distinct().count() <= total
+
+
+def test_a_task_sends_a_common_passage_once():
+    passage = words(60)
+    texts = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array([f"{i} {passage} {i}" + " x" * 20_000 for i in range(200)])],
+                                       names=["doc_id", "text"])
+    sent = pa.Table.from_batches(substrings._post(1, np.zeros(0, np.uint64))(iter([texts])))
+    inner = substrings.window_hashes(substrings.word_hashes(*substrings.text_buffer(pa.array([passage])))[0], 20)
+    hashes = np.frombuffer(b"".join(sent["hashes"].to_pylist()), dtype=np.uint64)
+    assert len(sent) > 1 and np.isin(hashes, inner).sum() == len(inner)
