@@ -31,6 +31,7 @@ BLOCK = 1 << 20
 HELD = 1 << 19
 _CODE_BITS = np.uint64(44)
 _CODE_MASK = np.uint64((1 << 44) - 1)
+_PER_LENGTH = np.uint64(0x2545F4914F6CDD1D)
 
 
 @lru_cache(maxsize=1)
@@ -51,6 +52,11 @@ def _spaced(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], owner[keep], owner[-1:]]).astype(np.uint64))
 
 
+def _codes(values: np.ndarray, n: int) -> np.ndarray:
+    """Codes of n-grams given as numbers of 21 bits a character; the length tells " a" from "a"."""
+    return (mix(values) + np.uint64(n) * _PER_LENGTH) & _CODE_MASK
+
+
 def _count(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, n-gram code and count of every distinct n-gram within words (one edge may show)."""
     chars, owner = _spaced(texts)
@@ -65,7 +71,7 @@ def _count(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             valid |= inner[1:1 + size]
         for i in range(2, n - 1):
             valid &= inner[i:i + size]
-        code = mix(value[valid] + np.uint64(n)) & _CODE_MASK
+        code = _codes(value[valid], n)
         whose = owner[(1 if n > 1 else 0):][:size][valid] if n != 2 else np.where(inner[:size], owner[:size], owner[1:1 + size])[valid]
         keys.append((whose << _CODE_BITS) | code)
     found, counts = np.unique(np.concatenate(keys), return_counts=True)

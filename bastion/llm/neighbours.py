@@ -3,10 +3,11 @@
 A few pivots are drawn from the vectors. Each vector is represented by the
 order in which it sees them, nearest first; near vectors see them in nearly the
 same order. Directions are taken from their mean, so that vectors which all
-point one way still see the pivots in different orders. The order is posted in one inverted file per pivot: the pivot's
-place in every vector's order. A query reads only the files of its own nearest
-pivots, adds up how far each vector has them from where the query has them (the
-footrule distance), and compares itself exactly with the least distant vectors.
+point one way still see the pivots in different orders. The order is posted in one
+inverted file per pivot: the pivot's place in every vector's order. A query reads
+only the files of its own nearest pivots, adds up how far each vector has them
+from where the query has them (the footrule distance), and compares itself
+exactly with the least distant vectors.
 The order says nothing of a vector's length, with which its inner products
 grow, so the longest vectors are compared with every query.
 """
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bastion.llm.shared import cut_lineage
 
@@ -31,7 +33,7 @@ RERANKED, LEAST_RERANKED = 0.15, 256
 #: Share of a block's distinct vectors, the longest, that are compared besides.
 LONGEST = 0.05
 #: Vectors and queries that one task compares.
-BLOCK, QUERY_BLOCK = 16_384, 1_024
+BLOCK, QUERY_BLOCK = 16_384, 16_384
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -163,7 +165,6 @@ def nearest(vectors: DataFrame, count: int = 20, query_step: int = 20, id_col: s
     searched = spread(index, "block", blocks, "query_block", query_blocks).groupBy("block", "query_block")
     asking = spread(queries, "query_block", query_blocks, "block", blocks).groupBy("block", "query_block")
     found = searched.cogroup(asking).applyInArrow(_search(count, width, len(pivots)), FOUND)
-    hits = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score")))
-    best = found.groupBy("query_id").agg(F.slice(hits, 1, count).alias("hits"))
-    return (best.select("query_id", F.posexplode("hits").alias("place", "hit"))
-            .select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "hit.vec_id", "hit.score"))
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= count)
+            .select("query_id", "rank", "vec_id", "score"))

@@ -24,23 +24,32 @@ HASHES = 6
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
+#: Bits that Spark gathers into one row (4096 bytes).
+ROW_BITS = 1 << 15
+
+
 class Filter:
-    """A Bloom filter whose bits are a string of '0' and '1' known to every task."""
+    """A Bloom filter whose bits are a binary literal: ``BITS_PER_KEY`` bits for each key, sent to every task."""
 
     def __init__(self, keys: DataFrame, count: int, level: int):
-        self.size, self.level = max(64, count * BITS_PER_KEY), level
-        at = keys.select(F.explode(self._places(F.col("key"))).alias("at")).distinct()
-        found = {row["at"] for row in at.collect()}
-        self.bits = "".join("1" if i in found else "0" for i in range(self.size))
+        rows = max(1, -(-count * BITS_PER_KEY // ROW_BITS))
+        self.size, self.level = rows * ROW_BITS if rows > 1 else max(64, count * BITS_PER_KEY), level
+        at = keys.select(F.explode(self._places(F.col("key"))).alias("at"))
+        bits = at.groupBy(F.expr(f"at div {ROW_BITS}").alias("row")).agg(F.bitmap_construct_agg(F.col("at") % ROW_BITS).alias("bits"))
+        found = {row["row"]: bytes(row["bits"]) for row in bits.collect()}
+        self.bits = b"".join(found.get(i, bytes(ROW_BITS // 8)) for i in range(rows))[:-(-self.size // 8)]
 
     def _places(self, key: Column) -> Column:
         return F.array(*[F.pmod(F.xxhash64(F.lit(self.level * HASHES + i), key), F.lit(self.size)) for i in range(HASHES)])
 
     def accepts(self, key: Column) -> Column:
         """Whether the filter may hold the key; never false for one that it holds."""
-        places = self._places(key)
-        return reduce(Column.__and__, [F.substring(F.lit(self.bits), places[i].cast("int") + 1, F.lit(1)) == "1"
-                                       for i in range(HASHES)])
+        places, bits = self._places(key), F.lit(self.bits)
+
+        def is_set(at: Column) -> Column:
+            byte = F.conv(F.hex(F.substring(bits, F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            return F.getbit(byte, (at % 8).cast("int")) == 1
+        return reduce(Column.__and__, [is_set(places[i]) for i in range(HASHES)])
 
 
 class Cascade:
