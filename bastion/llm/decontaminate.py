@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +33,19 @@ COVERAGE = 0.6
 PASS_BYTES = 32 << 20
 #: Words of items that are looked up together, which bounds what one text can bring up at once.
 INDEX_WORDS = 1 << 20
-#: Scripts written without spaces: each character is a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Characters of scripts written without spaces, each of which is a word, and punctuation beyond ASCII.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+PUNCTUATION = ("\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u20a0-\u20cf\u2190-\u2bff\u3000-\u3004\u3008-\u3020"
+               "\ufe10-\ufe6f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65")
 
 MATCHES = "doc_id long, item_id long, coverage double, tiles int, longest_tile int, first_word int, last_word int"
 _NAMES = [field.split()[0] for field in MATCHES.split(", ")]
 _TYPES = [pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
 
 
-def separate_words(text: Column) -> Column:
-    """``text`` in lower case, with a space for punctuation beyond ASCII and around each character of an unspaced script."""
-    return F.regexp_replace(F.lower(text), rf"([{UNSPACED}])|[\p{{P}}\p{{Z}}\p{{S}}&&[^\x00-\x7F]]", " $1 ")
+def separate_words(texts: pa.Array) -> pa.Array:
+    """Texts with a space for punctuation beyond ASCII and around each character of an unspaced script."""
+    return pc.replace_substring_regex(texts, pattern=f"([{UNSPACED}])|[{PUNCTUATION}]", replacement=r" \1 ")
 
 
 def _free(marked: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -170,7 +173,7 @@ class _Index:
 def _indexes(items: list[tuple[int, str]], seed: int) -> list[_Index]:
     """All items that are long enough, by the length of their seeds, in parts of about ``INDEX_WORDS``."""
     ids = np.array([i for i, _ in items], dtype=np.int64)
-    data, bounds = text_buffer(pa.array([t for _, t in items], type=pa.string()))
+    data, bounds = text_buffer(separate_words(pa.array([t for _, t in items], type=pa.string())))
     words, offsets = word_hashes(data, bounds, ALPHANUMERIC)
     sizes = np.diff(offsets)
     out = []
@@ -187,7 +190,7 @@ def _tiler(items: list[tuple[int, str]], seed: int, coverage: float) -> Callable
     indexes = _indexes(items, seed)
 
     def matches(texts: pa.Array) -> list[tuple]:
-        data, bounds = text_buffer(texts)
+        data, bounds = text_buffer(separate_words(texts))
         rows = []
         for first, last in pieces(bounds) if indexes else ():
             words, offsets = word_hashes(data, bounds[first:last + 1], ALPHANUMERIC)
@@ -199,7 +202,7 @@ def _tiler(items: list[tuple[int, str]], seed: int, coverage: float) -> Callable
 
 def _passes(benchmark: DataFrame, seed: int, coverage: float) -> Iterator[Callable[[pa.Array], list[tuple]]]:
     """One tiler for each part of the benchmark of about ``PASS_BYTES``."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), separate_words(F.col("text")).alias("text")).dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PASS_BYTES)
     for part in range(parts):
@@ -230,7 +233,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, seed: int = SEED_WO
                 yield pa.RecordBatch.from_arrays(columns, names=_NAMES)
         return texts.mapInArrow(matches, MATCHES)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), separate_words(F.col(text_col)).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(F.col(text_col)).alias("text"))
     nothing = docs.sparkSession.createDataFrame([], MATCHES)
     return reduce(DataFrame.unionByName, [rows_of(tiler) for tiler in _passes(benchmark, seed, coverage)] or [nothing])
 
@@ -247,6 +250,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             flags = np.ones(len(texts), dtype=bool)
             flags[[row[0] for row in tiler(texts)]] = False
             return pa.array(flags)
-        return without_match(separate_words(docs["text"]))
+        return without_match(F.lower(docs["text"]))
 
     return reduce(lambda kept, tiler: kept.filter(clean(tiler)), _passes(benchmark, SEED_WORDS, COVERAGE), docs)
