@@ -12,12 +12,13 @@ bounded by the length of the range, not by the number of alerts.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from bastion.functions import rules
-from bastion.functions.scalars import constant
 from bastion.functions.text import py_round
 from bastion.operators import exclusions, scoring
 from bastion.sources.files import exists
@@ -213,67 +214,100 @@ def rescore_late_days(alerts: DataFrame, exclusion_entries: DataFrame, recorded:
 
 # ── streaming ────────────────────────────────────────────────────
 
+# Every micro-batch writes its own folders below these and changes no earlier one, so a retried
+# batch replaces its partial output. ``closed`` lists the days that a batch scored; the latest
+# batch that lists a day holds its valid scores.
 def _state_paths(state_dir: str) -> dict:
     return {name: f"{state_dir}/{name}" for name in ("landing", "scores", "state", "closed", "checkpoint")}
 
 
-def _latest_state(spark: SparkSession, paths: dict, batch_id: int) -> DataFrame | None:
-    """The state snapshot of the latest earlier batch, or None before the first one."""
-    if not exists(spark, paths["state"]):
-        return None
-    snapshots = spark.read.parquet(paths["state"])
-    latest = constant(snapshots.filter(F.col("batch") < batch_id).agg(F.max("batch")))
-    return snapshots.filter(F.col("batch") == latest).drop("batch")
+def _closed_days(spark: SparkSession, paths: dict, before: int) -> list[tuple[int, dt.date]]:
+    """(batch, day) of all days scored by batches before this one; a few rows for each calendar day."""
+    if not exists(spark, paths["closed"]):
+        return []
+    closed = spark.read.schema("day date, batch long").parquet(paths["closed"])
+    return [(row["batch"], row["day"]) for row in closed.filter(F.col("batch") < before).distinct().collect()]
 
 
-def _score_closed_days(spark: SparkSession, paths: dict, exclusion_entries: DataFrame,
+def _valid_scores(spark: SparkSession, paths: dict, closed: list[tuple[int, dt.date]]) -> DataFrame:
+    """The recorded scores of all closed days, each from the last batch that scored it."""
+    scores = spark.createDataFrame([], f"{SCORED_COLUMNS}, batch long")
+    if closed:
+        scores = spark.read.schema(scores.schema).parquet(paths["scores"])
+    latest = {day: batch for batch, day in sorted(closed)}
+    valid = spark.createDataFrame([(day, batch) for day, batch in latest.items()], "day date, batch long")
+    return scores.join(F.broadcast(valid), ["day", "batch"], "left_semi").drop("batch")
+
+
+def _state_before(spark: SparkSession, paths: dict, first: dt.date, closed: list[tuple[int, dt.date]]) -> DataFrame | None:
+    """The history state of all sources as it stood before ``first``.
+
+    It starts from the latest snapshot that covers earlier days only and that
+    no later batch has rescored, and adds the recorded days in between.
+    """
+    state, since = None, dt.date.min
+    if exists(spark, paths["state"]):
+        snapshots = spark.read.schema(f"{STATE_COLUMNS}, batch long, until date").parquet(paths["state"])
+        usable = [(until, batch) for batch, until in map(tuple, snapshots.select("batch", "until").distinct().collect())
+                  if until <= first and all(day >= until for later, day in closed if later > batch)]
+        if usable:
+            since, batch = max(usable)
+            state = snapshots.filter((F.col("batch") == batch) & (F.col("until") == F.lit(since))).drop("batch", "until")
+    between = [(batch, day) for batch, day in closed if since <= day < first]
+    if between:
+        state = advance_state(state, _valid_scores(spark, paths, between))
+    return state
+
+
+def _score_closed_days(landed: DataFrame, paths: dict, exclusion_entries: DataFrame,
                        batch_id: int, lateness_days: int) -> None:
-    """Score every closed day not yet recorded, in day order, and record it.
+    """Score every closed day that is new or that this batch has added alerts to, and all closed days after it.
 
-    The fold starts from the latest state snapshot, so its cost does not
-    grow with the length of the recorded history. Each batch writes its own
-    score and state folders with overwrite, so a retried batch replaces its
-    partial output instead of adding to it; the scores are read back before
-    the state is advanced, which also cuts the lineage.
+    A day is closed once an alert has arrived from more than ``lateness_days``
+    after it. Alerts dated later than their own delivery close nothing; they
+    wait for their day.
     """
-    landed = spark.read.parquet(paths["landing"]).drop("batch")
-    # A day is closed once an alert has arrived from more than ``lateness_days`` after it.
-    open_from = constant(landed.agg(F.date_sub(F.max("day"), lateness_days).alias("open_day")))
-    closed = []
-    if exists(spark, paths["closed"]):
-        earlier = spark.read.schema("day date, batch long").parquet(paths["closed"]).filter(F.col("batch") != batch_id)
-        # Closed days are a calendar-bounded list, recorded whether or not a source was scored
-        # on them, so they filter the landing's day partitions: only unscored days are read.
-        closed = [r["day"] for r in earlier.select("day").distinct().collect()]
-    state = _latest_state(spark, paths, batch_id)
-    todo = landed.filter((F.col("day") < open_from) & ~F.col("day").isin(closed))
-    kept = exclusions.exclude_sources(todo.drop("day"), exclusion_entries)
+    spark = landed.sparkSession
+    delivered = landed.filter(F.col("day") <= F.to_date("ingest_time"))
+    open_from = delivered.agg(F.date_sub(F.max("day"), lateness_days)).first()[0]
+    if open_from is None:
+        return
+    over = landed.filter(F.col("day") < F.lit(open_from))
+    closed = _closed_days(spark, paths, batch_id)
+    scored_days = {day for _, day in closed}
+    added = over.groupBy("day").agg(F.max("batch").alias("batch")).collect()
+    due = [row["day"] for row in added if row["day"] not in scored_days or row["batch"] == batch_id]
+    if not due:
+        return
+    first = min(due)
+    todo = over.filter(F.col("day") >= F.lit(first))
+    state = _state_before(spark, paths, first, closed)
+    kept = exclusions.exclude_sources(todo.drop("day", "batch"), exclusion_entries)
     out = f"{paths['scores']}/batch={batch_id}"
     scored = fold_history(daily_base_scores(kept), state)
     scored.write.mode("overwrite").partitionBy("day").parquet(out)
     written = spark.read.schema(scored.schema).parquet(out)
-    if not written.isEmpty():
-        (advance_state(state, written).write.mode("overwrite")
-         .parquet(f"{paths['state']}/batch={batch_id}"))
-    (todo.select("day").distinct().write.mode("overwrite")
-     .parquet(f"{paths['closed']}/batch={batch_id}"))
+    advance_state(state, written).write.mode("overwrite").parquet(f"{paths['state']}/batch={batch_id}/until={open_from}")
+    days = [(row["day"],) for row in added if row["day"] >= first]
+    spark.createDataFrame(days, "day date").write.mode("overwrite").parquet(f"{paths['closed']}/batch={batch_id}")
 
 
 def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entries: DataFrame,
                           state_dir: str, max_files_per_trigger: int | None = None,
                           lateness_days: int = 0) -> DataFrame:
-    """Read alerts as a stream, land them by day, and score each closed day once.
-
-    Every micro-batch lands its alerts by day; the closed days not yet
-    recorded are then scored together with the daily-run fold, starting
-    from the recorded history. The stream's checkpoint and the recorded
-    days make a restart resume where it stopped. Alerts that arrive for a
-    day already scored are landed but do not rescore it: ``lateness_days``
-    keeps days open for sensors that deliver later than others, and
-    ``rescore_late_days`` reruns the days that they touch.
+    """Read alerts as a stream, land them by day, and score each day once it is closed.
+
+    Every micro-batch lands its alerts by day and scores the days that have
+    closed since, starting from the recorded history. Alerts delivered late,
+    for a day already scored, rescore it and the closed days after it, whose
+    history it belongs to: after every batch the result is what
+    ``daily_backfill`` gives for the closed days. ``lateness_days`` keeps days
+    open for sensors that deliver later than others. The stream's checkpoint
+    and the recorded days make a restart resume where it stopped.
     """
     paths = _state_paths(state_dir)
     schema = spark.read.parquet(alerts_path).schema
+    landing_schema = StructType([*schema.fields, StructField("batch", LongType()), StructField("day", DateType())])
     folder, name = alerts_path.rstrip("/").rsplit("/", 1)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
     if max_files_per_trigger:
@@ -283,10 +317,11 @@ def incremental_blocklist(spark: SparkSession, alerts_path: str, exclusion_entri
     def land(batch: DataFrame, batch_id: int) -> None:
         (batch.filter(F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{paths['landing']}/batch={batch_id}"))
-        _score_closed_days(batch.sparkSession, paths, exclusion_entries, batch_id, lateness_days)
+        landed = batch.sparkSession.read.schema(landing_schema).parquet(paths["landing"])
+        _score_closed_days(landed, paths, exclusion_entries, batch_id, lateness_days)
 
     query = (stream.writeStream.foreachBatch(land)
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(SCORED_COLUMNS).parquet(paths["scores"])
+    return _valid_scores(spark, paths, _closed_days(spark, paths, sys.maxsize))
