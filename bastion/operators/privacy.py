@@ -7,7 +7,7 @@ tables carry no raw address, URL or payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bastion.functions import rules
@@ -80,23 +80,34 @@ def actor_profiles(alerts: DataFrame, top: DataFrame, salt: str) -> DataFrame:
 
 
 def sanitized_overview(alerts: DataFrame, top_threats: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row for the reviewer: totals, levels, top threats, hourly counts, actor profiles."""
-    totals = alerts.agg(F.count(F.lit(1)).alias("total_records"),
-                        F.count_distinct("src_ip").alias("total_unique_ips"),
-                        F.count_distinct("threat_type").alias("total_threat_types"))
-    levels = threat_severity(alerts).agg(
-        F.struct(*[F.max(F.when(F.col("level") == lv, F.col("n"))).alias(lv) for lv in LEVELS])
-        .alias("severity_distribution"))
+    """One row for the reviewer: totals, levels, top threats, hourly counts, actor profiles.
+
+    One pass over the alerts counts them by source, by threat, by hour and in all.
+    """
+    parts = alerts.select("src_ip", "threat_type", F.hour("time").alias("hour")).groupingSets(
+        [["src_ip"], ["threat_type"], ["hour"], []], "src_ip", "threat_type", "hour").agg(
+        F.grouping_id().alias("part"), F.count(F.lit(1)).alias("n"))
+    # grouping_id sets a bit for each column that a grouping leaves out, the first column's highest.
+    by_source, by_threat, by_hour, all_rows = (F.col("part") == i for i in (0b011, 0b101, 0b110, 0b111))
+    known_threat = by_threat & F.col("threat_type").isNotNull()
+
+    def total(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    counts = parts.agg(
+        total(all_rows).alias("total_records"), F.count_if(by_source & F.col("src_ip").isNotNull()).alias("total_unique_ips"),
+        F.count_if(known_threat).alias("total_threat_types"),
+        F.struct(*[total(known_threat & (threat_level() == lv)).alias(lv) for lv in LEVELS]).alias("severity_distribution"),
+        F.array_sort(F.collect_list(F.when(by_hour & F.col("hour").isNotNull(), F.struct("hour", "n")))).alias("time_distribution"))
     threats = top_threats.withColumn("level", threat_level()).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "threat_type", "n", "level"))),
                     lambda s: F.struct(s["threat_type"].alias("type"), s["n"].alias("count"),
                                        s["level"].alias("severity"))).alias("top_threats"))
-    hourly = (alerts.filter(F.col("time").isNotNull())
-              .groupBy(F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.array_sort(F.collect_list(F.struct("hour", "n"))).alias("time_distribution")))
     actors = profiles.agg(F.array_sort(F.collect_list(F.struct(*profiles.columns)))
                           .alias("top_actors"))
-    return combine_rows([totals, levels, threats, hourly, actors])
+    columns = ["total_records", "total_unique_ips", "total_threat_types", "severity_distribution", "top_threats", "time_distribution",
+               "top_actors"]
+    return combine_rows([counts, threats, actors]).select(columns)
 
 
 def historical_actors(leaderboard: DataFrame, salt: str, k: int = 20) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from bastion.functions import rules
 from bastion.functions.scalars import constant, with_constants
-from bastion.functions.ordering import consecutive_gaps, global_index
+from bastion.functions.ordering import global_index
 from bastion.functions.text import contains_any, py_round, seconds_between, strip
 from bastion.operators.toplists import ranked_top
+from bastion.session import computed_once
 
 
 # ── outcomes ─────────────────────────────────────────────────────
@@ -78,15 +79,11 @@ def target_paths(alerts: DataFrame, k: int = 20) -> DataFrame:
         .select("rank", "path", "n", F.col("distinct_n").alias("distinct_paths"))
 
 
-_HEX = "[0-9a-f]"
-UUID_GROUPS = [8, 4, 4, 4, 12]
-
-
 def path_template(path_col):
-    """Generalise identifiers, long hashes and UUIDs right after a slash."""
+    """Right after a slash, digits become ':id', 32 or more hex characters ':hash', and a UUID ':uuid', in this order."""
     p = F.regexp_replace(path_col, r"(?U)/\d+", "/:id")
-    p = F.regexp_replace(p, f"/{_HEX}{{32,}}", "/:hash")
-    return F.regexp_replace(p, "/" + "-".join(f"{_HEX}{{{n}}}" for n in UUID_GROUPS), "/:uuid")
+    p = F.regexp_replace(p, "/[0-9a-f]{32,}", "/:hash")
+    return F.regexp_replace(p, "/[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", "/:uuid")
 
 
 def endpoint_patterns(alerts: DataFrame, k: int = 15) -> DataFrame:
@@ -111,7 +108,7 @@ def target_hosts(alerts: DataFrame, k: int = 10) -> DataFrame:
 # ── time ─────────────────────────────────────────────────────────
 
 def _valid_times(alerts: DataFrame) -> DataFrame:
-    return alerts.select("row_ord", "time").filter(F.col("time").isNotNull())
+    return alerts.select("time").filter(F.col("time").isNotNull())
 
 
 def hourly_histogram(alerts: DataFrame) -> DataFrame:
@@ -142,14 +139,33 @@ def activity_span(alerts: DataFrame) -> DataFrame:
                     band.alias("band")))
 
 
+def gap_summary(times: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Number, sum, minimum (in microseconds) and bursts (under a second) of the gaps between consecutive times.
+
+    Gaps are taken within calendar buckets; each is then a single row with its
+    first and last time, and the gaps between these rows are added. The result
+    is the same for any length of bucket, and no order over all rows is needed.
+    """
+    def gap(earlier, later):
+        return F.timestamp_diff("MICROSECOND", earlier, later)
+
+    def summed(gaps: str) -> list:
+        return [F.min(gaps).alias("least"), F.count_if(F.col(gaps) < 1_000_000).alias("short")]
+
+    in_bucket = Window.partitionBy("bucket").orderBy("time")
+    inner = (times.select("time", F.date_trunc(bucket, "time").alias("bucket"))
+             .withColumn("gap", gap(F.lag("time").over(in_bucket), F.col("time"))).groupBy("bucket")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last"), *summed("gap")))
+    # One row per bucket of the range that the times span, ordered in one task.
+    joined = inner.withColumn("edge", gap(F.lag("last").over(Window.orderBy("bucket")), F.col("first")))
+    return joined.agg((F.sum("n") - 1).alias("n_gaps"), gap(F.min("first"), F.max("last")).alias("sum_us"),
+                      F.least(F.min("least"), F.min("edge")).alias("min_us"),
+                      (F.sum("short") + F.count_if(F.col("edge") < 1_000_000)).alias("bursts"))
+
+
 def interarrival_profile(alerts: DataFrame) -> DataFrame:
     """Gaps between consecutive alerts across all sources, bursts and automation level."""
-    times = _valid_times(alerts)
-    gaps = consecutive_gaps(times, "time", "row_ord")
-    g = gaps.agg(F.count(F.lit(1)).alias("n_gaps"),
-                 F.sum("gap_us").alias("sum_us"),
-                 F.min("gap_us").alias("min_us"),
-                 F.count_if(F.col("gap_us") < 1_000_000).alias("bursts"))
+    g = gap_summary(_valid_times(alerts))
     mean = F.col("sum_us").cast("double") / F.col("n_gaps") / 1e6
     automation = (F.when((mean < 1) & (F.col("bursts") > (F.col("n_gaps") + 1) / 2.0), F.lit("high"))
                   .when(mean < 60, F.lit("semi")).otherwise(F.lit("manual")))
@@ -269,20 +285,23 @@ def attack_chains(alerts: DataFrame, k: int = 10, first_threats: int = 50) -> Da
     """For the top k sources: ordered stages from their first threats, span and targets.
 
     A threat takes the first stage it matches that the source has not yet
-    reached, in alert order. Only each source's first fifty threats are read,
-    cut by a per-source window limit before any list is built.
+    reached, in alert order. The sources are found first, from counts alone;
+    distinct URLs and threats are counted for them only. Only each source's
+    first fifty threats are read, cut by a per-source window limit before any
+    list is built. Sources that reached the most stages come first.
     """
     counts = (alerts.filter(F.col("src_ip").isNotNull()).groupBy("src_ip")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("row_ord").alias("first_ord"),
-                   F.count("threat_type").alias("total_attacks"),
-                   F.count_distinct("threat_type").alias("unique_threat_types"),
-                   F.count_distinct("url").alias("target_diversity"),
-                   F.count("time").alias("n_times"),
-                   F.min("time").alias("first_time"), F.max("time").alias("last_time")))
-    top = ranked_top(counts, k, [F.desc("n"), F.asc("first_ord")], "source_rank")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("row_ord").alias("first_ord")))
+    heaviest = computed_once(ranked_top(counts, k, [F.desc("n"), F.asc("first_ord")], "source_rank"))
+    top = (alerts.join(F.broadcast(heaviest.select("src_ip", "source_rank")), "src_ip").groupBy("src_ip", "source_rank")
+           .agg(F.count("threat_type").alias("total_attacks"),
+                F.count_distinct("threat_type").alias("unique_threat_types"),
+                F.count_distinct("url").alias("target_diversity"),
+                F.count("time").alias("n_times"),
+                F.min("time").alias("first_time"), F.max("time").alias("last_time")))
     typed = (alerts.filter(F.col("threat_type").isNotNull())
              .select("src_ip", "row_ord", "threat_type")
-             .join(top.select("src_ip"), "src_ip", "left_semi"))
+             .join(F.broadcast(heaviest.select("src_ip")), "src_ip", "left_semi"))
     w = Window.partitionBy("src_ip").orderBy("row_ord")
     firsts = (typed.withColumn("i", F.row_number().over(w)).filter(F.col("i") <= first_threats)
               .select("src_ip", "i", "threat_type", *[f.alias(f"s{j}") for j, f in
@@ -314,7 +333,7 @@ def attack_chains(alerts: DataFrame, k: int = 10, first_threats: int = 50) -> Da
                     F.when(F.col("n_times") >= 2, F.col("first_time")).alias("first_time"),
                     F.when(F.col("n_times") >= 2, F.col("last_time")).alias("last_time"),
                     duration.alias("duration_seconds"), "target_diversity")
-            .withColumn("n_stages", F.size("attack_stages")))
+            .withColumn("n_stages", F.size("attack_stages")).orderBy(F.desc("n_stages"), "source_rank"))
 
 
 # ── defense posture ──────────────────────────────────────────────

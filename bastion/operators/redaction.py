@@ -44,19 +44,20 @@ def _assignments(keys: list[str]) -> str:
     return rf"(?iU)\b({_one_of(keys)}=)[^\s;&,]+"
 
 
-_OCTET = r"\.\d{1,3}"
-# The three private IPv4 ranges: 10/8, 172.16/12 and 192.168/16.
-PRIVATE_ADDRESS = rf"(?:10{_OCTET * 3}|172\.(?:{'|'.join(map(str, range(16, 32)))}){_OCTET * 2}|192\.168{_OCTET * 2})"
+# Private addresses: 10.0.0.0/8, 172.16.0.0/12 and 192.168.0.0/16.
+PRIVATE_ADDRESS = r"(?U)\b(?:10\.\d{1,3}|172\.(?:1[6-9]|2\d|3[01])|192\.168)\.\d{1,3}\.\d{1,3}\b"
+# A bearer token: letters, digits and -._~+/, then any number of equals signs.
+BEARER_TOKEN = r"(?i)(\bBearer\s+)[a-z0-9._~+/-]+=*"
 
 # Applied in this order: URLs go after the secrets inside them, bare addresses last.
 TEXT_REWRITES = [
     (_header_lines(rules.SECRET_HEADERS), f"$1{MASK}"),
-    (r"(?i)(\bBearer\s+)[\w.~+/=-]+", f"$1{MASK}"),
+    (BEARER_TOKEN, f"$1{MASK}"),
     (_json_fields(rules.SECRET_FIELDS), f'$1"{MASK}"'),
     (_flags(rules.SECRET_FLAGS), f"$1{MASK}"),
     (_assignments(rules.SECRET_PARAMETERS), f"$1{MASK}"),
     (r"(?iU)\bhttps?://[^\s\"'<>]+", "[REDACTED_URL]"),
-    (rf"(?U)\b{PRIVATE_ADDRESS}\b", "[REDACTED_IP]"),
+    (PRIVATE_ADDRESS, "[REDACTED_IP]"),
 ]
 
 
@@ -89,11 +90,13 @@ def _redact_value(c: Column, dtype) -> Column:
         return F.transform(c, lambda x: _redact_value(x, dtype.elementType))
     if isinstance(dtype, MapType):
         secret = lambda k: F.lower(k.cast("string")).isin(rules.SECRET_KEYS)
-        if isinstance(dtype.valueType, StringType):
-            return F.transform_values(c, lambda k, v: F.when(secret(k), F.lit("[REDACTED]"))
-                                      .otherwise(redact_text(v)))
-        return F.transform_values(c, lambda k, v: F.when(~secret(k),
-                                                         _redact_value(v, dtype.valueType)))
+        nested = isinstance(dtype.valueType, (StructType, ArrayType, MapType))
+
+        def shown(v: Column) -> Column:
+            """A value as text, so that the mask fits beside it."""
+            v = _redact_value(v, dtype.valueType)
+            return F.to_json(v) if nested else v.cast("string")
+        return F.transform_values(c, lambda k, v: F.when(v.isNotNull(), F.when(secret(k), MASK).otherwise(shown(v))))
     return c
 
 
@@ -101,7 +104,8 @@ def redact_nested(df: DataFrame) -> DataFrame:
     """Scrub nested records: values under secret keys become '[REDACTED]' whole.
 
     Other strings, at any depth, go through the text rewrites; other types
-    are untouched. A top-level column named like a secret key is replaced too.
+    are untouched, but for the values of maps, which become text (nested ones
+    as JSON) since any key may turn out secret. A top-level column named like a secret key is replaced too.
     """
     cols = []
     for f in df.schema.fields:

@@ -65,7 +65,9 @@ def drop_redelivered(alerts: DataFrame) -> DataFrame:
     Content is compared by a 256-bit hash, so the wide text columns are not shuffled.
     """
     content = [c for c in alerts.columns if c not in ("row_ord", "source_file", "ingest_time")]
-    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.sha2(F.to_json(F.struct(*content), exact), 256)
     rows = alerts.select("row_ord", "source_file", "src_ip", "time", digest.alias("content"))
     place = F.row_number().over(Window.partitionBy("content", "source_file").orderBy("row_ord"))
     return (rows.withColumn("place", place).groupBy("content", "place")

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bastion.functions import rules
 from bastion.functions.ordering import global_index
@@ -135,6 +136,19 @@ def write_run_rows(rows: DataFrame, table_path: str) -> None:
      .partitionBy("execution_id").parquet(table_path))
 
 
+def record_rows(table: DataFrame, rows: DataFrame, run_id: str, path: str) -> DataFrame:
+    """Write one run's rows below ``path``, and give the history table with them in place of the run's earlier ones.
+
+    Columns that only one side has are null in the other's rows. A run
+    without rows changes nothing.
+    """
+    write_run_rows(rows, path)
+    new = table.sparkSession.read.schema(rows.schema).parquet(path)
+    columns = [*table.schema.fields, *[f for f in rows.schema.fields if f.name not in table.columns]]
+    schema = StructType(columns)
+    return history.replace_run(history.conform(table, schema), history.conform(new, schema), run_id)
+
+
 def recommendation_export(scored_recommended: DataFrame, cards: DataFrame,
                           persistence: DataFrame) -> DataFrame:
     """Flatten each recommended source's card into the 22-column recommendations file."""

@@ -1,8 +1,8 @@
 """Jobs over a folder of stored tables.
 
 Each job takes ``(spark, tables_dir)``, reads the tables it needs from
-``<tables_dir>/<name>.parquet`` and returns a lazy DataFrame; nothing runs
-until the caller writes or collects the result. Jobs that write files take
+``<tables_dir>/<name>.parquet`` and returns a DataFrame. Building it may run
+small jobs, whose results enter the plan, and write files; jobs that write take
 their output folder from the session (see ``bastion.session.work_dir``).
 """
 
@@ -198,9 +198,12 @@ def report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored workbooks' alerts with typed columns."""
+    """The stored workbooks' alerts with typed columns; workbooks that gave none are written as failed beside them."""
     t = Tables(spark, tables_dir)
-    return exports.conform_exports(exports.scan_exports(t.export_workbooks), t.header_aliases)
+    out = work_dir(spark, "conformed")
+    alerts = _kept_as(exports.conform_exports(exports.scan_exports(t.export_workbooks), t.header_aliases), f"{out}/alerts")
+    _report(exports.failed_exports(t.export_workbooks, alerts), f"{out}/failed")
+    return alerts
 
 
 def source_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -624,7 +627,8 @@ EXPORT_END = dt.datetime(2026, 3, 29)
 def segmented_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan 10,000-row segments over the alert range, write them with a manifest."""
     alerts = Tables(spark, tables_dir).alert_log
-    segments = alert_sources.row_budget_segments(alerts, EXPORT_START, EXPORT_END).persist()
+    segments = alert_sources.row_budget_segments(alerts, EXPORT_START, EXPORT_END)
+    segments = computed_once(segments)
     alert_sources.segmented_export(alerts, segments, work_dir(spark, "segments"))
     return segments
 
@@ -695,37 +699,31 @@ def _run_inputs(t: Tables, run_id: str = DEFAULT_RUN_ID, run_time: dt.datetime =
 
 
 def record_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The leaderboard table with the run's rows replaced, written as a snapshot."""
+    """The leaderboard table with the run's rows replaced; only these are written."""
     t = Tables(spark, tables_dir)
     kept, _ = _run_inputs(t)
     blocked = address_lists.blocked_export_scan(t.blacklist_export)
     rows = daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
                                      DEFAULT_RUN_SOURCE, t.top_attackers)
-    table = history.reconcile_blocked(history.replace_run(t.top_attackers, rows, DEFAULT_RUN_ID),
-                                      blocked).drop("matched")
-    return daily_run.write_history({"top_attackers": table}, work_dir(spark, "history"))["top_attackers"]
+    table = daily_run.record_rows(t.top_attackers, rows, DEFAULT_RUN_ID, f"{work_dir(spark, 'history')}/top_attackers")
+    return history.reconcile_blocked(table, blocked).drop("matched")
 
 
 def record_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observation table with the run's rows replaced, written as a snapshot."""
+    """The observation table with the run's rows replaced; only these are written."""
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
     rows = daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations)
-    table = history.replace_run(t.ip_observations, rows, DEFAULT_RUN_ID)
-    return daily_run.write_history({"ip_observations": table}, work_dir(spark, "history"))["ip_observations"]
+    return daily_run.record_rows(t.ip_observations, rows, DEFAULT_RUN_ID, f"{work_dir(spark, 'history')}/ip_observations")
 
 
 def record_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The score table with the run's rows replaced, written as a snapshot."""
+    """The score table with the run's rows replaced; only these are written."""
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
     rows = daily_run.score_rows(scored, scoring.blocklist(scored), DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
                                 t.ip_scores)
-    tables = daily_run.record_run(t.top_attackers, t.ip_observations, t.ip_scores,
-                                  t.top_attackers.limit(0), t.ip_observations.limit(0), rows,
-                                  DEFAULT_RUN_ID)
-    return daily_run.write_history({"ip_scores": tables["ip_scores"]},
-                                   work_dir(spark, "history"))["ip_scores"]
+    return daily_run.record_rows(t.ip_scores, rows, DEFAULT_RUN_ID, f"{work_dir(spark, 'history')}/ip_scores")
 
 
 def record_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -753,20 +751,23 @@ def record_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled run: score yesterday's kept alerts with history, record it, return the blocklist."""
+    """The scheduled run: score yesterday's kept alerts with history, record it, return the blocklist.
+
+    The run's rows are written by run id, so a rerun replaces its own rows only.
+    """
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
-    scored = scored.persist()
+    scored = computed_once(scored)
     recommended = scoring.blocklist(scored)
     blocked = address_lists.blocked_export_scan(t.blacklist_export)
-    tables = daily_run.record_run(
-        t.top_attackers, t.ip_observations, t.ip_scores,
-        daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, DEFAULT_RUN_SOURCE,
-                                  t.top_attackers),
-        daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations),
-        daily_run.score_rows(scored, recommended, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_scores),
-        DEFAULT_RUN_ID, blocked)
-    daily_run.write_history(tables, work_dir(spark, "history"))
+    rows = {
+        "top_attackers": daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, DEFAULT_RUN_SOURCE,
+                                                   t.top_attackers),
+        "ip_observations": daily_run.observation_rows(scored, kept, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_observations),
+        "ip_scores": daily_run.score_rows(scored, recommended, DEFAULT_RUN_ID, DEFAULT_RUN_TIME, t.ip_scores)}
+    out = work_dir(spark, "history")
+    for name, new in rows.items():
+        daily_run.write_run_rows(new, f"{out}/{name}")
     return recommended.select(*SCORE_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+from zoneinfo import ZoneInfo
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from bastion.sources.files import exists, write_text
 # ("SIP-report-KsearchLog-" with a 10- or 14-digit stamp); anything else is
 # a firewall report.
 SIP_FILE_PATTERN = r"^SIP-report-KsearchLog-([0-9]{10}|[0-9]{14})\.xlsx$"
+# Alert times are local to this zone.
+LOCAL_ZONE = "Asia/Shanghai"
 REQUIRED_COLUMNS = ["threat_type", "src_ip"]
 ALERT_COLUMNS = ["row_ord", "source_file", "time", "src_ip", "threat_type", "severity", "url",
                  "packet"]
@@ -48,12 +51,6 @@ def ingest_alert_exports(raw: DataFrame) -> DataFrame:
                          "severity", "url", "packet")
 
 
-def empty_files(raw: DataFrame, listed_files: DataFrame) -> DataFrame:
-    """Files named in ``listed_files`` (column source_file) that delivered no rows."""
-    present = raw.select("source_file").distinct()
-    return listed_files.join(present, "source_file", "left_anti")
-
-
 def write_alerts(alerts: DataFrame, path: str) -> None:
     """Write the alerts table partitioned by local day (re-running overwrites the same days).
 
@@ -65,8 +62,14 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
-def day_window(as_of: dt.datetime, kind: str = "previous_day"):
-    """Half-open [start, end) of the previous local day or of the current one."""
+def day_window(as_of: dt.datetime, kind: str = "previous_day", zone: str = LOCAL_ZONE):
+    """Half-open [start, end) of the previous local day or of the current one.
+
+    A time with a zone of its own, such as a cluster's clock in UTC, is first
+    taken to ``zone``, the one of the alert times; one without is local already.
+    """
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(ZoneInfo(zone))
     day = dt.datetime(as_of.year, as_of.month, as_of.day)
     if kind == "previous_day":
         return day - dt.timedelta(days=1), day
@@ -170,13 +173,21 @@ def segmented_export(alerts: DataFrame, segments: DataFrame, out_dir: str,
     return manifest
 
 
+# Bytes of text that a CSV file holds at most; a reader takes a file as one value, which ends at 2 GB.
+CSV_FILE_BYTES = 1 << 29
+
+
 def write_csv(df: DataFrame, path: str, file_rows: int = 20_000) -> None:
     """Header CSV, plain UTF-8, every field quoted, quotes doubled.
 
     Empty text is written as null so both read back the same way. A file holds
-    ``file_rows`` rows at most: quoted line breaks keep a reader from splitting
-    files, so each has to fit into one task.
+    ``file_rows`` rows at most, and fewer if the longest row, as often as that,
+    would exceed ``CSV_FILE_BYTES``: quoted line breaks keep a reader from
+    splitting files, so each has to fit into one task.
     """
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long") for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    longest = df.agg(F.max(sum(texts, F.lit(1)))).first()[0] or 1
+    file_rows = max(1, min(file_rows, CSV_FILE_BYTES // longest))
     cols = [F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
             if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]
     (df.select(*cols).write.mode("overwrite")

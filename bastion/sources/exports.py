@@ -8,7 +8,10 @@ table of known aliases.
 from __future__ import annotations
 
 import re
+import zipfile
+import zlib
 from collections.abc import Iterator
+from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +25,8 @@ ALERT_COLUMNS = ["time", "description", "log_type", "threat_type", "threat_subty
                  "dst_port", "url", "severity", "status_code", "data_source", "attack_result", "hit_whitelist", "xff",
                  "packet"]
 REQUIRED = ["threat_type", "src_ip"]
+#: What reading a damaged or cut-off workbook raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, EOFError, TypeError, IndexError)
 #: Rows sent on at once.
 BATCH = 5_000
 
@@ -45,7 +50,8 @@ def scan_exports(workbooks: DataFrame) -> DataFrame:
     """One row per alert row of every workbook, with the headers and the cells below them.
 
     The header stands in sheet row 12, or 8 for exports of the log platform. A
-    workbook without such rows gives none.
+    workbook without such rows gives none, and so does a damaged one, of which
+    no part is taken; ``failed_exports`` names both.
     """
     names = [field.split()[0] for field in ROWS.split(", ")]
     texts = pa.list_(pa.string())
@@ -58,7 +64,11 @@ def scan_exports(workbooks: DataFrame) -> DataFrame:
         for batch in batches:
             held = []
             for file_no, name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                for row in _sheet_alerts(file_no, name, content):
+                try:
+                    rows = list(_sheet_alerts(file_no, name, content))
+                except DAMAGE:
+                    continue
+                for row in rows:
                     held.append(row)
                     if len(held) == BATCH:
                         yield packed(held)
@@ -110,5 +120,5 @@ def conform_exports(rows: DataFrame, header_aliases: DataFrame) -> DataFrame:
 
 
 def failed_exports(workbooks: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Workbooks that gave no alert: empty ones, and those without a required column."""
+    """Workbooks that gave no alert: empty and damaged ones, and those without a required column."""
     return workbooks.select("file_no", "file_name").join(alerts.select("file_no").distinct(), "file_no", "left_anti")

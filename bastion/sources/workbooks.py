@@ -1,64 +1,11 @@
-"""Raw alert exports as the devices deliver them: ``.xlsx`` workbooks.
-
-A workbook is a zip archive of XML parts and cannot be split, so each file
-is read whole inside one task (``binaryFile`` scan, then ``mapInArrow``)
-and streamed row by row; parallelism is one task per file. The reader
-emits one row per sheet row after the header: ``(source_file, row_no,
-headers, cells)``, with cells aligned to the headers (sparse cells become
-null). ``conform_alerts`` then resolves each alert field from the header
-aliases of the export with column expressions.
-
-The export's file name decides how many rows precede the header: firewall
-(AF) reports carry eleven, log-platform (SIP) reports seven, and any other
-name is read as a firewall report.
-"""
+"""Rows of the first sheet of an ``.xlsx`` workbook: a zip archive of XML parts, read row by row."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from bastion.functions.text import strip
-from bastion.sources.alerts import SIP_FILE_PATTERN
-
 # Rows before the header row, by dialect.
 AF_SKIP_ROWS = 11
 SIP_SKIP_ROWS = 7
 
-RAW_SCHEMA = "source_file string, row_no int, headers array<string>, cells array<string>"
-
-# Header aliases of each alert field, tried in this order: an exact header
-# first, then the first header that contains an alias (ignoring case).
-FIELD_ALIASES = {
-    "time": ["时间", "Time", "date", "日期", "发生时间", "timestamp", "检测时间"],
-    "description": ["描述", "Description", "desc", "说明", "事件描述", "威胁描述"],
-    "log_type": ["日志类型", "Log Type", "log_type"],
-    "threat_type": ["攻击类型", "威胁类型", "Threat Type", "事件类型", "Attack Type",
-                    "threat_type", "attack_type"],
-    "threat_subtype": ["攻击子类", "Threat Subtype", "子类型", "sub_type"],
-    "src_ip": ["源IP", "Source IP", "src_ip", "源地址", "攻击源IP", "Source Address", "Src IP"],
-    "src_port": ["源端口", "Source Port", "src_port", "sport"],
-    "dst_ip": ["目的IP", "Destination IP", "dst_ip", "目的地址", "目标IP", "Dest IP"],
-    "dst_port": ["目的端口", "Destination Port", "dst_port", "dport", "目标端口"],
-    "url": ["请求URL", "URL", "Request URL", "url", "请求地址", "目标URL", "request_url"],
-    "severity": ["严重等级", "Severity", "severity", "严重级别", "风险等级", "威胁等级"],
-    "status_code": ["状态码", "Status Code", "status_code", "HTTP状态码"],
-    "data_source": ["数据来源", "Data Source", "source", "来源"],
-    "attack_result": ["攻击结果", "Attack Result", "result", "结果", "处理结果", "动作结果"],
-    "hit_whitelist": ["命中白名单", "Hit Whitelist", "whitelist", "白名单", "is_whitelist"],
-    "xff": ["X-Forwarded-For", "XFF", "xff", "x_forwarded_for"],
-}
-REQUIRED_FIELDS = ["threat_type", "src_ip"]
-TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss",
-                "yyyy-MM-dd HH:mm", "yyyy/MM/dd HH:mm", "yyyy-MM-dd", "yyyy/MM/dd"]
-
-
-def skip_rows_for(name: str) -> int:
-    """Rows before the header of the export called ``name`` (base name)."""
-    import re
-
-    return SIP_SKIP_ROWS if re.match(SIP_FILE_PATTERN, name) else AF_SKIP_ROWS
-
 
 def _column_index(ref: str) -> int:
     """0-based column of a cell reference such as 'AB12'."""
@@ -158,128 +105,3 @@ def workbook_rows(content: bytes, skip_rows: int):
                     width = max(values) + 1 if values else 0
                     yield row_no, [values.get(i) for i in range(width)]
                 el.clear()
-
-
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every data row of every ``.xlsx`` export under ``path``, aligned to its header.
-
-    The first row after the skipped rows is the header; later rows are data.
-    Blank rows are dropped. A file without data rows yields nothing (see
-    ``alerts.empty_files``).
-    """
-    import os
-
-    import pyarrow as pa
-
-    out_schema = pa.schema([("source_file", pa.string()), ("row_no", pa.int32()),
-                            ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))])
-
-    def parse(batches):
-        for batch in batches:
-            for name, content in zip(batch.column("path").to_pylist(),
-                                     batch.column("content").to_pylist()):
-                base = os.path.basename(name)
-                headers, out = None, {"source_file": [], "row_no": [], "headers": [], "cells": []}
-                for row_no, values in workbook_rows(content, skip_rows_for(base)):
-                    if headers is None:
-                        headers = [("" if v is None else v).strip() for v in values]
-                        continue
-                    if all(v is None or not str(v).strip() for v in values):
-                        continue
-                    cells = (values + [None] * len(headers))[:len(headers)]
-                    out["source_file"].append(name)
-                    out["row_no"].append(row_no)
-                    out["headers"].append(headers)
-                    out["cells"].append(cells)
-                    if len(out["row_no"]) >= 10_000:
-                        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
-                        out = {k: [] for k in out}
-                if out["row_no"]:
-                    yield pa.RecordBatch.from_pydict(out, schema=out_schema)
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInArrow(parse, RAW_SCHEMA)
-
-
-def _alias_position(aliases) -> Column:
-    """1-based header position of the field: exact alias in order, else first containing one."""
-    exact = [F.array_position(F.col("headers"), a) for a in aliases]
-    exact_hit = F.coalesce(*[F.when(p > 0, p) for p in exact])
-    lowered = [a.lower() for a in aliases]
-    contains = F.array_position(
-        F.transform(F.col("headers"),
-                    lambda h: F.exists(F.array(*[F.lit(a) for a in lowered]),
-                                       lambda a: F.lower(h).contains(a))),
-        True)
-    return F.coalesce(exact_hit, F.when(contains > 0, contains))
-
-
-def _cell(aliases) -> Column:
-    pos = _alias_position(aliases)
-    return F.when(pos.isNotNull(), F.try_element_at(F.col("cells"), pos.cast("int")))
-
-
-def _parse_time(c: Column) -> Column:
-    """Text times in the listed formats, or spreadsheet day serials (days since 1899-12-30)."""
-    text = strip(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
-    serial = text.try_cast("double")
-    from_serial = F.timestamp_seconds(
-        F.round((serial - F.lit(25569.0)) * F.lit(86400.0), 3)).cast("timestamp_ntz")
-    return F.coalesce(parsed.cast("timestamp_ntz"),
-                      F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), from_serial))
-
-
-def _port(c: Column) -> Column:
-    return strip(c).try_cast("double").try_cast("int")
-
-
-def conform_workbook_rows(raw: DataFrame) -> DataFrame:
-    """Alerts with typed columns resolved from each export's header aliases.
-
-    Unparsable times and ports become null. Text cells are kept as stored.
-    """
-    cols = {field: _cell(aliases) for field, aliases in FIELD_ALIASES.items()}
-    return raw.select(
-        "source_file", "row_no",
-        _parse_time(cols["time"]).alias("time"),
-        *[cols[f].alias(f) for f in ["description", "log_type", "threat_type", "threat_subtype",
-                                     "src_ip"]],
-        _port(cols["src_port"]).alias("src_port"),
-        cols["dst_ip"].alias("dst_ip"),
-        _port(cols["dst_port"]).alias("dst_port"),
-        *[cols[f].alias(f) for f in ["url", "severity", "status_code", "data_source",
-                                     "attack_result", "hit_whitelist", "xff"]])
-
-
-def files_missing_required(raw: DataFrame) -> DataFrame:
-    """Export files whose header has no threat-type or no source-address column."""
-    missing = F.array_compact(F.array(*[
-        F.when(_alias_position(FIELD_ALIASES[f]).isNull(), F.lit(f)) for f in REQUIRED_FIELDS]))
-    layouts = raw.select("source_file", "headers").dropDuplicates(["source_file"])
-    return (layouts.select("source_file", missing.alias("missing"))
-            .filter(F.size("missing") > 0))
-
-
-def land_workbooks(raw: DataFrame) -> DataFrame:
-    """Alert rows shaped like the stored alert table, from raw workbook rows.
-
-    Fails, naming the files, when an export has no threat-type or no
-    source-address column. ``row_ord`` numbers the rows by export file name
-    (its time stamp), then by sheet row, with the range-partitioned global
-    index, so no single task sees all rows; ``dialect`` and ``day`` tag each
-    row as the landed table does.
-    """
-    from bastion.functions.ordering import global_index
-    from bastion.sources.alerts import dialect_of
-
-    bad = files_missing_required(raw).collect()  # at most one row per export file
-    if bad:
-        listed = ", ".join(f"{r['source_file']} (no {'/'.join(r['missing'])})" for r in bad)
-        raise ValueError(f"exports lack required columns: {listed}")
-    alerts = conform_workbook_rows(raw)
-    numbered = global_index(alerts, [F.col("source_file"), F.col("row_no")], "row_ord")
-    return numbered.select("row_ord", "source_file", dialect_of().alias("dialect"),
-                           F.to_date("time").alias("day"),
-                           *[c for c in alerts.columns if c not in ("source_file", "row_no")])

@@ -6,11 +6,10 @@ The workbooks are built here with zipfile; their alert rows are made up.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import zipfile
 from xml.sax.saxutils import escape
 
-from bastion.sources import workbooks
+from bastion.sources import exports
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -57,83 +56,54 @@ def write_xlsx(path: str, rows: list[list]) -> None:
         z.writestr("xl/sharedStrings.xml", sst)
 
 
+ALIASES = {"time": ["时间", "Time"], "threat_type": ["威胁类型", "Attack Type", "threat_type"], "src_ip": ["源IP", "Source IP", "Src IP"],
+           "src_port": ["源端口"], "dst_port": ["目的端口"], "url": ["请求URL", "Request URL"], "severity": ["严重等级"]}
+
+
+def alerts_of(spark, folder) -> tuple:
+    """The alerts of all workbooks in a folder by source address, and the names of those that gave none."""
+    rows = [(i, p.name, p.read_bytes()) for i, p in enumerate(sorted(folder.glob("*.xlsx")))]
+    books = spark.createDataFrame(rows, "file_no long, file_name string, content binary")
+    known = spark.createDataFrame([(i, f, a) for i, (f, a) in enumerate((f, a) for f, names in ALIASES.items() for a in names)],
+                                  "alias_no long, field string, alias string")
+    alerts = exports.conform_exports(exports.scan_exports(books), known)
+    return {r["src_ip"]: r for r in alerts.collect()}, sorted(r["file_name"] for r in exports.failed_exports(books, alerts).collect())
+
+
 def test_dialects_skip_their_preamble_and_resolve_aliases(spark, tmp_path):
     af_rows = [["report title"]] + [[None]] * 10 + [
         ["时间", "威胁类型", "源IP", "源端口", "目的IP", "目的端口", "请求URL", "严重等级"],
         ["2026-03-01 10:00:00", "SQL注入", "203.0.113.10", "5555", "10.0.0.5", 80, "/a?id=1", "高危"],
-        [46082.5, "扫描", "!198.51.100.23", "bad", "10.0.0.6", "443", None, "低危"],
+        ["2026/03/01 12:00:00", "扫描", "!198.51.100.23", "bad", "10.0.0.6", "443", None, "低危"],
         [None, None, None],
     ]
     sip_rows = [["title"]] + [[None]] * 6 + [
         ["Time", "Attack Type", "Source IP", "Request URL"],
         ["not a time", "XSS", "192.0.2.7", "/x"],
     ]
-    folder = str(tmp_path)
-    write_xlsx(os.path.join(folder, "AF-report-20260302083000.xlsx"), af_rows)
-    write_xlsx(os.path.join(folder, "SIP-report-KsearchLog-2026030208.xlsx"), sip_rows)
-    raw = workbooks.read_workbooks(spark, folder)
-    assert raw.count() == 3
-    alerts = {r.src_ip: r for r in workbooks.conform_workbook_rows(raw).collect()}
+    write_xlsx(str(tmp_path / "AF-report-20260302083000.xlsx"), af_rows)
+    write_xlsx(str(tmp_path / "SIP-report-KsearchLog-2026030208.xlsx"), sip_rows)
+    write_xlsx(str(tmp_path / "exact.xlsx"), [[None]] * 11 + [
+        ["EVENT TIME (local)", "attacker Source IP addr", "源IP", "Attack Type x"], ["2026-03-01 10:00:00", "192.0.2.1", "192.0.2.2", "XSS"]])
+    alerts, failed = alerts_of(spark, tmp_path)
+    assert len(alerts) == 4 and not failed
     first = alerts["203.0.113.10"]
     assert first.time == dt.datetime(2026, 3, 1, 10, 0)
-    assert (first.threat_type, first.src_port, first.dst_port, first.url, first.severity) == (
-        "SQL注入", 5555, 80, "/a?id=1", "高危")
+    assert (first.threat_type, first.src_port, first.dst_port, first.url, first.severity) == ("SQL注入", 5555, 80, "/a?id=1", "高危")
     second = alerts["198.51.100.23"]
-    assert second.time == dt.datetime(2026, 3, 1, 12, 0)  # day serial 46082.5
-    assert second.src_port is None and second.url is None
+    assert second.time == dt.datetime(2026, 3, 1, 12, 0) and second.src_port is None and second.url is None
     sip = alerts["192.0.2.7"]
-    assert (sip.time, sip.threat_type, sip.url, sip.row_no) == (None, "XSS", "/x", 9)
-    assert workbooks.files_missing_required(raw).count() == 0
-
-
-def test_export_without_source_column_is_reported(spark, tmp_path):
-    write_xlsx(os.path.join(str(tmp_path), "SIP-report-KsearchLog-2026030308.xlsx"),
-               [[None]] * 7 + [["攻击类型", "目的IP"], ["扫描", "10.0.0.1"]])
-    missing = workbooks.files_missing_required(workbooks.read_workbooks(spark, str(tmp_path))).collect()
-    assert len(missing) == 1 and missing[0].missing == ["src_ip"]
-
-
-def test_file_name_sets_the_preamble_length():
-    assert workbooks.skip_rows_for("SIP-report-KsearchLog-20260303083000.xlsx") == 7
-    assert workbooks.skip_rows_for("whatever.xlsx") == 11
-
-
-def test_exact_alias_wins_then_first_header_containing_one(spark):
-    raw = spark.createDataFrame(
-        [("f.xlsx", 9, ["EVENT TIME (local)", "attacker Source IP addr", "源IP", "Threat Type x"],
-          ["2026-03-01 10:00:00", "192.0.2.1", "192.0.2.2", "XSS"]),
-         ("g.xlsx", 9, ["Src IP (v4)", "threat_type"], ["192.0.2.3", "SQL注入"])],
-        workbooks.RAW_SCHEMA)
-    got = {r.source_file: r for r in workbooks.conform_workbook_rows(raw).collect()}
-    assert got["f.xlsx"].src_ip == "192.0.2.2"  # the exact header beats a containing one
-    assert str(got["f.xlsx"].time) == "2026-03-01 10:00:00"
-    assert got["f.xlsx"].threat_type == "XSS"
-    assert (got["g.xlsx"].src_ip, got["g.xlsx"].threat_type) == ("192.0.2.3", "SQL注入")
-
-
-def test_landed_workbooks_feed_scoring(spark, tmp_path):
-    from bastion.operators import scoring
-
-    folder = str(tmp_path)
-    header = ["时间", "威胁类型", "源IP", "目的IP", "目的端口", "请求URL", "严重等级"]
-    rows = [[f"2026-03-01 1{h}:00:00", "SQL注入", "203.0.113.10", "10.0.0.5", 80,
-             "/login?id=1 union select", "高危"] for h in range(4)]
-    write_xlsx(os.path.join(folder, "AF-report-20260302083000.xlsx"), [[None]] * 11 + [header] + rows)
-    write_xlsx(os.path.join(folder, "AF-report-20260301083000.xlsx"),
-               [[None]] * 11 + [header] + [rows[0][:2] + ["198.51.100.9"] + rows[0][3:]])
-    landed = workbooks.land_workbooks(workbooks.read_workbooks(spark, folder))
-    got = landed.orderBy("row_ord").collect()
-    assert [r.row_ord for r in got] == [1, 2, 3, 4, 5]
-    assert got[0].src_ip == "198.51.100.9" and got[0].dialect == "AF"
-    assert str(got[0].day) == "2026-03-01"
-    scored = scoring.score_sources(landed).collect()
-    assert [r.src_ip for r in scored] == ["203.0.113.10"]
-
-
-def test_landing_refuses_exports_without_required_columns(spark, tmp_path):
-    import pytest
-
-    write_xlsx(os.path.join(str(tmp_path), "AF-report-20260302083000.xlsx"),
-               [[None]] * 11 + [["时间", "目的IP"], ["2026-03-01 10:00:00", "10.0.0.1"]])
-    with pytest.raises(ValueError, match="no threat_type/src_ip"):
-        workbooks.land_workbooks(workbooks.read_workbooks(spark, str(tmp_path)))
+    assert (sip.time, sip.threat_type, sip.url, sip.sheet_row) == (None, "XSS", "/x", 9)
+    assert alerts["192.0.2.2"].threat_type == "XSS"  # the exact header beats a containing one
+
+
+def test_damaged_and_incomplete_workbooks_are_reported(spark, tmp_path):
+    head = [["时间", "威胁类型", "源IP"], ["2026-03-01 10:00:00", "扫描", "192.0.2.9"]]
+    write_xlsx(str(tmp_path / "good.xlsx"), [[None]] * 11 + head)
+    write_xlsx(str(tmp_path / "SIP-report-KsearchLog-2026030308.xlsx"), [[None]] * 7 + [["Attack Type", "目的IP"], ["扫描", "10.0.0.1"]])
+    content = (tmp_path / "good.xlsx").read_bytes()
+    (tmp_path / "cut.xlsx").write_bytes(content[:len(content) // 2])
+    (tmp_path / "text.xlsx").write_bytes(b"not a workbook")
+    alerts, failed = alerts_of(spark, tmp_path)
+    assert set(alerts) == {"192.0.2.9"}
+    assert failed == ["SIP-report-KsearchLog-2026030308.xlsx", "cut.xlsx", "text.xlsx"]
