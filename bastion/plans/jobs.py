@@ -19,7 +19,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from bastion.functions import rules
 from bastion.functions.ordering import global_index
 from bastion.functions.scalars import constant, with_constants
-from bastion.operators import (evidence, exclusions, history, model, privacy, profile, redaction,
+from bastion.operators import (evidence, exclusions, history, incidents, model, privacy, profile, redaction,
                                scoring, selection, toplists, trends)
 from bastion.plans import daily_run
 from bastion.session import computed_once, work_dir
@@ -228,6 +228,33 @@ def drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.drop_redelivered(Tables(spark, tables_dir).alert_log)
 
 
+def sensor_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a sensor was silent although it usually delivers, to find broken exports."""
+    return trends.sensor_gap(Tables(spark, tables_dir).sensor_alerts)
+
+
+def alert_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected alerts per hour of the next day, from the same weekdays before."""
+    return trends.alert_volume_forecast(Tables(spark, tables_dir).alert_log)
+
+
+def blocklist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources that entered or left the recommended blocklist between run days."""
+    t = Tables(spark, tables_dir)
+    return trends.blocklist_changes(t.ip_scores, t.executions)
+
+
+def intrusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources that succeeded against a server, what came before and after, and whether they are blocked."""
+    t = Tables(spark, tables_dir)
+    return incidents.intrusions(t.alert_log, address_lists.allowlist_scan(t.allowlist_lines), address_lists.blacklist_scan(t.blacklist_export))
+
+
+def attack_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's kept alerts joined into episodes without a pause of over half an hour."""
+    return incidents.attack_episodes(kept_alerts(Tables(spark, tables_dir)))
+
+
 def block_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of every blacklisted address before and after it was blocked."""
     t = Tables(spark, tables_dir)

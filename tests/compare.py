@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["alert_log", "blacklist_export", "allowlist_lines", "executions", "top_attackers",
-          "ip_observations", "ip_scores", "advice_export", "actor_verdicts"]
+          "ip_observations", "ip_scores", "advice_export", "actor_verdicts", "sensor_alerts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
