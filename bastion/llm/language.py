@@ -226,7 +226,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose text is in some language; those without a letter go, also if no profile was learned."""
+    """Documents whose text is in some language; those without a letter go, also if no profile was learned.
+
+    Null and empty texts go too; rows that repeat a document are kept or dropped
+    alike. An empty table gives an empty result.
+    """
     profiles = learn_profiles(docs.filter(~held_out(docs["doc_id"])))
     if not profiles:
         return docs.filter(docs["text"].rlike(r"\p{L}"))

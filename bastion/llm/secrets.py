@@ -134,7 +134,11 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret in their text replaced by ``MASK``; all rows and columns stay."""
+    """The documents with every secret in their text replaced by ``MASK``; all rows and columns stay.
+
+    Null and empty texts stay as they are; rows without a doc_id and repeated
+    rows are masked alike. An empty table gives an empty result.
+    """
     found = (secret_spans(docs).filter(F.size("spans") > 0).dropDuplicates(["id", "print"])
              .select(F.col("id").alias("__id"), F.col("print").alias("__print"), F.col("spans").alias("__spans")))
     text, spans = docs["text"], F.col("__spans")
