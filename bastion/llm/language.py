@@ -49,7 +49,7 @@ def _spaced(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep = np.ones(len(chars), dtype=bool)
     keep[1:] = (chars[1:] != 0) | (chars[:-1] != 0)
     return (np.concatenate([[0], chars[keep], [0]]).astype(np.uint64),
-            np.concatenate([[0], owner[keep], owner[-1:]]).astype(np.uint64))
+            np.concatenate([[0], owner[keep], [len(texts) - 1]]).astype(np.uint64))
 
 
 def _codes(values: np.ndarray, n: int) -> np.ndarray:
