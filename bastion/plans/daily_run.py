@@ -144,8 +144,7 @@ def record_rows(table: DataFrame, rows: DataFrame, run_id: str, path: str) -> Da
     """
     write_run_rows(rows, path)
     new = table.sparkSession.read.schema(rows.schema).parquet(path)
-    columns = [*table.schema.fields, *[f for f in rows.schema.fields if f.name not in table.columns]]
-    schema = StructType(columns)
+    schema = StructType([*table.schema.fields, *[f for f in new.schema.fields if f.name not in table.columns]])
     return history.replace_run(history.conform(table, schema), history.conform(new, schema), run_id)
 
 
