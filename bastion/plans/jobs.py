@@ -20,7 +20,7 @@ from bastion.functions import rules
 from bastion.functions.ordering import global_index
 from bastion.functions.scalars import constant, with_constants
 from bastion.operators import (evidence, exclusions, history, incidents, model, privacy, profile, redaction,
-                               scoring, selection, toplists, trends)
+                               returning, scoring, selection, toplists, trends)
 from bastion.plans import daily_run
 from bastion.session import computed_once, work_dir
 from bastion.sources import address_lists, exports
@@ -626,6 +626,12 @@ def train_threat_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/metrics")
 
 
+def returning_attackers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each known source attacks again within a week, now and as it was a week ago."""
+    t = Tables(spark, tables_dir)
+    return returning.returning_attackers(t.ip_observations, t.executions)
+
+
 # ── alert exports ────────────────────────────────────────────────
 
 def ingest_alert_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
