@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from bastion.functions import rules
 from bastion.functions.scalars import with_constants
 from bastion.functions.ordering import global_index
+from bastion.session import computed_once
 
 FEATURES = ["total_alerts", "runs", "avg_rank", "max_single", "threat_kinds", "risk_hits"]
 MIN_SOURCES = 20
 MIN_PER_CLASS = 2
+#: Values that training tells apart in one feature, as many as the trees split between.
+BINS = 32
 
 
 def source_features(top_attackers: DataFrame) -> DataFrame:
@@ -101,14 +104,33 @@ def labelled_features(top_attackers: DataFrame) -> DataFrame:
     return weak_labels(feats)
 
 
+def weighted_rows(split: DataFrame) -> DataFrame:
+    """The labelled sources with equal ones joined into one row, whose ``weight`` tells how many they are.
+
+    Each feature is first lowered to the next of ``BINS`` quantiles of the
+    training part, so the rows to train on stay few however many sources there are.
+    """
+    shares = [i / BINS for i in range(BINS + 1)]
+    edges = split.filter(F.col("split") == "train").approxQuantile(FEATURES, shares, 1 / (4 * BINS))
+
+    def lowered(name: str, values: list[float]):
+        steps = F.array(*[F.lit(float(v)) for v in sorted(set(values))])
+        below = F.array_max(F.filter(steps, lambda v: v <= F.col(name)))
+        return F.coalesce(below, F.get(steps, F.lit(0))).alias(name)
+
+    return (split.select(*[lowered(name, values) for name, values in zip(FEATURES, edges)],
+                         F.col("label").cast("double").alias("label"), "split", "fold")
+            .groupBy(*FEATURES, "label", "split", "fold").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
 def _classifier(seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=80, maxDepth=5,
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=80, maxDepth=5,
                          stepSize=0.05, seed=seed)
 
 
 def _accuracy(model, df: DataFrame) -> float:
-    pred = model.transform(df)
-    row = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    right = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0.0)
+    row = model.transform(df).agg((F.sum(right) / F.sum("weight")).alias("acc")).first()
     return float(row["acc"]) if row["acc"] is not None else 0.0
 
 
@@ -116,12 +138,12 @@ def train_threat_model(split: DataFrame, model_dir: str | None = None, paralleli
     """Fit boosted trees on the training part; returns (metrics, importances, model).
 
     Metrics are test accuracy, the mean and twice the standard deviation of
-    the fold accuracies, and the train and test sizes.
+    the fold accuracies, and the train and test sizes. Sources that look alike
+    are trained on as one row with a weight (see ``weighted_rows``).
     """
     spark = split.sparkSession
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    data = assembler.transform(split.withColumn("label", F.col("label").cast("double")))
-    data = data.select("source_ip", "label", "split", "fold", "features").persist()
+    data = computed_once(assembler.transform(weighted_rows(split)).select("label", "split", "fold", "weight", "features"))
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
@@ -140,13 +162,12 @@ def train_threat_model(split: DataFrame, model_dir: str | None = None, paralleli
         accs = [p.result() for p in pending]
     mean = sum(accs) / len(accs)
     std = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
-    n_train, n_test = train.count(), test.count()
-    data.unpersist()
+    sizes = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.sum("weight").alias("n")).collect()}
     if model_dir:
         model.write().overwrite().save(model_dir)
     metrics = spark.createDataFrame(
         [("test_accuracy", float(test_acc)), ("cv_mean", float(mean)), ("cv_two_std", float(2 * std)),
-         ("n_train", float(n_train)), ("n_test", float(n_test))], "metric string, value double")
+         ("n_train", sizes.get("train", 0.0)), ("n_test", sizes.get("test", 0.0))], "metric string, value double")
     imp = model.featureImportances.toArray().tolist()
     importances = spark.createDataFrame(
         sorted(zip(FEATURES, [float(x) for x in imp]), key=lambda t: -t[1]),

@@ -692,14 +692,16 @@ RETENTION_AS_OF = dt.datetime(2026, 3, 29)
 
 
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the leaderboard without rows older than 30 days as a new snapshot."""
+    """Write the leaderboard without rows older than 30 days as a new snapshot, with the number of removed rows.
+
+    Both row counts come from the files' footers, so the rows are read once and
+    the cutoff still reaches the scan.
+    """
     top = Tables(spark, tables_dir).top_attackers
-    kept = history.apply_retention(top, "execution_time", RETENTION_AS_OF, 30)
     out = work_dir(spark, "retention")
-    kept.write.mode("overwrite").parquet(f"{out}/top_attackers")
-    top.join(kept.select("entry_id"), "entry_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("removed")).coalesce(1).write.mode("overwrite").json(f"{out}/removed")
-    return spark.read.parquet(f"{out}/top_attackers").select("entry_id", "execution_id", "execution_time")
+    kept = _kept_as(history.apply_retention(top, "execution_time", RETENTION_AS_OF, 30), f"{out}/top_attackers")
+    _report(spark.range(1).select(F.lit(top.count() - kept.count()).alias("removed")), f"{out}/removed")
+    return kept.select("entry_id", "execution_id", "execution_time")
 
 
 def conform_history(spark: SparkSession, tables_dir: str) -> DataFrame:

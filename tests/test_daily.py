@@ -10,7 +10,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from bastion.operators import history, scoring
+from bastion.operators.exclusions import exclude_sources
+from bastion.plans import daily_run
 from bastion.plans.jobs import exclusion_entries
+from bastion.session import computed_once
+from bastion.sources.alerts import day_window, window_scan
 from bastion.sources.tables import Tables
 from bastion.streaming import daily
 
@@ -84,3 +89,26 @@ def test_one_file_per_day_and_sensors_that_deliver_apart(spark, small_dir, tmp_p
                                            max_files_per_trigger=1, lateness_days=1)
     backfill = daily.daily_backfill(spark.read.parquet(str(folder)), excl).filter(F.col("day") < F.lit(dt.date(2026, 3, 7)))
     assert rows(streamed) == rows(backfill)
+
+
+def test_backfill_equals_one_recorded_run_after_the_other(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    excl = exclusion_entries(t)
+    first, days = dt.date(2026, 3, 1), 4
+    alerts = t.alert_log.filter(F.to_date("time") < F.lit(first + dt.timedelta(days=days)))
+    observed, scores, expected = [], [], []
+    for i in range(days):
+        run_time = dt.datetime.combine(first + dt.timedelta(days=i + 1), dt.time(8, 30))
+        kept = exclude_sources(window_scan(alerts, *day_window(run_time, "previous_day")), excl).filter("src_ip is not null")
+        before = spark.createDataFrame(observed, "execution_id string, source_ip string, attack_count long, created_at timestamp_ntz")
+        scored_before = spark.createDataFrame(scores, """score_id long, execution_id string, source_ip string, final_score double,
+            total_score double, recommendation string, is_recommended boolean, created_at timestamp_ntz""")
+        scored = computed_once(daily_run.score_run(kept, before, scored_before, history.new_run(spark, f"run-{i}", run_time)))
+        blocked = {r["src_ip"] for r in scoring.blocklist(scored).collect()}
+        for r in scored.collect():
+            ip = r["src_ip"]
+            observed.append((f"run-{i}", ip, r["attack_count"], run_time))
+            scores.append((len(scores), f"run-{i}", ip, r["final_score"], r["final_score"], r["recommendation"], ip in blocked, run_time))
+            expected.append((first + dt.timedelta(days=i), ip, r["base_score"], r["history_score"], r["final_score"], r["recommendation"], ip in blocked))
+    found = [r[:7] for r in rows(daily.daily_backfill(alerts, excl))]
+    assert found == sorted(expected) and any(history_points > 0 for _, _, _, history_points, *_ in found)
