@@ -47,14 +47,18 @@ def recommendation_backtest(scores: DataFrame, observations: DataFrame, runs: Da
     """
     ran = runs.groupBy("execution_id").agg(F.to_date(F.min("execution_time")).alias("day"))
     last = constant(ran.agg(F.max("day").alias("day")))
-    judged = scores.join(ran.filter(F.col("day") <= F.date_sub(last, days)), "execution_id")
-    # Each sighting answers for the days before it, so scores find it by equality.
-    seen = (observations.join(ran, "execution_id").select("source_ip", "day").distinct()
-            .select("source_ip", F.explode(F.sequence(F.date_sub("day", days), F.date_sub("day", 1))).alias("day"))
-            .distinct().withColumn("returned", F.lit(True)))
-    return (judged.join(seen, ["source_ip", "day"], "left")
-            .groupBy(F.coalesce(strip("recommendation"), F.lit("")).alias("tier"))
-            .agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.coalesce("returned", F.lit(False))).alias("returned"))
+    tier = F.coalesce(strip("recommendation"), F.lit(""))
+    judged = (scores.join(ran.filter(F.col("day") <= F.date_sub(last, days)), "execution_id")
+              .select("source_ip", "day", tier.alias("tier"), F.lit(1).alias("scored"), F.lit(False).alias("seen")))
+    sightings = (observations.filter(F.col("source_ip").isNotNull()).join(ran, "execution_id")
+                 .select("source_ip", "day", F.lit(None).cast("string").alias("tier"), F.lit(0).alias("scored"), F.lit(True).alias("seen")))
+    # A source has a row per day and tier at most, so looking ahead is short however often it was scored.
+    per_day = (judged.unionByName(sightings).groupBy("source_ip", "day", "tier")
+               .agg(F.sum("scored").alias("scored"), F.bool_or("seen").alias("seen")))
+    ahead = Window.partitionBy("source_ip").orderBy(F.unix_date("day").cast("bigint")).rangeBetween(1, days)
+    back = F.coalesce(F.bool_or("seen").over(ahead), F.lit(False))
+    return (per_day.withColumn("back", back).filter(F.col("scored") > 0).groupBy("tier")
+            .agg(F.sum("scored").alias("scored"), F.sum(F.when(F.col("back"), F.col("scored")).otherwise(0)).alias("returned"))
             .withColumn("return_rate", F.col("returned") / F.col("scored")))
 
 

@@ -55,6 +55,17 @@ def test_redelivered_alerts_count_once(spark):
     assert found == [(1, 3), (2, 1), (4, 1)]
 
 
+def test_backtest_looks_a_week_ahead_without_sending_sightings_to_every_task(spark):
+    runs = spark.createDataFrame([(f"r{d}", dt.datetime(2026, 3, d, 8)) for d in (1, 2, 8, 9, 20)], "execution_id string, execution_time timestamp_ntz")
+    scores = spark.createDataFrame([("r1", "a", " x "), ("r1", "b", "x"), ("r1", "c", None), ("r2", "a", "x"), ("r2", "a", "x"), ("r20", "a", "x")],
+                                   "execution_id string, source_ip string, recommendation string")
+    # "a" is seen 7 days after its first run and 6 after its second, "b" on the run's own day and 8 days later.
+    seen = spark.createDataFrame([("r8", "a"), ("r8", "a"), ("r1", "b"), ("r9", "b"), ("r2", None), ("gone", "c")], "execution_id string, source_ip string")
+    found = trends.recommendation_backtest(scores, seen, runs)
+    assert sorted(map(tuple, found.collect())) == [("", 1, 0, 0.0), ("x", 4, 3, 0.75)]
+    assert "BroadcastHashJoin [source_ip" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trends_follow_their_laws(spark, odd_dir):
     alerts = spark.read.parquet(f"{odd_dir}/alert_log.parquet")
     counted = alerts.filter("src_ip is not null and time is not null")
