@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from bastion.operators import evidence
 from bastion.plans import jobs
 
 
@@ -50,3 +51,8 @@ def test_cards_match_brute_force(spark, request, folder):
     assert got.keys() == want.keys()
     for ip in want:
         assert got[ip] == want[ip], ip
+
+
+def test_cards_are_counted_without_sorting_the_alerts_texts(spark, small_dir):
+    cards = evidence.alert_cards(spark.read.parquet(f"{small_dir}/alert_log.parquet"))
+    assert "SortAggregate" not in cards._jdf.queryExecution().executedPlan().toString()
