@@ -46,6 +46,15 @@ def exclude_sources(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:
     return alerts.join(listed, on="src_ip", how="left_anti")
 
 
+def of_sources(alerts: DataFrame, sources: DataFrame) -> DataFrame:
+    """The alerts of the given sources (each listed once).
+
+    Up to the same bound the list goes to the alerts, which then stay where they
+    are read: shuffled by source, all alerts of the busiest one would reach a single task.
+    """
+    return alerts.join(_bounded_broadcast(sources.select("src_ip")), "src_ip", "left_semi")
+
+
 def exclusion_audit(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Per exclusion entry: alerts it removed, and the first threat type it hid."""
     hits = (alerts.select("src_ip", "row_ord", "threat_type")

@@ -15,6 +15,7 @@ from bastion.functions import rules
 from bastion.functions.scalars import with_constants
 from bastion.functions.text import contains_any, first_match, py_round, seconds_between
 from bastion.operators.evidence import packet_samples
+from bastion.operators.exclusions import of_sources
 from bastion.session import computed_once
 
 
@@ -152,7 +153,8 @@ def score_sources(kept: DataFrame, history: DataFrame | None = None, min_attacks
     taken over all kept sources before the minimum-alert filter. With
     ``read_packets`` the packets of the sources that pass it are parsed for
     attack tools and backup files. The alerts are read once for the scores'
-    inputs, which are kept (one row per source), and once for the packets.
+    inputs and once for the packets. Inputs and history are kept (one row per
+    source), so that no task holds their sorts beside those of the packets.
 
     ``segment_of`` scores many reports at once: it maps the source key to
     its report (for example the day in a 'day|address' key), and the
@@ -166,7 +168,7 @@ def score_sources(kept: DataFrame, history: DataFrame | None = None, min_attacks
         norm = (inputs.groupBy(segment_of(F.col("src_ip")).alias("_seg"))
                 .agg(F.max("n").alias("max_attacks"), F.max("k").alias("max_diversity")))
         scaled = eligible.withColumn("_seg", segment_of(F.col("src_ip"))).join(norm, "_seg")
-    packets = packet_samples(kept.join(eligible.select("src_ip"), "src_ip", "left_semi")) if read_packets else None
+    packets = packet_samples(of_sources(kept, eligible)) if read_packets else None
     df = payload_component(scaled, packets)
     df = (df.withColumn("volume", py_round(F.col("n") / F.greatest(F.col("max_attacks"), F.lit(1))
                                            * rules.WEIGHT_VOLUME, 1))
@@ -178,7 +180,7 @@ def score_sources(kept: DataFrame, history: DataFrame | None = None, min_attacks
            + F.col("chain") + F.col("payload"))
     df = df.withColumn("base_score", py_round(raw, 1))
     if history is not None:
-        hist = history.withColumnRenamed("source_ip", "src_ip")
+        hist = computed_once(history.withColumnRenamed("source_ip", "src_ip"))
         df = df.join(hist, "src_ip", "left")
     else:
         df = (df.withColumn("history_score", F.lit(None).cast("int"))

@@ -59,6 +59,19 @@ def test_long_exclusion_lists_take_the_shuffle_path_with_the_same_result(spark,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+@pytest.mark.parametrize("name", ["score_sources", "blocklist", "recommendation_reasons"])
+def test_alerts_of_scored_sources_are_not_shuffled_by_source(spark, small_dir, name):
+    """The busiest source's packets would all reach one task."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    chosen = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert chosen and all("BroadcastHashJoin" in line for line in chosen)
+
+
 @pytest.mark.parametrize("name, most", [("packet_evidence", 1), ("evidence_cards", 2), ("score_sources", 1), ("daily_backfill", 1)])
 def test_alerts_are_read_once_for_each_kind_of_evidence(spark, small_dir, name, most):
     """Branches over the same counted rows share one shuffle, so packets are parsed once."""
