@@ -723,20 +723,23 @@ def conform_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _run_inputs(t: Tables, run_id: str = DEFAULT_RUN_ID, run_time: dt.datetime = DEFAULT_RUN_TIME):
-    """Kept alerts of the run's window (the previous day) and its scores with history."""
+def _run_alerts(t: Tables, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Kept alerts of the run's window (the previous day)."""
     start, end = alert_sources.day_window(run_time, "previous_day")
-    kept = exclusions.exclude_sources(alert_sources.window_scan(t.alert_log, start, end),
-                                      exclusion_entries(t))
+    return exclusions.exclude_sources(alert_sources.window_scan(t.alert_log, start, end), exclusion_entries(t))
+
+
+def _run_inputs(t: Tables, run_id: str = DEFAULT_RUN_ID, run_time: dt.datetime = DEFAULT_RUN_TIME):
+    """Kept alerts of the run's window and its scores with history, which are computed once for all recorded rows."""
+    kept = _run_alerts(t, run_time)
     run = history.new_run(t.spark, run_id, run_time)
-    scored = daily_run.score_run(kept, t.ip_observations, t.ip_scores, run)
-    return kept, scored
+    return kept, computed_once(daily_run.score_run(kept, t.ip_observations, t.ip_scores, run))
 
 
 def record_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard table with the run's rows replaced; only these are written."""
     t = Tables(spark, tables_dir)
-    kept, _ = _run_inputs(t)
+    kept = _run_alerts(t)
     blocked = address_lists.blocked_export_scan(t.blacklist_export)
     rows = daily_run.top_source_rows(kept, blocked, DEFAULT_RUN_ID, DEFAULT_RUN_TIME,
                                      DEFAULT_RUN_SOURCE, t.top_attackers)
@@ -792,7 +795,6 @@ def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     kept, scored = _run_inputs(t)
-    scored = computed_once(scored)
     recommended = scoring.blocklist(scored)
     blocked = address_lists.blocked_export_scan(t.blacklist_export)
     rows = {

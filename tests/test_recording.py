@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from bastion.plans import daily_run
+from bastion.plans import daily_run, jobs
+from bastion.sources.tables import Tables
 
 SCHEMA = "execution_id string, source_ip string, attack_count bigint, created_at timestamp_ntz"
 
@@ -42,3 +43,8 @@ def test_old_schema_reads_as_the_current_schema(spark, tmp_path):
     r = current.collect()[0]
     assert (r.execution_id, r.source_ip, r.attack_count, r.historical_occurrences, r.final_score) == (
         "r1", "a", 5, 0, None)
+
+
+def test_a_runs_scores_are_computed_once_for_all_rows_it_records(spark, small_dir):
+    _, scored = jobs._run_inputs(Tables(spark, small_dir))
+    assert "FileScan" not in scored._jdf.queryExecution().executedPlan().toString()
