@@ -46,13 +46,18 @@ def exclude_sources(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:
     return alerts.join(listed, on="src_ip", how="left_anti")
 
 
-def of_sources(alerts: DataFrame, sources: DataFrame) -> DataFrame:
-    """The alerts of the given sources (each listed once).
+def narrow_to_sources(alerts: DataFrame, sources: DataFrame) -> DataFrame:
+    """The alerts from which to compute results of the given sources (each listed once).
 
-    Up to the same bound the list goes to the alerts, which then stay where they
-    are read: shuffled by source, all alerts of the busiest one would reach a single task.
+    Up to the same bound the list goes to the alerts, and those of other sources are left
+    out where they are read. A longer list leaves them in: to find them, alerts would be shuffled
+    by source, and all alerts of the busiest one would reach a single task. So join what
+    is computed per source to the list.
     """
-    return alerts.join(_bounded_broadcast(sources.select("src_ip")), "src_ip", "left_semi")
+    listed = sources.select("src_ip")
+    if listed.count() > BROADCAST_MAX_ENTRIES:
+        return alerts.filter(F.col("src_ip").isNotNull())
+    return alerts.join(F.broadcast(listed), "src_ip", "left_semi")
 
 
 def exclusion_audit(alerts: DataFrame, exclusions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from bastion.functions import rules
 from bastion.functions.scalars import with_constants
 from bastion.functions.text import contains_any, first_match, py_round, seconds_between
 from bastion.operators.evidence import packet_samples
-from bastion.operators.exclusions import of_sources
+from bastion.operators.exclusions import narrow_to_sources
 from bastion.session import computed_once
 
 
@@ -168,7 +168,7 @@ def score_sources(kept: DataFrame, history: DataFrame | None = None, min_attacks
         norm = (inputs.groupBy(segment_of(F.col("src_ip")).alias("_seg"))
                 .agg(F.max("n").alias("max_attacks"), F.max("k").alias("max_diversity")))
         scaled = eligible.withColumn("_seg", segment_of(F.col("src_ip"))).join(norm, "_seg")
-    packets = packet_samples(of_sources(kept, eligible)) if read_packets else None
+    packets = packet_samples(narrow_to_sources(kept, eligible)) if read_packets else None
     df = payload_component(scaled, packets)
     df = (df.withColumn("volume", py_round(F.col("n") / F.greatest(F.col("max_attacks"), F.lit(1))
                                            * rules.WEIGHT_VOLUME, 1))

@@ -61,7 +61,7 @@ def top_source_rows(kept: DataFrame, blocked: DataFrame, run_id: str, run_time:
 def observation_rows(scored: DataFrame, kept: DataFrame, run_id: str, run_time: dt.datetime,
                      observations: DataFrame) -> DataFrame:
     """One observation per scored source: count, threat and severity distributions."""
-    rows = exclusions.of_sources(kept, scored)
+    rows = exclusions.narrow_to_sources(kept, scored)
     threats = value_counts(rows.filter(F.col("threat_type").isNotNull()), "threat_type", "threat_types")
     sev = value_counts(rows, "severity", "severity_dist")
     obs = (scored.select("src_ip", "attack_count").join(threats, "src_ip", "left")

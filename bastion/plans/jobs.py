@@ -811,7 +811,7 @@ def daily_block_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _recommendations(t: Tables) -> DataFrame:
     """Recommended sources in the layout of the recommendations file."""
     recommended = computed_once(scoring.blocklist(scored_sources(t)))
-    alerts = exclusions.of_sources(kept_alerts(t), recommended)
+    alerts = exclusions.narrow_to_sources(kept_alerts(t), recommended)
     return daily_run.recommendation_export(recommended, evidence.alert_cards(alerts), scoring.persistence_score(recommended))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pytest
 
+from bastion.operators import evidence, exclusions, scoring
 from bastion.plans import jobs
 
 QUERIES = ["exclude_sources", "exclusion_audit", "top_sources", "top_threats", "outcome_distribution",
@@ -72,6 +73,28 @@ def test_alerts_of_scored_sources_are_not_shuffled_by_source(spark, small_dir, n
     assert chosen and all("BroadcastHashJoin" in line for line in chosen)
 
 
+@pytest.mark.parametrize("name", ["recommendation_export"])
+def test_alerts_of_a_long_list_of_sources_are_not_shuffled_by_source(spark, small_dir, monkeypatch, name):
+    """Beyond the bound of what is sent to the alerts, too, with the same rows."""
+    def rows():
+        return sorted(str(r) for r in getattr(jobs, name)(spark, small_dir).collect())
+
+    plans = []
+
+    def noted(count):
+        def counted(alerts):
+            plans.append(alerts._jdf.queryExecution().sparkPlan().toString())
+            return count(alerts)
+        return counted
+
+    short = rows()
+    monkeypatch.setattr(exclusions, "BROADCAST_MAX_ENTRIES", 0)
+    monkeypatch.setattr(scoring, "packet_samples", noted(scoring.packet_samples))
+    monkeypatch.setattr(evidence, "alert_cards", noted(evidence.alert_cards))
+    assert rows() == short
+    assert plans and not any("LeftSemi" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("name, most", [("packet_evidence", 1), ("evidence_cards", 2), ("score_sources", 1), ("daily_backfill", 1)])
 def test_alerts_are_read_once_for_each_kind_of_evidence(spark, small_dir, name, most):
     """Branches over the same counted rows share one shuffle, so packets are parsed once."""
