@@ -73,7 +73,7 @@ def test_alerts_of_scored_sources_are_not_shuffled_by_source(spark, small_dir, n
     assert chosen and all("BroadcastHashJoin" in line for line in chosen)
 
 
-@pytest.mark.parametrize("name", ["recommendation_export", "tier_summary", "blocklist"])
+@pytest.mark.parametrize("name", ["recommendation_export", "tier_summary", "blocklist", "recommendation_reasons"])
 def test_alerts_of_a_long_list_of_sources_are_not_shuffled_by_source(spark, small_dir, monkeypatch, name):
     """Beyond the bound of what is sent to the alerts, too, with the same rows."""
     def rows():
