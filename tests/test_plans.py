@@ -8,6 +8,7 @@ equi-joins).
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bastion.operators import evidence, exclusions, scoring
 from bastion.plans import jobs
@@ -95,6 +96,22 @@ def test_alerts_of_a_long_list_of_sources_are_not_shuffled_by_source(spark, smal
     assert plans and not any("LeftSemi" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("name", ["tier_summary"])
+def test_packets_of_one_file_are_counted_by_many_tasks(spark, small_dir, monkeypatch, name):
+    """The task that reads a large file would otherwise sort what all its packets show."""
+    shares = []
+    count = evidence._count_values
+
+    def noted(facets):
+        tasks = facets.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        shares.append(max(t["count"] for t in tasks) / sum(t["count"] for t in tasks))
+        return count(facets)
+
+    monkeypatch.setattr(evidence, "_count_values", noted)
+    getattr(jobs, name)(spark, small_dir)
+    assert shares and max(shares) < 0.25
+
+
 @pytest.mark.parametrize("name, most", [("packet_evidence", 1), ("evidence_cards", 2), ("score_sources", 1), ("daily_backfill", 1)])
 def test_alerts_are_read_once_for_each_kind_of_evidence(spark, small_dir, name, most):
     """Branches over the same counted rows share one shuffle, so packets are parsed once."""
