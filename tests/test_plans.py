@@ -96,7 +96,7 @@ def test_alerts_of_a_long_list_of_sources_are_not_shuffled_by_source(spark, smal
     assert plans and not any("LeftSemi" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("name", ["tier_summary", "blocklist"])
+@pytest.mark.parametrize("name", ["tier_summary", "blocklist", "recommendation_reasons"])
 def test_packets_of_one_file_are_counted_by_many_tasks(spark, small_dir, monkeypatch, name):
     """The task that reads a large file would otherwise sort what all its packets show."""
     shares = []
